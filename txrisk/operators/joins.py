@@ -31,11 +31,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a stored table with one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A small lookup table is broadcast. Otherwise both sides are shuffled, and each hot key is spread over
-    as many tasks as its share of the rows calls for. ``key_counts`` (the keys and ``row_count``) tells which
-    keys are hot where the caller already knows; without it the keys of ``rows`` are probed.
+    A small lookup table is broadcast, and so is the small part of a large one that a small batch needs.
+    Otherwise both sides are shuffled, and each hot key is spread over as many tasks as its share of the rows
+    calls for. ``key_counts`` (the keys and ``row_count``) tells which keys are hot where the caller already
+    knows; without it the keys of ``rows`` are probed.
     """
     keys = list(keys)
+    if not fits_broadcast(lookup) and fits_broadcast(rows):
+        lookup = materialise(lookup.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi"))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 

@@ -1,35 +1,39 @@
 """The two default models, L1 logistic regression and a random forest, fitted with Spark ML."""
 
+import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.checks import require_both_labels, require_columns
-from txrisk.functions.logistic import INTERCEPT, predicted_label
+from txrisk.functions.logistic import INTERCEPT, logistic_probability, predicted_label
 from txrisk.operators.columns import drop_missing
-from txrisk.schema import LABEL, MODEL_FEATURES
+from txrisk.operators.splits import spread_by_content
+from txrisk.schema import LABEL, MODEL_FEATURES, WOE_SUFFIX
 from txrisk.session import task_count
 from txrisk.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
 # The weight of the total log loss against the sum of the absolute coefficients.
 LOSS_WEIGHT = 0.9
 
 WEIGHT_SCHEMA = "term string, weight double"
 
-_MAX_ROWS_PER_TASK = 1_000_000
+# Below these many rows per task, starting the tasks of each pass costs more than they save.
+_MIN_LOGISTIC_ROWS_PER_TASK = 100_000
+_MIN_FOREST_ROWS_PER_TASK = 2_000
 
-# Below these many rows per task, starting the tasks of each iteration costs more than they save.
-_MIN_LOGISTIC_ROWS_PER_TASK = 200_000
-MIN_FOREST_ROWS_PER_TASK = 2_000
+# A forest caches a bootstrap count per row and tree, about a kilobyte a row.
+_MAX_FOREST_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -58,54 +62,71 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def _complete_rows(train: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """The label and ``columns`` of the rows that have them all, and their count. Both labels must occur."""
+    rows = drop_missing(train, [*columns, LABEL]).select(*columns, LABEL)
+    row_count, event_count = rows.agg(F.count("*"), F.sum(LABEL)).first()
+    require_both_labels(row_count, event_count)
+    return rows, row_count
+
+
+def fit_logistic(
+    train: DataFrame,
+    features: Sequence[str] = MODEL_FEATURES,
+    loss_weight: float = LOSS_WEIGHT,
+    max_iterations: int = 100,
+) -> PipelineModel:
+    """Minimise the absolute weights of the unscaled features plus ``loss_weight`` times the total log loss.
+
+    ``train`` is a stored table. The intercept is not penalised, and rows with a missing feature are left out.
+    Where a feature separates the classes, the weights keep growing for a long time after the predictions have
+    settled; the fit then stops at ``max_iterations``, with a warning.
+    """
+    rows, row_count = _complete_rows(train, features)
+    vectors = _assembler(features).transform(rows.coalesce(math.ceil(row_count / _MIN_LOGISTIC_ROWS_PER_TASK)))
+    estimator = LogisticRegression(
+        labelCol=LABEL,
+        family="binomial",
+        elasticNetParam=1.0,
+        regParam=1 / (loss_weight * row_count),
+        standardization=False,
+        maxIter=max_iterations,
+    )
+    fitted = estimator.fit(vectors)
+    if fitted.summary.totalIterations >= max_iterations:
+        _log.warning("The logistic fit had not converged after %d iterations", max_iterations)
+    return PipelineModel([_assembler(features), fitted])
+
+
 @contextmanager
-def training_vectors(
-    train: DataFrame, features: Sequence[str], min_rows_per_task: int, keep: Sequence[str] = ()
+def forest_vectors(
+    train: DataFrame,
+    features: Sequence[str],
+    keep: Sequence[str] = (),
+    min_rows_per_task: int = _MIN_FOREST_ROWS_PER_TASK,
 ) -> Iterator[tuple[DataFrame, int]]:
     """Cache the complete rows of ``train`` as vectors for the length of a fit; give them and their count.
 
-    Rows are placed and ordered by content. A forest's bootstrap then draws the same rows in every run, and
-    again if a lost executor's partitions have to be rebuilt in the middle of a fit.
+    Rows are placed and ordered by content. The bootstrap then draws the same rows in every run, and again
+    if a lost executor's partitions have to be rebuilt in the middle of a fit. The few-valued columns lead
+    the order, so that neighbouring rows take the same paths through the trees, which is markedly faster.
     """
-    require_columns(train, [LABEL, *keep])
-    rows = drop_missing(train, [*features, LABEL]).select(*features, LABEL, *keep)
-    row_count, event_count = rows.agg(F.count("*"), F.sum(LABEL)).first()
-    require_both_labels(row_count, event_count)
-
+    rows, row_count = _complete_rows(train, [*features, *keep])
     worthwhile = min(task_count(train.sparkSession), math.ceil(row_count / min_rows_per_task))
-    partitions = max(worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
-    arranged = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    spread = spread_by_content(rows, max(worthwhile, math.ceil(row_count / _MAX_FOREST_ROWS_PER_TASK)))
+    arranged = spread.sortWithinPartitions(*sorted(rows.columns, key=lambda name: not name.endswith(WOE_SUFFIX)))
     vectors = _assembler(features).transform(arranged).select("features", LABEL, *keep)
     try:
-        yield vectors.persist(StorageLevel.MEMORY_AND_DISK), row_count
+        yield vectors.persist(), row_count
     finally:
         vectors.unpersist()
 
 
-def fit_logistic(
-    train: DataFrame, features: Sequence[str] = MODEL_FEATURES, loss_weight: float = LOSS_WEIGHT
-) -> PipelineModel:
-    """Minimise the absolute weights of the unscaled features plus ``loss_weight`` times the total log loss.
-
-    The intercept is not penalised. Rows with a missing feature are left out.
-    """
-    with training_vectors(train, features, _MIN_LOGISTIC_ROWS_PER_TASK) as (vectors, row_count):
-        estimator = LogisticRegression(
-            labelCol=LABEL,
-            family="binomial",
-            elasticNetParam=1.0,
-            regParam=1 / (loss_weight * row_count),
-            standardization=False,
-            maxIter=200,
-        )
-        return PipelineModel([_assembler(features), estimator.fit(vectors)])
-
-
 def fit_forest(
     train: DataFrame, features: Sequence[str] = MODEL_FEATURES, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel:
     """Fit a random forest. Rows with a missing feature are left out."""
-    with training_vectors(train, features, MIN_FOREST_ROWS_PER_TASK) as (vectors, _):
+    with forest_vectors(train, features) as (vectors, _):
         return PipelineModel([_assembler(features), settings.estimator().fit(vectors)])
 
 
@@ -116,18 +137,28 @@ def features_of(model: PipelineModel) -> list[str]:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The rows that have all features, each with its ``probability`` of label 1 and its ``prediction``."""
-    scored = model.transform(drop_missing(rows, features_of(model)))
+    complete = drop_missing(rows, features_of(model))
+    if isinstance(model.stages[-1], LogisticRegressionModel):
+        return with_predictions(complete, logistic_weights(model))
+    scored = model.transform(complete)
     probabilities = scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
     return probabilities.withColumn("prediction", predicted_label(F.col("probability")))
 
 
+def with_predictions(rows: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Add a logistic model's ``probability`` and ``prediction``; both are null if a feature is missing."""
+    require_columns(rows, [term for term in weights if term != INTERCEPT])
+    scored = rows.withColumn("probability", logistic_probability(weights))
+    return scored.withColumn("prediction", predicted_label(F.col("probability")))
+
+
 def logistic_weights(model: PipelineModel) -> dict[str, float]:
     """The intercept and each feature's coefficient, on the feature's own scale."""
     fitted = model.stages[-1]
     return {INTERCEPT: fitted.intercept, **dict(zip(features_of(model), fitted.coefficients.toArray().tolist()))}
 
 
-def weights_table(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
+def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
     """Logistic weights in their stored form."""
     return small_table(spark, weights.items(), WEIGHT_SCHEMA)
 

@@ -20,6 +20,7 @@ from txrisk.sources.storage import materialise
 
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 10_000
+_VALUES_PER_FIXED_RANGE = 2**18
 
 
 def _with_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,14 +37,20 @@ def running_totals(
     weights: Sequence[str],
     by: Sequence[str] = (),
     descending: bool = False,
+    spacing: float | None = None,
 ) -> DataFrame:
     """Add ``running_<weight>`` (up to and including the row) and ``total_<weight>`` within each group.
 
-    ``counts`` has one row per group and non-missing ``value``. Null is a group like any other.
+    ``counts`` has one row per group and non-missing ``value``. Null is a group like any other. If values are
+    known to lie at least ``spacing`` apart, ranges of a fixed width hold a bounded number of them; that needs
+    no sketch, and ``counts`` may then be any aggregate.
     """
     ordered = F.desc if descending else F.asc
     range_no = f"{value}_range"
-    ranged = _with_ranges(counts, [value])
+    if spacing:
+        ranged = counts.withColumn(range_no, F.floor(F.col(value) / (spacing * _VALUES_PER_FIXED_RANGE)))
+    else:
+        ranged = _with_ranges(counts, [value])
 
     # Each range opens with an extra row that carries what came before it, which saves a join.
     group = Window.partitionBy(*by)
@@ -77,7 +84,11 @@ def quantile(value: str, weight: str, share: float) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, column: str, shares: Mapping[str, float], by: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    shares: Mapping[str, float],
+    by: Sequence[str] = (),
+    spacing: float | None = None,
 ) -> DataFrame:
     """One row per group with the named quantiles of a column's non-missing values.
 
@@ -85,7 +96,8 @@ def exact_quantiles(
     """
     values = rows.select(*by, F.lit(column).alias("_column"), number(column).alias("value"))
     counts = values.where("value IS NOT NULL").groupBy(*by, "_column", "value").count()
-    running = running_totals(materialise(counts), "value", ["count"], [*by, "_column"])
+    counts = counts if spacing else materialise(counts)
+    running = running_totals(counts, "value", ["count"], [*by, "_column"], spacing=spacing)
     return running.groupBy(*by).agg(*[quantile("value", "count", p).alias(name) for name, p in shares.items()])
 
 

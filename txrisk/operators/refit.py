@@ -15,8 +15,9 @@ from txrisk.operators.bin_rules import MISSING_BIN
 from txrisk.operators.columns import name_pricing_strategies
 from txrisk.operators.joins import with_group_values
 from txrisk.operators.label_counts import value_counts
+from txrisk.operators.models import with_predictions
 from txrisk.operators.rfms import customer_measures, label_measures, with_customer_columns
-from txrisk.operators.scorecard import encoded_features, with_predictions
+from txrisk.operators.scorecard import encoded_features
 from txrisk.operators.woe import woe_table
 from txrisk.schema import CATEGORICALS
 from txrisk.sources.storage import materialise

@@ -5,6 +5,7 @@ buys seldom, spends little and varies little ranks high on all four measures, an
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ RISK_RISES_WITH = {"recency": True, "frequency": False, "monetary": False, "stab
 # Recency has one value per day of history, and n transactions allow under sqrt(2n) distinct frequencies.
 _FEW_VALUED = ("recency", "frequency")
 
+# Mean ranks, and so their sums, are multiples of a half.
+_SCORE_SPACING = 0.5
+
 # What a labelled transaction keeps of its own columns.
 KEPT_COLUMNS = (
     "transaction_id",
@@ -57,13 +61,17 @@ def _measures(dated_totals: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def customer_measures(transactions: DataFrame, by: Sequence[str] = (), counted: str = "*") -> DataFrame:
+def customer_measures(
+    transactions: DataFrame, by: Sequence[str] = (), counted: str = "*", as_of: datetime | None = None
+) -> DataFrame:
     """Each customer's ``last_time`` and four measures, within each group of ``by``.
 
-    Recency is counted back from the group's latest transaction, never from the clock, and is null for a
-    customer without times. Frequency counts the non-null values of ``counted``.
+    Recency is counted back from ``as_of``, by default the group's latest transaction and never the clock; it
+    is null for a customer without times. Frequency counts the non-null values of ``counted``.
     """
     totals = customer_totals(transactions, by, counted)
+    if as_of:
+        return _measures(totals.withColumn("as_of", F.lit(as_of)), by)
     latest = transactions.groupBy(*by).agg(F.max(TIME).alias("as_of"))
     return _measures(with_group_values(totals, latest, by), by)
 
@@ -112,7 +120,7 @@ def with_risk_score(
 def with_risk_label(scored: DataFrame, by: Sequence[str] = (), share: float = 0.5) -> DataFrame:
     """Add ``score_cut``, the ``share`` quantile of the scores, and ``risk_label``: 1 strictly above it."""
     scored = materialise(scored)
-    cut = exact_quantiles(scored, "risk_score", {"score_cut": share}, by)
+    cut = exact_quantiles(scored, "risk_score", {"score_cut": share}, by, _SCORE_SPACING)
     return with_group_values(scored, cut, by).withColumn("risk_label", F.expr("if(risk_score > score_cut, 1, 0)"))
 
 
@@ -169,12 +177,8 @@ def measure_grid(customers: DataFrame, cells: int = 10) -> DataFrame:
     """Customers and their mean stability per equal-width cell of recency, frequency and monetary value."""
     axes = ("recency", "frequency", "monetary")
     placed = materialise(customers.where("recency IS NOT NULL").select(*MEASURES))
-    spans = placed.agg(*[F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(f"{axis}_span")
-                         for axis in axes])
-    coordinates = [
-        equal_width_cell(F.col(axis), F.col(f"{axis}_span.low"), F.col(f"{axis}_span.high"), cells)
-        for axis in axes
-    ]
+    spans = placed.agg(*[F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in axes for end in ("min", "max")])
+    coordinates = [equal_width_cell(F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}"), cells) for axis in axes]
     return (
         with_group_values(placed, spans)
         .groupBy(*[cell.alias(f"{axis}_cell") for axis, cell in zip(axes, coordinates)])

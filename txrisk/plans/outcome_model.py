@@ -7,13 +7,12 @@ from txrisk.operators.bin_fitting import fit_rules
 from txrisk.operators.bin_rules import rules_to_table, with_woe
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.label_counts import check_both_labels, rebin, value_counts
-from txrisk.operators.models import fit_logistic, logistic_weights, weights_table
+from txrisk.operators.models import fit_logistic, logistic_weights, weights_table, with_predictions
 from txrisk.operators.outcomes import customers_with_outcome
 from txrisk.operators.rfms import customer_measures
-from txrisk.operators.scorecard import WOE_SUFFIX, with_predictions
 from txrisk.operators.splits import stratified_split
 from txrisk.operators.woe import woe_table, woe_values
-from txrisk.schema import LABEL, MEASURES
+from txrisk.schema import LABEL, MEASURES, WOE_SUFFIX
 from txrisk.sources.storage import materialise
 from txrisk.sources.tables import read_parquet, read_transactions, write_table
 

@@ -3,6 +3,8 @@
 The input is a Parquet table of uploads, or real files given by a path or glob that ends in ``.csv``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def score_uploads_with_refit(spark: SparkSession, uploads: str, model: str, outp
     return write_json_lines(answers, child(output, "answers"))
 
 
-def _parse_for_scoring(uploads: DataFrame, terms) -> ParsedUploads:
+def _parse_for_scoring(uploads: DataFrame, terms: Iterable[str]) -> ParsedUploads:
     return ParsedUploads.parse(uploads, sorted({"transaction_id", "amount", TIME, *input_columns(terms)}))
 
 
@@ -92,5 +94,5 @@ def _responses(scored: DataFrame) -> DataFrame:
         "risk_label",
     )
     whole = joined(joined(entries, F.floor(F.col("record_no") / _ENTRIES_PER_PIECE)))
-    response = F.concat(F.lit('{"predictions":['), "text", F.lit("]}"))
-    return whole.where("risk_label = 1").select("upload_id", response.alias("response"), "scored_count", "high_risk_count")
+    response = F.concat(F.lit('{"predictions":['), "text", F.lit("]}")).alias("response")
+    return whole.where("risk_label = 1").select("upload_id", response, "scored_count", "high_risk_count")

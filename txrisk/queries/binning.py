@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import bin_fitting, bin_rules, rfms, selection, woe
+from txrisk.operators import bin_fitting, bin_rules, rfms, woe
 from txrisk.operators.columns import name_pricing_strategies
 from txrisk.operators.label_counts import bin_counts, check_both_labels, value_counts, weighted_bin_counts
 from txrisk.operators.scorecard import encoded_features
@@ -14,7 +14,7 @@ from txrisk.queries.inputs import history, history_path, history_with_outcome, o
 from txrisk.schema import CATEGORICALS, LABEL, MEASURES, MODEL_FEATURES, TRANSACTION_FEATURES
 from txrisk.sources.model_store import load_rules, load_woe, saved_table
 from txrisk.sources.storage import materialise, scratch_folder
-from txrisk.sources.tables import table_path, write_table
+from txrisk.sources.tables import settled, table_path, write_table
 
 _FITTED_NUMBERS = ("amount", *MEASURES, "risk_score")
 
@@ -72,8 +72,8 @@ def bin_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, weight of evidence and information value of every saved bin, against observed defaults."""
     rules = load_rules(spark, data_dir, TRANSACTION_FEATURES)
-    counts = materialise(bin_counts(_named_outcome_rows(spark, data_dir), "defaulted", rules))
-    return woe.woe_table(check_both_labels(counts))
+    counts = bin_counts(_named_outcome_rows(spark, data_dir), "defaulted", rules)
+    return woe.woe_table(check_both_labels(settled(counts, woe.MAX_BINS, "bins")))
 
 
 def bin_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import models
 from txrisk.operators.forest_search import search_forests
-from txrisk.operators.scorecard import with_predictions
 from txrisk.plans.model_training import train_forest, train_logistic
 from txrisk.plans.outcome_model import train_outcome_model
 from txrisk.queries.inputs import history_path, model_rows, outcomes_path, train_rows
@@ -58,7 +57,7 @@ def forest_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved logistic model's probability and class for every prepared row; null if a feature is missing."""
-    scored = with_predictions(model_rows(spark, data_dir), load_weights(spark, data_dir))
+    scored = models.with_predictions(model_rows(spark, data_dir), load_weights(spark, data_dir))
     return scored.select("row_id", "probability", "prediction")
 
 

@@ -41,6 +41,9 @@ TRANSACTION_NUMBERS = ("amount", "fraud_result")
 TRANSACTION_FEATURES = (*TRANSACTION_NUMBERS, *CATEGORICALS)
 MEASURES = ("recency", "frequency", "monetary", "stability")
 
+# A feature's weight of evidence is named after it, with this suffix.
+WOE_SUFFIX = "_woe"
+
 # The inputs of the default models, in the order of the train and test tables.
 MODEL_FEATURES = (
     "stability",

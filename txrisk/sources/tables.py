@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txrisk.checks import collect_at_most
 from txrisk.functions.values import quoted
 from txrisk.schema import TRANSACTION_FIELDS
 from txrisk.sources.csv_files import read_csv
@@ -17,7 +18,7 @@ from txrisk.sources.storage import child
 _CONVERSIONS = {
     "double": "nanvl({}, NULL)",
     "float": "nanvl({}, NULL)",
-    "timestamp_ntz": "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {}))",
+    "timestamp_ntz": "timestamp_seconds(CAST({} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)))",
 }
 
 
@@ -76,3 +77,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def settled(rows: DataFrame, limit: int, what: str) -> DataFrame:
+    """Compute a table that is small by its nature, and check that it is; it is then safe to broadcast."""
+    return small_table(rows.sparkSession, collect_at_most(rows, limit, what), rows.schema)

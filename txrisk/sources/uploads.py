@@ -46,7 +46,7 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:
-    """Judge each file's header and cut its records into blocks. An unreadable file gives one empty block."""
+    """Check each file's header and cut its records into blocks. An unreadable file gives one empty block."""
     require_columns(uploads, ["upload_id", "csv_text"])
     files = uploads.select("upload_id", split_lines(F.col("csv_text")).alias("lines")).withColumns(
         {
