@@ -14,7 +14,7 @@ from txrisk.schema import MODEL_FEATURES, TRANSACTION_FIELDS
 HEADERS = [field.header for field in TRANSACTION_FIELDS]
 
 ONE_LINE_TEXTS = ["NA", "null", " x ", "X", "x", "a,b", 'say "hi"', '"', "back\\slash\\", "`a.b`", "#1", "a%,%b"]
-ONE_LINE_TEXTS += ["café", "café", "～", "\U0001f4b3", "﻿mark", "tab\t", "long " * 900]
+ONE_LINE_TEXTS += ["caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f4b3", "\ufeffmark", "tab\t", "long " * 900]
 AWKWARD_TEXTS = [*ONE_LINE_TEXTS, "", "two\nlines", "dos\r\nline", "old\rmac"]
 
 _CATEGORIES = ["phone_credit", "data_pack", "streaming", "wallet_transfer", 'gifts, "seasonal"']
@@ -97,10 +97,11 @@ def _uploads(rng: random.Random) -> list[dict]:
 
     sound = file(12)
     texts = [sound, sound, file(1), file(2, customers=0), file(1300, customers=400), file(60).rstrip("\n")]
-    texts += ["﻿" + file(30, headers=["Remark", *reversed(HEADERS)], line_end="\r\n\r\n", quoting=csv.QUOTE_ALL)]
+    reordered = file(30, headers=["Remark", *reversed(HEADERS)], line_end="\r\n\r\n", quoting=csv.QUOTE_ALL)
+    texts.append("\ufeff" + reordered)
 
     # Deliberately broken files.
-    texts += [None, "", "\r\n\n", "﻿", file(0), sound[:-40], sound.replace("Amount", "amount")]
+    texts += [None, "", "\r\n\n", "\ufeff", file(0), sound[:-40], sound.replace("Amount", "amount")]
     texts += [file(3, headers=HEADERS[2:]), sound.replace(",999,", ",9 9,"), sound.replace(",XTS,", ',X"TS,')]
     texts += [sound.replace("2024-0", "2024-2"), sound + "one,too,few\n"]
     return [
@@ -136,7 +137,9 @@ def _eval_scores(rng: random.Random):
 MODEL_ROWS_DDL = "row_id bigint, split_name string, {}, vd int".format(
     ", ".join(f"{name} {'bigint' if name in ('frequency', 'recency') else 'double'}" for name in MODEL_FEATURES)
 )
-_SCORES_DDL = "score_id bigint, model_name string, split_name string, product_category string, vd int, probability double"
+_SCORES_DDL = (
+    "score_id bigint, model_name string, split_name string, product_category string, vd int, probability double"
+)
 
 
 def write_awkward_tables(folder: Path, settings_dir: str) -> None:

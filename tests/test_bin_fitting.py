@@ -119,7 +119,8 @@ def test_counts_without_both_labels_are_refused(spark, rows):
 @given(st.lists(count_pairs, min_size=1, max_size=40), st.sampled_from([1, -1]), st.integers(1, 10))
 def test_pooling_in_batches_then_merging_equals_the_literal_rule(pairs, sign, batch_size):
     rows, events = zip(*pairs)
-    table = pa.table({"feature": ["x"] * len(rows), "number": range(len(rows)), "row_count": rows, "event_count": events})
+    values = {"feature": ["x"] * len(rows), "number": range(len(rows))}
+    table = pa.table(values | {"row_count": rows, "event_count": events})
     [blocks] = bin_search.pool_partition(iter(table.to_batches(batch_size)), ["feature"], [sign])
     blocks = blocks.to_pydict()
     numbers = bin_search.monotone_bin_numbers(blocks["row_count"], blocks["event_count"], sign, 50, 10, 0.35)
