@@ -11,6 +11,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which these make cheaper: no optimising compiler, no checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, off the whole hour and with daylight saving, so that any use of it shows.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from txrisk.checks import MissingColumnError
 from txrisk.schema import TIME, Field
 from txrisk.sources.csv_files import read_csv, write_csv, write_transactions_csv
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.storage import materialise, scratch_folder
+from txrisk.sources.storage import materialise, scratch_folder, scratch_scope
 from txrisk.sources.tables import normalised, read_transactions, small_table
 from txrisk.sources.uploads import ParsedUploads, validate_uploads
 
@@ -72,6 +73,7 @@ RECORDS = [
     (record(FraudResult="0" * 40 + "1"), ("fraud_result", 1)),
     (record(TransactionStartTime="2024-02-29 23:59:59"), (TIME, utc("2024-02-29T23:59:59"))),
     (record(TransactionStartTime="2024-03-10T02:30:00-04:30"), (TIME, utc("2024-03-10T07:00:00"))),
+    (record(TransactionStartTime="2024-01-01T00:00:00+19:45"), (TIME, utc("2023-12-31T04:15:00"))),
     *[(line, "bad_fields") for line in (" ", record() + ",", record()[1:])],
     *[(record(BatchId=text, Amount="x"), "bad_fields") for text in ('a"b', '"a', '"a"b', ' "a"', '"""')],
     *[(record(Amount=text), "bad_number") for text in (" 1", "+1", "1.", ".5", "1e3", "NaN", "-", "\uff11", "9" * 400)],
@@ -139,6 +141,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outer = Path(scratch_folder(spark))
+    with scratch_scope():
+        inner = Path(scratch_folder(spark))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,7 +17,6 @@ _WHOLE_NUMBER = r"\A-?\d++\z"
 _DECIMAL_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOURS_MINUTES}:[0-5]\d(?:Z|[+-]{_HOURS_MINUTES})?\z"
-_ZONELESS_TIME_LENGTH = len("2024-01-31T23:59:59")
 
 
 def split_lines(text: Column) -> Column:
@@ -43,9 +42,16 @@ def parsed(text: Column, sql_type: str) -> Column:
     if sql_type == "string":
         return text
     if sql_type == "timestamp":
-        zoned = F.when(F.length(text) == _ZONELESS_TIME_LENGTH, F.concat(text, F.lit("Z"))).otherwise(text)
-        return F.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
+        return F.when(text.rlike(_TIME), _instant(text))
     value = text.try_cast(sql_type)
     if sql_type == "double":
         return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) <= sys.float_info.max), value)
     return F.when(text.rlike(_WHOLE_NUMBER), value)
+
+
+def _instant(text: Column) -> Column:
+    """Reads 19 characters of date and time, and then a sign, hours and minutes if there is an offset."""
+    as_if_utc = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
+    minutes = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
+    seconds_ahead = F.when(F.substring(text, 20, 1) == "-", -60).otherwise(60) * F.coalesce(minutes, F.lit(0))
+    return F.timestamp_seconds(F.unix_seconds(as_if_utc) - seconds_ahead)

@@ -27,8 +27,7 @@ def number_array(values: Iterable[float]) -> Column:
 def recoded(column: Column, names: dict[str, str]) -> Column:
     """The column as text, with the listed values renamed; other values and null pass through."""
     text = column.cast("string")
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup, text), text)
+    return F.coalesce(*[F.when(text == value, name) for value, name in names.items()], text)
 
 
 def equal_width_cell(value: Column, low: Column, high: Column, cells: int) -> Column:

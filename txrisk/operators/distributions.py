@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txrisk.checks import require_columns
 from txrisk.functions.values import equal_width_cell, number
-from txrisk.operators.ordering import quantile, running_totals
+from txrisk.operators.ordering import for_sketching, quantile, running_totals
 from txrisk.schema import MONEY_COLUMNS
 from txrisk.sources.storage import materialise
 from txrisk.sources.tables import small_table
@@ -179,7 +179,7 @@ def approx_box_stats(
     It takes two scans and shuffles no values, however many distinct ones there are.
     """
     values = _values(rows, columns)
-    estimates = rows.approxQuantile(list(columns), list(QUARTILES.values()), rank_error)
+    estimates = for_sketching(rows).approxQuantile(list(columns), list(QUARTILES.values()), rank_error)
     quartiles = [(column, *(found or [None] * 3)) for column, found in zip(columns, estimates)]
     boxes = small_table(rows.sparkSession, quartiles, "column_name string, q1 double, q2 double, q3 double")
     boxes = boxes.withColumns(_fences())

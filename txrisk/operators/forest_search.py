@@ -5,14 +5,13 @@ and leaf size therefore scores every depth: 15 fits for the default grid, where
 """
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from txrisk.operators.columns import drop_missing
 from txrisk.operators.models import ForestSettings, forest_vectors
 from txrisk.operators.splits import stratified_folds
 from txrisk.schema import LABEL, MODEL_FEATURES
+from txrisk.session import side_by_side
 from txrisk.sources.storage import child, scratch_folder
 from txrisk.sources.tables import small_table
 
@@ -74,17 +74,16 @@ def search_forests(
     with forest_vectors(folded, features, ["fold_no"], _MIN_ROWS_PER_TASK) as (vectors, row_count):
         folds = sorted(row.fold_no for row in vectors.select("fold_no").distinct().collect())
 
-        @inheritable_thread_target(train.sparkSession)
         def validate(min_leaf: int, fold_no: int) -> dict[int, float]:
             in_fold = F.col("fold_no") == fold_no
             forest = replace(deepest, min_leaf=min_leaf).estimator().fit(vectors.where(~in_fold))
             return accuracy_by_depth(forest, vectors.where(in_fold), grid.max_depths)
 
-        with ThreadPoolExecutor(grid.parallel_fits) as pool:
-            trials = {trial: pool.submit(validate, *trial) for trial in product(grid.min_leaves, folds)}
+        fits = {trial: partial(validate, *trial) for trial in product(grid.min_leaves, folds)}
+        trials = dict(zip(fits, side_by_side(train.sparkSession, *fits.values(), at_most=grid.parallel_fits)))
 
     accuracies = {
-        replace(grid.base, max_depth=depth, min_leaf=leaf): fmean(trials[leaf, k].result()[depth] for k in folds)
+        replace(grid.base, max_depth=depth, min_leaf=leaf): fmean(trials[leaf, fold][depth] for fold in folds)
         for depth, leaf in product(grid.max_depths, grid.min_leaves)
     }
     return ForestSearch(accuracies, row_count)

@@ -44,7 +44,7 @@ def lookup_join(
 
     if key_counts is None:
         probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0)
-        key_counts = materialise(probed.groupBy(*keys).agg(F.count("*").alias("row_count")))
+        key_counts = probed.groupBy(*keys).agg(F.count("*").alias("row_count"))
     hot_keys = _hot_keys(key_counts, keys)
     if not hot_keys:
         return rows.join(lookup, keys, how)

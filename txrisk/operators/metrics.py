@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txrisk.checks import require_columns
 from txrisk.functions.logistic import DECISION_THRESHOLD
 from txrisk.functions.values import number, number_array, ratio_or_zero
-from txrisk.operators.ordering import running_totals
+from txrisk.operators.ordering import for_sketching, running_totals
 from txrisk.schema import LABEL
 from txrisk.sources.storage import materialise
 
@@ -101,6 +101,22 @@ def roc_curve(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rates.withColumn("gap", F.expr("abs(tpr - fpr)"))
 
 
+def score_bands(steps: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """From ``score_steps``: the KS curve by share of the population, in equal bands from the riskiest rows.
+
+    Tied rows stay together, in the band where the first of them falls, so a band can be absent. ``tpr`` and
+    ``fpr`` are the shares of bad and good rows that a cut-off at ``lowest_score`` would turn down.
+    """
+    band_no = F.expr(f"int((running_pos + running_neg - pos - neg) * {bands} div (total_pos + total_neg))")
+    return steps.groupBy(*by, band_no.alias("band_no")).agg(
+        F.min("score").alias("lowest_score"),
+        F.expr("sum(pos + neg) AS row_count"),
+        F.expr("sum(pos) / sum(pos + neg) AS default_rate"),
+        F.max(F.try_divide("running_pos", "total_pos")).alias("tpr"),
+        F.max(F.try_divide("running_neg", "total_neg")).alias("fpr"),
+    )
+
+
 def _ranking_figures() -> list[Column]:
     """Aggregates over score steps. Products of counts outgrow 64 bits, so they are doubles or decimals."""
     pairs = "CAST(max(total_pos) AS DOUBLE) * max(total_neg)"
@@ -137,7 +153,8 @@ def approx_ranking_figures(rows: DataFrame, by: Sequence[str] = (), max_error: f
     """
     points = round(2 / max_error)
     shares = number_array((point + 0.5) / points for point in range(points))
-    sketches = _scored(rows, by).groupBy(*by, "pos", "neg").agg(
+    labels = for_sketching(_scored(rows, by)).groupBy(*by, "pos", "neg")
+    sketches = labels.agg(
         F.count("*").alias("row_count"),
         F.percentile_approx("score", shares, round(4 / max_error)).alias("scores"),
     )

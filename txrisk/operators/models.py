@@ -32,6 +32,9 @@ WEIGHT_SCHEMA = "term string, weight double"
 _MIN_LOGISTIC_ROWS_PER_TASK = 100_000
 _MIN_FOREST_ROWS_PER_TASK = 2_000
 
+# Declaring the classes spares each fit a pass to count them, and holds for a fold that lacks one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 # A forest caches a bootstrap count per row and tree, about a kilobyte a row.
 _MAX_FOREST_ROWS_PER_TASK = 250_000
 
@@ -115,7 +118,8 @@ def forest_vectors(
     worthwhile = min(task_count(train.sparkSession), math.ceil(row_count / min_rows_per_task))
     spread = spread_by_content(rows, max(worthwhile, math.ceil(row_count / _MAX_FOREST_ROWS_PER_TASK)))
     arranged = spread.sortWithinPartitions(*sorted(rows.columns, key=lambda name: not name.endswith(WOE_SUFFIX)))
-    vectors = _assembler(features).transform(arranged).select("features", LABEL, *keep)
+    label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
+    vectors = _assembler(features).transform(arranged).select("features", label, *keep)
     try:
         yield vectors.persist(), row_count
     finally:

@@ -1,8 +1,9 @@
 """Exact running totals, quantiles and ranks over tables that no single task could sort.
 
-A window over a whole table, or over a group that holds much of it, runs in one task. Here a quantile
-sketch cuts the values into ranges of similar size; each range is sorted alone and then shifted by the
-total of the ranges before it. The sketch decides only the balance, so results are exact.
+A window over a whole table, or over a group that holds much of it, runs in one task. Here the values are cut
+into ranges of similar size; each range is sorted alone and then shifted by the total of the ranges before it.
+As in Spark's own sort, the bounds of the ranges come from a probe of the values. They decide only the balance:
+every row is counted, and results are exact.
 
 Every operator reads its input more than once: pass a stored or materialised table.
 """
@@ -20,14 +21,17 @@ from txrisk.sources.storage import materialise
 
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 10_000
+_PROBES_PER_RANGE = 100
 _VALUES_PER_FIXED_RANGE = 2**18
 
 
 def _with_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_range``, rising with the value. A value too frequent for one range gets its own."""
+    if not columns:
+        return rows
     ranges = min(_RANGES_PER_TASK * task_count(rows.sparkSession), _MAX_RANGES)
-    shares = [position / ranges for position in range(1, ranges)]
-    bounds = rows.approxQuantile(list(columns), shares, 1 / (4 * ranges)) if columns else []
+    probed = rows.sample(min(1.0, ranges * _PROBES_PER_RANGE / max(rows.count(), 1)), seed=0)
+    bounds = probed.approxQuantile(list(columns), [step / ranges for step in range(1, ranges)], 1 / (4 * ranges))
     return with_intervals(rows, dict(zip(columns, map(isolating_cuts, bounds))), "_range")
 
 
@@ -43,7 +47,7 @@ def running_totals(
 
     ``counts`` has one row per group and non-missing ``value``. Null is a group like any other. If values are
     known to lie at least ``spacing`` apart, ranges of a fixed width hold a bounded number of them; that needs
-    no sketch, and ``counts`` may then be any aggregate.
+    no probe, and ``counts`` may then be any aggregate.
     """
     ordered = F.desc if descending else F.asc
     range_no = f"{value}_range"
@@ -164,3 +168,11 @@ def _range_places(ranged: DataFrame, columns: Sequence[str], by: Sequence[str])
             "_total": F.sum("_ranked").over(group),
         }
     ).drop("_ranked")
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the partitions of a table that is about to be sketched, without a shuffle.
+
+    One task merges the sketches of all partitions, so their number should follow the cluster, not the data.
+    """
+    return rows.coalesce(2 * task_count(rows.sparkSession))

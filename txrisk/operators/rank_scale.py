@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txrisk.checks import require_columns
 from txrisk.functions.values import number, number_array
 from txrisk.operators.intervals import isolating_cuts, with_intervals
+from txrisk.operators.ordering import for_sketching
 from txrisk.schema import MEASURES
 from txrisk.sources.storage import materialise
 from txrisk.sources.tables import small_table
@@ -85,7 +86,7 @@ def _sketch(customers: DataFrame, rises_with: Mapping[str, bool]) -> dict[str, _
     measures = list(rises_with)
     counts = customers.agg(*[F.count(number(measure)) for measure in measures]).first()
     shares = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
-    grids = customers.approxQuantile(measures, shares, _SKETCH_ERROR)
+    grids = for_sketching(customers).approxQuantile(measures, shares, _SKETCH_ERROR)
     return {
         measure: _SketchedRanking(grid, count, rises_with[measure])
         for measure, grid, count in zip(measures, grids, counts)
@@ -126,6 +127,6 @@ def approx_label_measures(
         score += F.get(ranks, F.col(f"{measure}_step") - 1)
     scored = with_intervals(customers, cuts, "_step").select(*customers.columns, score.alias("risk_score"))
 
-    found = scored.approxQuantile("risk_score", [share], _SKETCH_ERROR)
+    found = for_sketching(scored).approxQuantile("risk_score", [share], _SKETCH_ERROR)
     above_cut = F.col("risk_score") > found[0] if found else F.lit(False)
     return scored.withColumn("risk_label", F.when(above_cut, 1).otherwise(0))

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.checks import require_columns
+from txrisk.checks import collect_at_most, require_columns
 from txrisk.functions.times import elapsed_days, utc_date
 from txrisk.functions.values import equal_width_cell
 from txrisk.operators.columns import name_pricing_strategies
@@ -35,6 +35,8 @@ _FEW_VALUED = ("recency", "frequency")
 # Mean ranks, and so their sums, are multiples of a half.
 _SCORE_SPACING = 0.5
 
+_MAX_MONTHS = 12 * 10_000
+
 # What a labelled transaction keeps of its own columns.
 KEPT_COLUMNS = (
     "transaction_id",
@@ -91,8 +93,8 @@ def month_end_measures(transactions: DataFrame) -> DataFrame:
     timed = transactions.where(F.col(TIME).isNotNull()).withColumn("month", F.trunc(utc_date(TIME), "month"))
     monthly = materialise(customer_totals(timed, ["month"]))
 
-    # The calendar bounds this table.
-    months = sorted(monthly.groupBy("month").agg(F.unix_micros(F.max("last_time"))).collect())
+    month_ends = monthly.groupBy("month").agg(F.unix_micros(F.max("last_time")))
+    months = sorted(collect_at_most(month_ends, _MAX_MONTHS, "months with transactions"))
     numbered = [(month_no, *month) for month_no, month in enumerate(months)]
     calendar = F.broadcast(small_table(monthly.sparkSession, numbered, "month_no int, month date, end bigint"))
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.deliveries import distinct_deliveries
 from txrisk.operators.scorecard import OUTCOME_COLUMNS
 from txrisk.sources.model_store import load_scorecard
-from txrisk.sources.storage import child
+from txrisk.sources.storage import child, scratch_scope
 from txrisk.sources.tables import read_parquet, read_transactions, write_json_lines
 
 
+@scratch_scope()
 def score_batch(spark: SparkSession, feed: str, history: str, model: str, output: str) -> DataFrame:
     """Score every delivery of a feed, with customer measures from the history and nothing refitted.
 
@@ -16,7 +17,6 @@ def score_batch(spark: SparkSession, feed: str, history: str, model: str, output
     probability and prediction, or the error that kept it from being scored.
     """
     scorecard = load_scorecard(spark, model)
-    deliveries = distinct_deliveries(read_parquet(spark, feed), "transaction_id", *scorecard.input_columns)
-    scored = scorecard.score(deliveries, scorecard.describe_customers(read_transactions(spark, history)))
-    answers = scored.select("delivery_id", "transaction_id", "customer_id", *OUTCOME_COLUMNS)
+    scored = scorecard.score(read_parquet(spark, feed), scorecard.describe_customers(read_transactions(spark, history)))
+    answers = distinct_deliveries(scored, "transaction_id", "customer_id", *OUTCOME_COLUMNS)
     return write_json_lines(answers, child(output, "predictions"))

@@ -10,6 +10,7 @@ from txrisk.operators.selection import distinct_value_counts, informative_featur
 from txrisk.operators.woe import information_values
 from txrisk.plans.training_set import TrainingSet
 from txrisk.schema import CATEGORICALS, LABEL, MODEL_FEATURES, MONEY_COLUMNS
+from txrisk.sources.storage import scratch_scope
 from txrisk.sources.tables import read_parquet, read_transactions, write_table
 
 SCREENED_COLUMNS = ("currency_code", "country_code", *CATEGORICALS, *MONEY_COLUMNS, "fraud_result")
@@ -29,6 +30,7 @@ def select_informative_features(
     return TrainingSet(write_table(selected, output, "selected", partition_by=["split_name"]), kept)
 
 
+@scratch_scope()
 def screen_variables(
     spark: SparkSession, transactions: str, outcomes: str, output: str, candidates: Sequence[str] = SCREENED_COLUMNS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from txrisk.operators.rfms import measures_from_totals
 from txrisk.schema import TRANSACTION_FIELDS
 from txrisk.sources.csv_files import read_csv, write_transactions_csv
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.storage import child, require_apart
+from txrisk.sources.storage import child, require_apart, scratch_scope
 from txrisk.sources.tables import read_parquet, read_transactions, table_path, write_table
 
 
@@ -25,6 +25,7 @@ def export_history(spark: SparkSession, history: str, output: str) -> DataFrame:
     return read_csv(spark, location, TRANSACTION_FIELDS)
 
 
+@scratch_scope()
 def upsert_history(spark: SparkSession, history: str, feed: str, output: str) -> DataFrame:
     """Merge new, late and corrected deliveries into the history.
 
@@ -36,6 +37,7 @@ def upsert_history(spark: SparkSession, history: str, feed: str, output: str) ->
     return write_table(merged, output, "txn_history")
 
 
+@scratch_scope()
 def refresh_customers(spark: SparkSession, history: str, feed: str, output: str, refresh_no: int = 1) -> DataFrame:
     """Update the stored customer totals for a feed, and return the measures that a full rebuild would give.
 

@@ -13,8 +13,8 @@ from txrisk.operators.rfms import customer_measures
 from txrisk.operators.splits import stratified_split
 from txrisk.operators.woe import woe_table, woe_values
 from txrisk.schema import LABEL, MEASURES, WOE_SUFFIX
-from txrisk.sources.storage import materialise
-from txrisk.sources.tables import read_parquet, read_transactions, write_table
+from txrisk.sources.storage import materialise, require_apart, scratch_scope
+from txrisk.sources.tables import read_parquet, read_transactions, table_path, write_small_table, write_table
 
 
 def _split_customers(customers: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -22,12 +22,14 @@ def _split_customers(customers: DataFrame, outcomes: DataFrame) -> DataFrame:
     return stratified_split(known, "defaulted", ["customer_id"], unique=True)
 
 
+@scratch_scope()
 def split_by_customer(spark: SparkSession, transactions: str, outcomes: str, output: str) -> DataFrame:
     """Split the transactions with a known outcome 70/30 by customer, so that nobody is on both sides.
 
     Replaces two tables in ``output``: ``transactions``, which has a folder per ``split_name``, and
     ``customers`` (returned), with each customer's outcome, number of rows and side.
     """
+    require_apart(spark, table_path(output, "transactions"), transactions)
     rows = read_transactions(spark, transactions).where("customer_id IS NOT NULL")
     counts = materialise(rows.groupBy("customer_id").agg(F.count("*").alias("row_count")))
     customers = _split_customers(counts, read_parquet(spark, outcomes))
@@ -38,6 +40,7 @@ def split_by_customer(spark: SparkSession, transactions: str, outcomes: str, out
     return sides
 
 
+@scratch_scope()
 def train_outcome_model(spark: SparkSession, transactions: str, outcomes: str, output: str) -> DataFrame:
     """Learn observed defaults from customers' binned measures, and score train and held-out customers.
 
@@ -50,12 +53,12 @@ def train_outcome_model(spark: SparkSession, transactions: str, outcomes: str, o
 
     counts = check_both_labels(materialise(value_counts(customers.where(in_train), LABEL, MEASURES)))
     rules = fit_rules(counts, MEASURES, (), direction="auto")
-    write_table(rules_to_table(spark, rules).coalesce(1), output, "bin_rules")
+    write_small_table(rules_to_table(spark, rules), output, "bin_rules")
     evidence = write_table(woe_table(rebin(counts, rules)), output, "woe_table")
 
     encoded = with_woe(customers, rules, woe_values(evidence))
     weights = logistic_weights(fit_logistic(encoded.where(in_train), [name + WOE_SUFFIX for name in MEASURES]))
-    write_table(weights_table(spark, weights).coalesce(1), output, "coefficients")
+    write_small_table(weights_table(spark, weights), output, "coefficients")
 
     scored = with_predictions(encoded, weights)
     predictions = scored.select("customer_id", "defaulted", "split_name", "probability", "prediction")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.columns import drop_columns, empty_text_as_null
 from txrisk.operators.features import customer_aggregates, with_calendar_features
 from txrisk.operators.one_hot import OneHotVocabulary
+from txrisk.session import side_by_side
 from txrisk.sources.csv_files import write_csv
 from txrisk.sources.storage import child
 from txrisk.sources.tables import read_transactions, write_table
@@ -48,11 +49,13 @@ def prepare_features(spark: SparkSession, transactions: str, output: str) -> Pre
 
     Replaces ``plain.csv``, ``encoded.csv`` and the table ``customer_aggregates`` in ``output``.
     """
-    plain = export_plain(spark, transactions, output)
     rows = read_transactions(spark, transactions)
-    customers = write_table(customer_aggregates(rows), output, "customer_aggregates")
-
-    vocabulary = OneHotVocabulary.fit(rows)
+    plain, customers, vocabulary = side_by_side(
+        spark,
+        lambda: export_plain(spark, transactions, output),
+        lambda: write_table(customer_aggregates(rows), output, "customer_aggregates"),
+        lambda: OneHotVocabulary.fit(rows),
+    )
     encoded = empty_text_as_null(vocabulary.encode(_prepared(rows)))
     titles = vocabulary.indicators
     headers = [titles.get(column, column) for column in encoded.columns]

@@ -9,6 +9,8 @@ from txrisk.checks import require_columns
 from txrisk.operators.distributions import Distributions
 from txrisk.operators.profile import column_overview, level_counts, missing_cells
 from txrisk.schema import MONEY_COLUMNS, PROFILED_CATEGORICALS
+from txrisk.session import side_by_side
+from txrisk.sources.storage import scratch_scope
 from txrisk.sources.tables import read_transactions, write_table
 
 _OVERVIEW_ITEMS = {"rows": "row_count", "missing": "missing_count"}
@@ -27,6 +29,7 @@ _SUMMARY_ITEMS = {
 }
 
 
+@scratch_scope()
 def publish_profile(spark: SparkSession, transactions: str, output: str) -> DataFrame:
     """Profile the transactions: size, missing cells, statistics, distributions and outliers.
 
@@ -35,8 +38,10 @@ def publish_profile(spark: SparkSession, transactions: str, output: str) -> Data
     """
     rows = read_transactions(spark, transactions)
     require_columns(rows, [*MONEY_COLUMNS, *PROFILED_CATEGORICALS])
-    money = Distributions.of(rows)
-    overview = write_table(column_overview(rows).join(missing_cells(rows), "column_name"), output, "overview")
+    columns = column_overview(rows).join(missing_cells(rows), "column_name")
+    money, overview = side_by_side(
+        spark, lambda: Distributions.of(rows), lambda: write_table(columns, output, "overview")
+    )
     boxes = write_table(money.box_stats(), output, "box_stats")
 
     sections = {

@@ -12,13 +12,14 @@ from txrisk.operators.refit import score_with_refit
 from txrisk.operators.scorecard import OUTCOME_COLUMNS, input_columns
 from txrisk.schema import TIME
 from txrisk.sources.model_store import load_scorecard, load_weights
-from txrisk.sources.storage import child
+from txrisk.sources.storage import child, scratch_scope
 from txrisk.sources.tables import write_json_lines, write_table
 from txrisk.sources.uploads import OK, RECORD_KEY, ParsedUploads, read_uploads
 
 _ENTRIES_PER_PIECE = 10_000
 
 
+@scratch_scope()
 def ingest_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     """Read uploaded files into the typed schema by header name, and set unreadable records apart.
 
@@ -26,11 +27,12 @@ def ingest_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     returns the records of both.
     """
     parsed = ParsedUploads.parse(read_uploads(spark, uploads))
-    sound = write_table(parsed.records().where("error IS NULL").drop("error"), output, "transactions")
+    sound = write_table(parsed.sound_records(), output, "transactions")
     bad = write_table(parsed.bad_records(), output, "bad_records")
     return sound.unionByName(bad.drop("record_text"), allowMissingColumns=True)
 
 
+@scratch_scope()
 def score_uploads(spark: SparkSession, uploads: str, model: str, output: str) -> DataFrame:
     """Score each sound file with the saved scorecard, taking customer measures from that file alone.
 
@@ -41,12 +43,13 @@ def score_uploads(spark: SparkSession, uploads: str, model: str, output: str) ->
     parsed = _parse_for_scoring(read_uploads(spark, uploads), scorecard.weights)
     write_json_lines(parsed.verdicts().where(F.col("status") != OK), child(output, "rejected"))
 
-    records, by = parsed.accepted_records(), ["upload_id"]
+    records, by = parsed.sound_records(), ["upload_id"]
     scored = scorecard.score(records, scorecard.describe_customers(records, by, "transaction_id"), by)
-    answers = scored.select(*RECORD_KEY, "transaction_id", *OUTCOME_COLUMNS)
+    answers = parsed.only_accepted(scored.select(*RECORD_KEY, "transaction_id", *OUTCOME_COLUMNS))
     return write_json_lines(answers, child(output, "predictions"))
 
 
+@scratch_scope()
 def score_uploads_with_refit(spark: SparkSession, uploads: str, model: str, output: str) -> DataFrame:
     """Answer each file from labels, bins and WoE fitted on that file alone, and the saved logistic weights.
 
@@ -56,13 +59,13 @@ def score_uploads_with_refit(spark: SparkSession, uploads: str, model: str, outp
     """
     weights = load_weights(spark, model)
     parsed = _parse_for_scoring(read_uploads(spark, uploads), weights)
-    responses = _responses(score_with_refit(parsed.accepted_records(), weights, ["upload_id"]))
+    responses = _responses(score_with_refit(parsed.sound_records(), weights, ["upload_id"]))
 
     unanswered = (F.col("status") == OK) & F.isnull("response")
     answers = (
         parsed.verdicts()
         .select("upload_id", "status")
-        .join(responses, "upload_id", "left")
+        .join(responses.withColumn("status", F.lit(OK)), ["upload_id", "status"], "left")
         .withColumn("status", F.when(unanswered, "one_class").otherwise(F.col("status")))
         .fillna({"scored_count": 0, "high_risk_count": 0})
     )

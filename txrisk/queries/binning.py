@@ -1,10 +1,13 @@
 """Supervised bins, weight of evidence, information value, and the training sets built from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import bin_fitting, bin_rules, rfms, woe
 from txrisk.operators.columns import name_pricing_strategies
+from txrisk.operators.deliveries import distinct_deliveries
 from txrisk.operators.label_counts import bin_counts, check_both_labels, value_counts, weighted_bin_counts
 from txrisk.operators.scorecard import encoded_features
 from txrisk.plans.feature_selection import screen_variables, select_informative_features
@@ -14,12 +17,12 @@ from txrisk.queries.inputs import history, history_path, history_with_outcome, o
 from txrisk.schema import CATEGORICALS, LABEL, MEASURES, MODEL_FEATURES, TRANSACTION_FEATURES
 from txrisk.sources.model_store import load_rules, load_woe, saved_table
 from txrisk.sources.storage import materialise, scratch_folder
-from txrisk.sources.tables import settled, table_path, write_table
+from txrisk.sources.tables import read_table, settled, table_path, write_small_table, write_table
 
 _FITTED_NUMBERS = ("amount", *MEASURES, "risk_score")
 
 
-def _train_value_counts(spark: SparkSession, data_dir: str, features) -> DataFrame:
+def _train_value_counts(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     return check_both_labels(materialise(value_counts(train_rows(spark, data_dir), LABEL, features)))
 
 
@@ -44,7 +47,7 @@ def categorical_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark)
     levels = write_table(bin_fitting.categorical_bins(check_both_labels(materialise(counts))), output, "levels")
     rules = bin_fitting.category_rules(levels, CATEGORICALS)
-    write_table(bin_rules.rules_to_table(spark, rules).coalesce(1), output, "bin_rules")
+    write_small_table(bin_rules.rules_to_table(spark, rules), output, "bin_rules")
     return levels
 
 
@@ -97,17 +100,40 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return woe.information_values(_train_value_counts(spark, data_dir, MODEL_FEATURES))
 
 
-def iv_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved binned features, ranked and graded by their information value against the proxy label."""
+def _proxy_label_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A customer's own features are binned once per customer, so the transactions need only the label."""
     rows, rules = history(spark, data_dir), load_rules(spark, data_dir)
     customers = rfms.label_customers(rows)
+    customer_rules = [rule for rule in rules if rule.feature in customers.columns]
+    transaction_rules = [rule for rule in rules if rule not in customer_rules]
 
-    # A customer's own features are binned once per customer, so the transactions need only the label.
     per_customer = customers.selectExpr("*", "frequency AS row_count", "frequency * risk_label AS event_count")
     per_transaction = name_pricing_strategies(rfms.with_customer_columns(rows, customers))
-    customer_bins = weighted_bin_counts(per_customer, [r for r in rules if r.feature in customers.columns])
-    transaction_bins = bin_counts(per_transaction, "risk_label", [r for r in rules if r.feature in rows.columns])
-    return woe.graded(woe.information_values(customer_bins.union(transaction_bins)))
+    customer_bins = weighted_bin_counts(per_customer, customer_rules)
+    return customer_bins.union(bin_counts(per_transaction, "risk_label", transaction_rules))
+
+
+def proxy_label_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, weight of evidence and information value of every saved bin, against the proxy label."""
+    return woe.woe_table(_proxy_label_bin_counts(spark, data_dir))
+
+
+def iv_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved binned features, ranked and graded by their information value against the proxy label."""
+    return woe.graded(woe.information_values(_proxy_label_bin_counts(spark, data_dir)))
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far deliveries have drifted from the history over each feature's saved bins.
+
+    The population stability index is the information value for telling the two apart. Above about 0.25, the
+    saved weights of evidence are due to be refitted.
+    """
+    old = history(spark, data_dir).select(*TRANSACTION_FEATURES, F.lit(0).alias("delivered"))
+    deliveries = distinct_deliveries(read_table(spark, data_dir, "txn_feed"), *TRANSACTION_FEATURES)
+    both = name_pricing_strategies(old.union(deliveries.select(*TRANSACTION_FEATURES, F.lit(1))))
+    counts = bin_counts(both, "delivered", load_rules(spark, data_dir, TRANSACTION_FEATURES))
+    return woe.information_values(counts).withColumnRenamed("info_value", "stability_index")
 
 
 def select_by_iv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from txrisk.queries.shared_sql import (
     BASE_RULES,
+    DELIVERIES,
     EVIDENCE,
     HISTORY,
     OUTCOME_ROWS,
@@ -18,6 +19,9 @@ _REVISED_RULES = """rules AS (
     SELECT * FROM bin_rules WHERE rule_set IN ('base', 'revised')
     QUALIFY rule_set = max(rule_set) OVER (PARTITION BY feature)
 )"""
+_WOE_COLUMNS = """
+SELECT feature, bin_no, count_0, count_1, woe, bin_iv, sum(bin_iv) OVER (PARTITION BY feature) AS total_iv
+FROM evidence"""
 _TRAIN_ROWS = "(SELECT * FROM model_rows WHERE split_name = 'train')"
 
 MERGE_BIN_RULES = f"""
@@ -51,8 +55,7 @@ FROM history
 
 WOE_TABLE = f"""
 WITH {OUTCOME_ROWS}, {BASE_RULES}, {bins("outcome_rows", TRANSACTION_FEATURES, "defaulted")}, {EVIDENCE}
-SELECT feature, bin_no, count_0, count_1, woe, bin_iv, sum(bin_iv) OVER (PARTITION BY feature) AS total_iv
-FROM evidence
+{_WOE_COLUMNS}
 """
 
 BIN_REPORT = f"""
@@ -83,16 +86,27 @@ WITH {value_bins(_TRAIN_ROWS, MODEL_FEATURES, "vd")}, {EVIDENCE}
 SELECT feature, count(*) AS bin_count, sum(bin_iv) AS info_value FROM evidence GROUP BY feature
 """
 
-IV_STRENGTH = f"""
+PROXY_LABEL_WOE_TABLE = f"""
 WITH {HISTORY}, {BASE_RULES}, {labels("history")},
 labelled AS (SELECT * FROM history JOIN labels USING (customer_id)),
 {bins("labelled", [*TRANSACTION_FEATURES, *MEASURES, "risk_score"], "risk_label")}, {EVIDENCE}
+{_WOE_COLUMNS}
+"""
+
+IV_STRENGTH = f"""
 SELECT feature, sum(bin_iv) AS info_value,
        (row_number() OVER (ORDER BY round(info_value, 9) DESC, feature))::INT AS iv_rank,
        CASE WHEN info_value < 0.02 THEN 'not useful' WHEN info_value < 0.1 THEN 'weak'
             WHEN info_value < 0.3 THEN 'medium' WHEN info_value < 0.5 THEN 'strong'
             ELSE 'very strong' END AS strength
-FROM evidence GROUP BY feature
+FROM ({PROXY_LABEL_WOE_TABLE}) GROUP BY feature
+"""
+
+POPULATION_STABILITY = f"""
+WITH {HISTORY}, {DELIVERIES}, {BASE_RULES},
+everything AS (SELECT *, 0 AS delivered FROM history UNION ALL BY NAME SELECT *, 1 AS delivered FROM deliveries),
+{bins("everything", TRANSACTION_FEATURES, "delivered")}, {EVIDENCE}
+SELECT feature, count(*) AS bin_count, sum(bin_iv) AS stability_index FROM evidence GROUP BY feature
 """
 
 SELECT_BY_IV = f"""

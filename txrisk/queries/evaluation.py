@@ -1,5 +1,7 @@
 """Evaluating the scores of outside models, per model and split. Rows without a label or score are skipped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import metrics
@@ -12,7 +14,7 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "eval_scores")
 
 
-def _evaluated(scores: DataFrame, by, *figures: str) -> DataFrame:
+def _evaluated(scores: DataFrame, by: Sequence[str], *figures: str) -> DataFrame:
     return metrics.evaluate(metrics.score_steps(scores, by), by).select(*by, *figures)
 
 
@@ -21,6 +23,11 @@ def ks_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(metrics.score_steps(_scores(spark, data_dir), _BY), _BY)
 
 
+def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KS curve by tenths of the population: what each possible cut-off would catch, and at what cost."""
+    return metrics.score_bands(metrics.score_steps(_scores(spark, data_dir), _BY), _BY)
+
+
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest separation between good and bad rows, and the highest score at which it occurs."""
     return _evaluated(_scores(spark, data_dir), _BY, "row_count", "ks", "ks_threshold")

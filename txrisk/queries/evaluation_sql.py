@@ -5,13 +5,13 @@ from txrisk.queries.shared_sql import nan_as_null
 _BY = "model_name, split_name"
 
 
-def _figures(by: str, condition: str = "true") -> str:
+def figures(by: str, source: str = "eval_scores") -> str:
     """``curve`` and ``figures`` per group. The AUC comes from the rank sum of the positives."""
     return f"""scored AS (
     SELECT *, (probability > 0.5)::INT AS prediction,
            rank() OVER (PARTITION BY {by} ORDER BY probability)
                + (count(*) OVER (PARTITION BY {by}, probability) - 1) / 2 AS mean_rank
-    FROM eval_scores WHERE vd IS NOT NULL AND {nan_as_null("probability")} IS NOT NULL AND {condition}
+    FROM {source} WHERE vd IS NOT NULL AND {nan_as_null("probability")} IS NOT NULL
 ),
 curve AS (
     SELECT DISTINCT {by}, probability AS threshold,
@@ -36,16 +36,31 @@ counts AS (
 figures AS (SELECT * FROM counts JOIN widest ON grouping IS NOT DISTINCT FROM row({by}))"""
 
 
-_FIGURES = _figures(_BY)
+_FIGURES = figures(_BY)
 
 KS_ROC_CURVE = f"WITH {_FIGURES} SELECT * EXCLUDE (ones, zeros) FROM curve"
 
+SCORE_BANDS = f"""
+WITH {_FIGURES},
+banded AS (
+    SELECT *, (rank() OVER (PARTITION BY {_BY} ORDER BY probability DESC) - 1) * 10
+                  // count(*) OVER (PARTITION BY {_BY}) AS band_no
+    FROM scored
+),
+bands AS (
+    SELECT {_BY}, band_no::INT AS band_no, min(probability) AS threshold, count(*) AS row_count,
+           avg(vd) AS default_rate
+    FROM banded GROUP BY ALL
+)
+SELECT bands.* RENAME (threshold AS lowest_score), tpr, fpr FROM bands JOIN curve USING ({_BY}, threshold)
+"""
+
 KS_STATISTIC = f"WITH {_FIGURES} SELECT {_BY}, row_count, ks, ks_threshold FROM figures"
 
 ROC_AUC = f"WITH {_FIGURES} SELECT {_BY}, positives, negatives, auc, 2 * auc - 1 AS gini FROM figures"
 
 METRICS_BY_SEGMENT = f"""
-WITH {_figures("model_name, product_category", "split_name = 'test'")}
+WITH {figures("model_name, product_category", "(FROM eval_scores WHERE split_name = 'test')")}
 SELECT model_name, product_category, row_count, positives, accuracy,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score, auc, ks
 FROM figures

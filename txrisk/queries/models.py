@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import models
 from txrisk.operators.forest_search import search_forests
+from txrisk.operators.metrics import evaluate, score_steps
 from txrisk.plans.model_training import train_forest, train_logistic
 from txrisk.plans.outcome_model import train_outcome_model
 from txrisk.queries.inputs import history_path, model_rows, outcomes_path, train_rows
@@ -61,6 +62,12 @@ def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "probability", "prediction")
 
 
+def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's figures per split, to set beside those of a newly trained one."""
+    scored = models.with_predictions(model_rows(spark, data_dir), load_weights(spark, data_dir))
+    return evaluate(score_steps(scored, ["split_name"]), ["split_name"]).select("split_name", *_METRICS)
+
+
 def outcome_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of default, learned from the observed outcomes of 70% of them."""
     return train_outcome_model(spark, history_path(data_dir), outcomes_path(data_dir), scratch_folder(spark))

@@ -7,6 +7,7 @@ _CELLS = f"""{HISTORY},
 cells AS (
     SELECT transaction_id, customer_id, 'amount' AS column_name, amount AS value FROM history
     UNION ALL SELECT transaction_id, customer_id, 'txn_value', txn_value FROM history
+    UNION ALL SELECT NULL, NULL, unnest(['amount', 'txn_value']), NULL
 ),
 boxes AS (
     SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,

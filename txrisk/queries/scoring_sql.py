@@ -9,7 +9,7 @@ _PATTERNS = {
     "int": r"-?\d+",
     "bigint": r"-?\d+",
     "double": r"-?\d+(\.\d+)?",
-    "timestamp": r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-](0\d|1[0-8]):[0-5]\d)?",
+    "timestamp": r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?",
 }
 
 

@@ -35,9 +35,10 @@ def write_csv(rows: DataFrame, location: str, headers: Sequence[str] | None = No
     ``headers`` default to the column names and may differ from each other in case alone. Null is written
     as an empty field, and empty text as a pair of quotes.
     """
-    spark = rows.sparkSession
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        writer = rows.toDF(*(headers or rows.columns)).write.mode("overwrite")
+    spark, headers = rows.sparkSession, headers or rows.columns
+    alike_but_for_case = len({header.lower() for header in headers}) < len(headers)
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"} if alike_but_for_case else {}):
+        writer = rows.toDF(*headers).write.mode("overwrite")
         writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         writer.csv(location, timestampFormat=_TIME_FORMAT, lineSep="\n")
 

@@ -51,7 +51,7 @@ class KeyedTable:
         full = self.spark.read.parquet(folders.pop())
         if not folders:
             return full
-        changes = self.spark.read.schema(full.withColumn("_batch_no", _batch_no(0)).schema).parquet(*folders)
+        changes = self.spark.read.schema(full.withColumn("_batch_no", F.lit(0)).schema).parquet(*folders)
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_no"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -61,17 +61,14 @@ class KeyedTable:
         """Add or replace ``rows``, whose keys are unique."""
         earlier = len(self._folders(batch_no))
         if 0 < earlier < self.full_every:
-            kind, stored = "changes", rows.withColumn("_batch_no", _batch_no(batch_no))
+            kind, stored = "changes", rows.withColumn("_batch_no", F.lit(batch_no))
         elif earlier:
             kind, stored = "full", self._merged(self.read(batch_no), materialise(rows))
         else:
             kind, stored = "full", rows.where(self.live)
-        stored.write.mode("overwrite").parquet(child(self.location, f"{batch_no:012}-{kind}"))
+        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(child(self.location, f"{batch_no:012}-{kind}"))
 
     def _merged(self, full: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [full[key].eqNullSafe(changes[key]) for key in self.keys]
         return full.join(changes, same_key, "left_anti").unionByName(changes.where(self.live))
-
-
-def _batch_no(value: int):
-    return F.lit(value).cast("bigint")

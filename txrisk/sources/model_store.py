@@ -7,6 +7,7 @@ tables, so a scorecard can also be reviewed, or written, by hand.
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ from txrisk.operators.bin_rules import (
 )
 from txrisk.operators.models import WEIGHT_SCHEMA, weights_table
 from txrisk.operators.rank_scale import KNOT_SCHEMA, RankScale
-from txrisk.operators.scorecard import Scorecard, encoded_features
+from txrisk.operators.scorecard import Scorecard
 from txrisk.operators.woe import woe_values
+from txrisk.session import side_by_side
 from txrisk.sources.storage import child, exists, list_names
-from txrisk.sources.tables import small_table, table_path, write_table
+from txrisk.sources.tables import small_table, table_path, write_small_table
 
 # dd-mm-YYYY-HH-MM-SS-00, the end of a saved model's name.
 STAMP_FORMAT = "%d-%m-%Y-%H-%M-%S-00"
@@ -105,20 +107,19 @@ def load_rank_scale(spark: SparkSession, folder: str) -> RankScale:
 
 def save_rank_scale(spark: SparkSession, scale: RankScale, folder: str) -> None:
     """Store a scale where ``load_rank_scale`` finds it."""
-    write_table(scale.to_table(spark).coalesce(1), folder, "saved_knots")
+    write_small_table(scale.to_table(spark), folder, "saved_knots")
 
 
 def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
     """Load a scorecard, failing with the name of any table or rule that it lacks."""
-    weights = load_weights(spark, folder)
-    rules = load_rules(spark, folder, encoded_features(weights))
-    return Scorecard(rules, load_woe(spark, folder), weights, load_rank_scale(spark, folder))
+    loads = [partial(load, spark, folder) for load in (load_rules, load_woe, load_weights, load_rank_scale)]
+    return Scorecard(*side_by_side(spark, *loads))
 
 
 def save_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> None:
     """Store a scorecard's tables. The weights come last, so their presence marks it as complete."""
     bins = [(feature, *entry) for feature, by_bin in scorecard.woe.items() for entry in sorted(by_bin.items())]
-    write_table(rules_to_table(spark, scorecard.rules).coalesce(1), folder, "bin_rules")
-    write_table(small_table(spark, bins, _SCHEMAS["saved_woe"]).coalesce(1), folder, "saved_woe")
+    write_small_table(rules_to_table(spark, scorecard.rules), folder, "bin_rules")
+    write_small_table(small_table(spark, bins, _SCHEMAS["saved_woe"]), folder, "saved_woe")
     save_rank_scale(spark, scorecard.rank_scale, folder)
-    write_table(weights_table(spark, scorecard.weights).coalesce(1), folder, "saved_weights")
+    write_small_table(weights_table(spark, scorecard.weights), folder, "saved_weights")

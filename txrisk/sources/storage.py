@@ -3,9 +3,14 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_scope: ContextVar[list | None] = ContextVar("scratch folders made in the current scope", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     """A location inside ``folder``, which may be a path or a URI."""
@@ -68,14 +73,33 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """Make a new, empty folder under ``spark.checkpoint.dir`` that lasts as long as its scope or the application."""
     folder = child(_shared_folder(spark), f"txrisk-{uuid.uuid4().hex}")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((file_system, path))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made within a block, or a decorated function, when it ends.
+
+    It suits jobs and stream batches, whose results are stored elsewhere by then.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute a table once, into the scratch folder, and read it from there.
 

@@ -66,6 +66,11 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def write_small_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace the table ``name`` by one from ``small_table``, as a single file rather than one per core."""
+    write_table(rows.coalesce(1), folder, name)
+
+
 def write_json_lines(rows: DataFrame, location: str) -> DataFrame:
     """Replace ``location`` with one JSON object per row, and return the rows as stored."""
     rows.write.mode("overwrite").json(location)

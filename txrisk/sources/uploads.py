@@ -146,11 +146,15 @@ class ParsedUploads:
         """The unreadable records, with their ``error`` and ``record_text``."""
         return self.lines.where("error IS NOT NULL").select(*RECORD_KEY, "error", "record_text")
 
-    def accepted_records(self) -> DataFrame:
-        """The records of the uploads that have no fault at all."""
+    def sound_records(self) -> DataFrame:
+        """The readable records, also those of uploads that have faults elsewhere."""
+        return self.records().where("error IS NULL").drop("error")
+
+    def only_accepted(self, rows: DataFrame) -> DataFrame:
+        """Keep, of a table with a row per record, the rows of the uploads that have no fault at all."""
         faulty = materialise(self.bad_records().select("upload_id").distinct())
         sizes = self.lines.where("record_no = 1").selectExpr("upload_id", "record_count AS row_count")
-        return lookup_join(self.records().drop("error"), faulty, ["upload_id"], "left_anti", sizes)
+        return lookup_join(rows, faulty, ["upload_id"], "left_anti", sizes)
 
     def verdicts(self) -> DataFrame:
         """As ``validate_uploads``."""

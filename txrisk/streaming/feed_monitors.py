@@ -5,8 +5,10 @@ the ids seen so far stay in the state store, spread over the cluster by id. Rows
 streaming aggregation, and each batch stores only the rows that it changed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +75,15 @@ def track_bins(spark: SparkSession, feed: str, model: str, output: str, pace: Pa
 def _deliveries(spark: SparkSession, feed: str, columns: Sequence[str], pace: Pace) -> DataFrame:
     arriving = stream_parquet(spark, feed, pace)
     require_columns(arriving, ["delivery_id", *columns])
-    return arriving.select("delivery_id", *columns).dropDuplicates(["delivery_id"])
+    needed = arriving.select("delivery_id", *columns)
+
+    # Streaming de-duplication has no partial step, so a flood of copies would all travel to one task.
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["delivery_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return needed.mapInArrow(without_nearby_copies, needed.schema).dropDuplicates(["delivery_id"])
 
 
 def _maintain(aggregate: DataFrame, keys: Sequence[str], output: str, name: str, pace: Pace) -> DataFrame:

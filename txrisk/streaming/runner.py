@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.session import session_settings
-from txrisk.sources.storage import child, is_file
+from txrisk.sources.storage import child, is_file, scratch_scope
 from txrisk.sources.tables import is_csv, normalised
 from txrisk.sources.uploads import files_as_uploads
 
@@ -61,7 +61,7 @@ def run_stream(rows: DataFrame, store: Callable[[DataFrame, int], None], output:
     then replace what it wrote for that number.
     """
     spark = rows.sparkSession
-    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    writer = rows.writeStream.outputMode("update").foreachBatch(scratch_scope()(store))
     writer = writer.option("checkpointLocation", child(output, "checkpoints", name))
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators.scorecard import OUTCOME_COLUMNS
 from txrisk.sources.model_store import load_scorecard
-from txrisk.sources.storage import child, exists
+from txrisk.sources.storage import child, exists, scratch_scope
 from txrisk.sources.tables import read_transactions, small_table, write_json_lines
 from txrisk.sources.uploads import RECORD_KEY, ParsedUploads
 from txrisk.streaming.runner import Pace, run_stream, stream_uploads
@@ -14,6 +14,7 @@ _PREDICTION_SCHEMA = (
 )
 
 
+@scratch_scope()
 def score_arriving_uploads(
     spark: SparkSession, uploads: str, history: str, model: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
