@@ -4,6 +4,7 @@ Trees grow from the root down, so the top levels of a deep forest are the shallo
 and leaf size therefore scores every depth: 15 fits for the default grid, where ``CrossValidator`` needs 45.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -38,7 +39,6 @@ class ForestGrid:
     min_leaves: Sequence[int] = (1, 2, 5)
     folds: int = 5
     base: ForestSettings = ForestSettings()
-    parallel_fits: int = 8
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,8 @@ def search_forests(
             return accuracy_by_depth(forest, vectors.where(in_fold), grid.max_depths)
 
         fits = {trial: partial(validate, *trial) for trial in product(grid.min_leaves, folds)}
-        trials = dict(zip(fits, side_by_side(train.sparkSession, *fits.values(), at_most=grid.parallel_fits)))
+        at_once = _fits_at_once(train.sparkSession, row_count)
+        trials = dict(zip(fits, side_by_side(train.sparkSession, *fits.values(), at_most=at_once)))
 
     accuracies = {
         replace(grid.base, max_depth=depth, min_leaf=leaf): fmean(trials[leaf, fold][depth] for fold in folds)
@@ -89,6 +90,12 @@ def search_forests(
     return ForestSearch(accuracies, row_count)
 
 
+def _fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """Enough fits to keep every core busy, and no more, since each caches its own bootstrap of the rows."""
+    tasks_per_fit = math.ceil(row_count / _MIN_ROWS_PER_TASK)
+    return math.ceil(2 * spark.sparkContext.defaultParallelism / tasks_per_fit)
+
+
 def accuracy_by_depth(
     forest: RandomForestClassificationModel, vectors: DataFrame, depths: Sequence[int]
 ) -> dict[int, float]:

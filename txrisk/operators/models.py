@@ -7,7 +7,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +44,19 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MAX_FOREST_ROWS_PER_TASK = 250_000
 
 
+class _Forest(RandomForestClassificationModel):
+    """PySpark 4.1 wraps all trees of every fitted forest, for seconds each time, unless this is a plain property."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of a random forest. Three candidate features are the square root of twelve, rounded down."""
@@ -51,7 +69,7 @@ class ForestSettings:
 
     def estimator(self) -> RandomForestClassifier:
         """The Spark ML estimator with these settings."""
-        return RandomForestClassifier(
+        return _ForestClassifier(
             labelCol=LABEL,
             numTrees=self.trees,
             maxDepth=self.max_depth,
