@@ -45,11 +45,20 @@ def test_csv_from_other_tools_is_read_by_header_name(spark, tmp_path):
         read_transactions(spark, str(tmp_path / "in.csv"))
 
 
-@pytest.mark.parametrize("second", ["B,A\n1,2\n", "A,B\n1,two\n"])
-def test_a_csv_folder_is_never_misread_silently(spark, tmp_path, second):
+def test_numbers_are_read_as_dataframe_tools_write_them(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("N,X,T\n2.0,1e-05,NA\nNA,nan,nan\n")
+    fields = [Field("n", "int", "N"), Field("x", "double", "X"), Field("t", "string", "T")]
+    found = read_csv(spark, str(tmp_path / "in.csv"), fields).collect()
+    assert [tuple(row) for row in found] == [(2, 0.00001, "NA"), (None, None, "nan")]
+
+
+@pytest.mark.parametrize(
+    "second, complaint", [("B,A\n1,2\n", "header does not conform"), ("A,B\n1,2.5\n", "B holds .* no int: 2.5")]
+)
+def test_a_csv_folder_is_never_misread_silently(spark, tmp_path, second, complaint):
     (tmp_path / "1.csv").write_text("A,B\n1,2\n3,4\n")
     (tmp_path / "2.csv").write_text(second)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=complaint):
         read_csv(spark, str(tmp_path), [Field("a", "int", "A"), Field("b", "int", "B")]).collect()
 
 

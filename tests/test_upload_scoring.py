@@ -71,7 +71,7 @@ def test_a_one_customer_file_is_scored_and_a_faulty_one_recorded(spark, real_fil
     assert {name: answer["error"] for name, answer in answers.items()} == {"T1": None, "T2": None}
     assert all(0 < answer["probability"] < 1 for answer in answers.values())
     [rejected] = spark.read.json(str(tmp_path / "out" / "rejected")).collect()
-    assert (rejected.status, rejected.bad_count) == ("bad_records", 1)
+    assert (rejected.status, rejected.bad_count) == ("bad_records", 1) and rejected.upload_id.endswith("/in/faulty.csv")
 
 
 def test_ingesting_keeps_bad_records_apart_with_their_text(spark, real_files, tmp_path):

@@ -52,6 +52,7 @@ def parsed(text: Column, sql_type: str) -> Column:
 def _instant(text: Column) -> Column:
     """Reads 19 characters of date and time, and then a sign, hours and minutes if there is an offset."""
     as_if_utc = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
-    minutes = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
-    seconds_ahead = F.when(F.substring(text, 20, 1) == "-", -60).otherwise(60) * F.coalesce(minutes, F.lit(0))
+    sign = F.substring(text, 20, 1)
+    offset = (F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")) * 60
+    seconds_ahead = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
     return F.timestamp_seconds(F.unix_seconds(as_if_utc) - seconds_ahead)

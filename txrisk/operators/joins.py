@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.session import task_count
@@ -52,16 +52,28 @@ def lookup_join(
     slices = F.broadcast(small_table(rows.sparkSession, hot_keys, "_key_hash bigint, _slices int"))
     slice_count = F.coalesce("_slices", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         sliced = side.join(slices, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return sliced.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
-    # Salting by input partition also spreads exact copies of a row, and a retried task salts the same way.
-    spread = salted(rows, F.spark_partition_id() % slice_count)
+    spread = salted(rows, (_position(rows) % slice_count).cast("int"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _position(rows: DataFrame) -> Column:
+    """Where a row lies, as finely as a retried task is sure to repeat it; unlike a hash, it tells copies apart.
+
+    Rows that come straight from files keep their order. After a shuffle only their partition is certain.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        return F.spark_partition_id() + F.monotonically_increasing_id()
+    return F.spark_partition_id()
+
+
 def _hot_keys(key_counts: DataFrame, keys: list[str]) -> list:
     """The hash and slice count of each key that overfills one slice: fewer keys than there are slices."""
     all_slices = _SLICES_PER_TASK * task_count(key_counts.sparkSession)

@@ -98,7 +98,7 @@ def exact_quantiles(
 
     Spark's ``percentile`` gives the same figures, but holds every distinct value in one buffer.
     """
-    values = rows.select(*by, F.lit(column).alias("_column"), number(column).alias("value"))
+    values = rows.unpivot(list(by), number(column).alias(column), "_column", "value")
     counts = values.where("value IS NOT NULL").groupBy(*by, "_column", "value").count()
     counts = counts if spacing else materialise(counts)
     running = running_totals(counts, "value", ["count"], [*by, "_column"], spacing=spacing)

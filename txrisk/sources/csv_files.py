@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.checks import require_columns
@@ -21,6 +21,9 @@ _DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# What other tools write for a missing number. In a text column these are ordinary text.
+_MISSING_NUMBERS = ("nan", "NaN", "NA", "N/A", "null", "NULL", "None")
+
 # Values may hold line breaks, so a file can't be split between tasks; this bounds what one task reads.
 _ROWS_PER_FILE = 1_000_000
 
@@ -54,10 +57,21 @@ def read_csv(spark: SparkSession, location: str, fields: Sequence[Field]) -> Dat
     """
     untyped = _reader(spark).csv(location)
     require_columns(untyped, [field.header for field in fields])
-    types = {field.header: field.type for field in fields}
-    schema = ", ".join(f"{quoted(header)} {types.get(header, 'string')}" for header in untyped.columns)
-    typed = _reader(spark).schema(schema).csv(location, enforceSchema=False)
-    return typed.select(*[F.col(quoted(field.header)).alias(field.name) for field in fields])
+    times = {field.header for field in fields if field.type == "timestamp"}
+    schema = ", ".join(f"{quoted(name)} {'timestamp' if name in times else 'string'}" for name in untyped.columns)
+    rows = _reader(spark).schema(schema).csv(location, enforceSchema=False)
+    return rows.select(*[_typed(field).alias(field.name) for field in fields])
+
+
+def _typed(field: Field) -> Column:
+    """Numbers are read as dataframe tools write them: missing ones spelled out, whole ones perhaps as ``2.0``."""
+    cell = F.col(quoted(field.header))
+    if field.type in ("string", "timestamp"):
+        return cell
+    digits = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell)
+    failure = F.raise_error(F.concat(F.lit(f"{field.header} holds a value that is no {field.type}: "), cell))
+    value = (cell if field.type == "double" else digits).try_cast(field.type)
+    return F.when(~cell.isin(*_MISSING_NUMBERS), F.coalesce(value, failure))
 
 
 def write_transactions_csv(transactions: DataFrame, location: str) -> None:

@@ -4,11 +4,13 @@ Nothing about an upload is trusted. Each has its own header, and a fault in one
 beside it and stops nothing else. All reading is done by built-in expressions.
 """
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from txrisk.checks import require_columns
 from txrisk.functions.csv_text import parsed, split_fields, split_lines
@@ -24,25 +26,24 @@ RECORD_KEY = ("upload_id", "record_no")
 # Files are cut into blocks of this many lines, so that many tasks share the reading of a large one.
 _LINES_PER_BLOCK = 500
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HEADERS = [field.header for field in TRANSACTION_FIELDS]
 _FILE_COLUMNS = ("upload_id", "status", "missing_names", "record_count")
 
 
-def files_as_uploads(files: DataFrame) -> DataFrame:
-    """Turn a batch or stream of Spark's ``binaryFile`` source into uploads, identified by their path."""
-    return files.select(
-        F.xxhash64("path").alias("upload_id"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("path").alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
+def files_as_uploads(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+    """Read the files that match a path or glob as uploads, with their path as ``upload_id``.
+
+    Spark passes over files of zero bytes.
+    """
+    folder, name = posixpath.split(str(pattern))
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder or ".", pathGlobFilter=name)
+    return files.selectExpr("path AS upload_id", "make_valid_utf8(string(content)) AS csv_text")
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet table of uploads, or real files given by a path or glob that ends in ``.csv``."""
-    if is_csv(location):
-        return files_as_uploads(spark.read.format("binaryFile").load(location))
-    return spark.read.parquet(location)
+    return files_as_uploads(spark.read, location) if is_csv(location) else spark.read.parquet(location)
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:

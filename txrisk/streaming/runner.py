@@ -10,8 +10,6 @@ from txrisk.sources.storage import child, is_file, scratch_scope
 from txrisk.sources.tables import is_csv, normalised
 from txrisk.sources.uploads import files_as_uploads
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 # State lives on disk rather than on the heap, and each batch uploads only its changes to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,10 +46,9 @@ def stream_parquet(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
 
 def stream_uploads(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
     """Follow a Parquet table of uploads, or real files given by a glob that ends in ``.csv``."""
-    if not is_csv(location):
-        return stream_parquet(spark, location, pace)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return files_as_uploads(reader.option("maxFilesPerTrigger", pace.max_files).load(_watchable(spark, location)))
+    if is_csv(location):
+        return files_as_uploads(spark.readStream.option("maxFilesPerTrigger", pace.max_files), location)
+    return stream_parquet(spark, location, pace)
 
 
 def run_stream(rows: DataFrame, store: Callable[[DataFrame, int], None], output: str, name: str, pace: Pace) -> None:

@@ -9,9 +9,7 @@ from txrisk.sources.tables import read_transactions, small_table, write_json_lin
 from txrisk.sources.uploads import RECORD_KEY, ParsedUploads
 from txrisk.streaming.runner import Pace, run_stream, stream_uploads
 
-_PREDICTION_SCHEMA = (
-    "upload_id bigint, record_no int, transaction_id string, probability double, prediction int, error string"
-)
+_ANSWER_SCHEMA = "record_no int, transaction_id string, probability double, prediction int, error string"
 
 
 @scratch_scope()
@@ -34,7 +32,10 @@ def score_arriving_uploads(
         write_json_lines(parsed.unreadable_files(), child(output, "rejected", f"batch_no={batch_no}"))
         write_json_lines(answers, child(predictions, f"batch_no={batch_no}"))
 
-    run_stream(stream_uploads(spark, uploads, pace), score, output, "predictions", pace)
+    arriving = stream_uploads(spark, uploads, pace)
+    run_stream(arriving, score, output, "predictions", pace)
+
+    schema = f"upload_id {dict(arriving.dtypes)['upload_id']}, {_ANSWER_SCHEMA}"
     if not exists(spark, predictions):
-        return small_table(spark, [], _PREDICTION_SCHEMA)
-    return spark.read.schema(_PREDICTION_SCHEMA).json(predictions, mode="FAILFAST").drop("batch_no")
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).json(predictions, mode="FAILFAST").drop("batch_no")
