@@ -25,6 +25,11 @@ def test_bins_of_listed_unlisted_and_missing_values(rows):
     assert [(row.kind_bin, row.x_bin) for row in found] == [(0, 0), (0, 1), (1, 2), (-2, -1), (-1, -1)]
 
 
+def test_bins_are_described_for_people():
+    assert RULES[0].describe_bins() == {-2: "unlisted", -1: "missing", 0: "a%,%b,c", 1: "A"}
+    assert list(RULES[1].describe_bins().values())[2:] == ["[-inf, 0.0)", "[0.0, 10.0)", "[10.0, inf)"]
+
+
 def test_bins_without_a_weight_encode_as_zero_in_one_projection(rows):
     encoded = with_woe(rows, RULES, {"kind": {-1: 0.5, 0: -0.25}})
     assert [row.kind_woe for row in encoded.collect()] == [-0.25, -0.25, 0, 0, 0.5]

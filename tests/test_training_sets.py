@@ -9,6 +9,7 @@ from tests.support import TRANSACTION_DDL, assert_same_rows, rows_of, stored_row
 from txrisk.checks import OneClassError
 from txrisk.plans.training_set import build_holdout_training_set, build_training_set, read_training_set
 from txrisk.queries import binning
+from txrisk.queries.inputs import history_path, outcomes_path
 from txrisk.schema import CATEGORICALS, MEASURES, MODEL_FEATURES, TRANSACTION_FEATURES
 
 NUMBERS = ("amount", "fraud_result", *MEASURES, "risk_score")
@@ -106,6 +107,15 @@ def test_holdout_rows_match_brute_force(spark, traceable):
     assert_same_rows(built, expected)
 
 
+def test_observed_defaults_can_be_the_label(spark, awkward_dir, no_broadcasts, tmp_path):
+    built = build_holdout_training_set(spark, history_path(awkward_dir), str(tmp_path), outcomes_path(awkward_dir))
+    outcomes = {row["customer_id"]: row["defaulted"] for row in stored_rows(awkward_dir, "customer_outcomes")}
+    pairs = [(row["customer_id"], outcomes.get(row["customer_id"])) for row in stored_rows(awkward_dir, "txn_history")]
+    known = Counter(pair for pair in pairs if pair[1] is not None)
+    assert Counter((row["customer_id"], row["vd"]) for row in rows_of(built.rows)) == known
+    assert headers(tmp_path / "test.csv") == {("transaction_id", "customer_id", *built.features, "vd")}
+
+
 @pytest.mark.parametrize("job", [build_training_set, build_holdout_training_set])
 def test_a_single_customer_cannot_be_trained_on(spark, tmp_path, job):
     rows = [transaction(f"T{n}", "only", float(n), "2024-01-01T00:00:00") for n in range(5)]

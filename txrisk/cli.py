@@ -54,6 +54,7 @@ JOBS = (
 # How a parameter of each type is given; parameters of other types keep their defaults.
 _OPTIONS = {
     str: {"type": str},
+    str | None: {"type": str},
     int: {"type": int},
     Sequence[str]: {"nargs": "+", "metavar": "COLUMN"},
     Pace: {"type": Pace, "metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},

@@ -56,6 +56,14 @@ class BinRule:
         if not all(lower < upper for lower, upper in pairwise(self.cuts)):
             raise ValueError(f"The cuts of {self.feature} must be strictly ascending")
 
+    def describe_bins(self) -> dict[int, str]:
+        """What each bin holds, for people to read: a range such as ``[0.0, inf)``, or its levels."""
+        if self.kind == NUMERIC:
+            ordinary = [f"[{lower}, {upper})" for lower, upper in pairwise(["-inf", *self.cuts, "inf"])]
+        else:
+            ordinary = [LEVEL_SEPARATOR.join(group) for group in self.groups]
+        return {UNLISTED_BIN: "unlisted", MISSING_BIN: "missing", **dict(enumerate(ordinary))}
+
 
 def _split_groups(level_groups: Iterable[str]) -> tuple[tuple[str, ...], ...]:
     return tuple(tuple(group.split(LEVEL_SEPARATOR)) for group in level_groups)
@@ -126,6 +134,13 @@ def with_woe(rows: DataFrame, rules: Sequence[BinRule], woe: WoeValues) -> DataF
     return with_bins(rows, rules).withColumns(encoded).drop(*[f"{rule.feature}_bin" for rule in rules])
 
 
+def with_bin_descriptions(bins: DataFrame, rules: Iterable[BinRule]) -> DataFrame:
+    """Add ``description`` to a table with a row per ``feature`` and ``bin_no``."""
+    rows = [(rule.feature, *entry) for rule in rules for entry in rule.describe_bins().items()]
+    descriptions = small_table(bins.sparkSession, rows, "feature string, bin_no int, description string")
+    return bins.join(descriptions, ["feature", "bin_no"], "left")
+
+
 def listed_levels(spark: SparkSession, rules: Iterable[BinRule]) -> DataFrame:
     """Category groups expanded into (feature, level_name, bin_no) rows."""
     rows = [

@@ -158,20 +158,22 @@ def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("customer_id", kind.alias("change_kind"), *changed.columns[1:])
 
 
-def with_customer_columns(transactions: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The transactions that have a customer, each with the columns of that customer's row.
+def with_customer_columns(
+    transactions: DataFrame, customers: DataFrame, by: Sequence[str] = (), lists_everyone: bool = True
+) -> DataFrame:
+    """The transactions whose customer is in the stored ``customers``, each with that row's columns.
 
-    ``customers`` is stored and describes these very transactions, so its frequencies tell which are hot.
+    If the table ``lists_everyone`` in these transactions, its frequencies tell which customers are hot.
     """
     keys = [*by, "customer_id"]
-    key_counts = customers.select(*keys, F.col("frequency").alias("row_count"))
+    key_counts = customers.select(*keys, F.col("frequency").alias("row_count")) if lists_everyone else None
     return lookup_join(transactions.where("customer_id IS NOT NULL"), customers, keys, key_counts=key_counts)
 
 
-def label_transactions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+def label_transactions(transactions: DataFrame, customers: DataFrame, lists_everyone: bool = True) -> DataFrame:
     """The modelling columns of each transaction, strategies named, beside its labelled customer's."""
     require_columns(transactions, KEPT_COLUMNS)
-    joined = with_customer_columns(transactions.select(*KEPT_COLUMNS), customers)
+    joined = with_customer_columns(transactions.select(*KEPT_COLUMNS), customers, lists_everyone=lists_everyone)
     return name_pricing_strategies(joined.select(*KEPT_COLUMNS, *customers.drop("customer_id").columns))
 
 

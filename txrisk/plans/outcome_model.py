@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.bin_fitting import fit_rules
-from txrisk.operators.bin_rules import rules_to_table, with_woe
+from txrisk.operators.bin_rules import with_woe
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.label_counts import check_both_labels, rebin, value_counts
 from txrisk.operators.models import fit_logistic, logistic_weights, weights_table, with_predictions
 from txrisk.operators.outcomes import customers_with_outcome
 from txrisk.operators.rfms import customer_measures
 from txrisk.operators.splits import stratified_split
-from txrisk.operators.woe import woe_table, woe_values
+from txrisk.operators.woe import woe_values
+from txrisk.plans.training_set import store_fit
 from txrisk.schema import LABEL, MEASURES, WOE_SUFFIX
 from txrisk.sources.storage import materialise, require_apart, scratch_scope
 from txrisk.sources.tables import read_parquet, read_transactions, table_path, write_small_table, write_table
@@ -53,8 +54,7 @@ def train_outcome_model(spark: SparkSession, transactions: str, outcomes: str, o
 
     counts = check_both_labels(materialise(value_counts(customers.where(in_train), LABEL, MEASURES)))
     rules = fit_rules(counts, MEASURES, (), direction="auto")
-    write_small_table(rules_to_table(spark, rules), output, "bin_rules")
-    evidence = write_table(woe_table(rebin(counts, rules)), output, "woe_table")
+    evidence = store_fit(rules, rebin(counts, rules), output)
 
     encoded = with_woe(customers, rules, woe_values(evidence))
     weights = logistic_weights(fit_logistic(encoded.where(in_train), [name + WOE_SUFFIX for name in MEASURES]))
