@@ -19,7 +19,7 @@ from txrisk.operators.joins import lookup_join
 from txrisk.session import task_count
 from txrisk.sources.storage import materialise
 
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 8
 _MAX_RANGES = 10_000
 _PROBES_PER_RANGE = 100
 _VALUES_PER_FIXED_RANGE = 2**18
