@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the table."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,21 @@ _SLICES_PER_TASK = 4
 _PROBED_SHARE = 0.002
 
 
+def _explained(rows: DataFrame) -> str:
+    return rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).first()[0]
+
+
+def _byte_count(size: str) -> float:
+    """A size as settings and plans write it: ``-1``, ``256k``, ``10485760b`` or ``1.5 MiB``."""
+    amount, unit = re.fullmatch(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(amount) * 1024 ** " kmgtpe".index(unit or " ")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size of a stored table is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the planner's size of a stored table is known to be within the session's broadcast threshold."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", _explained(rows))
+    return bool(size) and _byte_count(size[1]) <= _byte_count(threshold)
 
 
 def lookup_join(
@@ -66,10 +78,8 @@ def _position(rows: DataFrame) -> Column:
 
     Rows that come straight from files keep their order. After a shuffle only their partition is certain.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    if plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+    plan = _explained(rows)
+    if "FileScan" in plan and not re.search("Exchange|ExistingRDD", plan):
         return F.spark_partition_id() + F.monotonically_increasing_id()
     return F.spark_partition_id()
 

@@ -3,9 +3,10 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +84,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file under ``spark.checkpoint.dir`` that lasts as long as the application, and return its URI."""
+    file_system, path = _locate(spark, child(Context().run(scratch_folder, spark), name))
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(path).toUri().toString()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that are made within a block, or a decorated function, when it ends.
@@ -110,3 +122,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     location = child(scratch_folder(spark), "rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialised(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its table is materialised and the scratch tables behind it are removed."""
+
+    @wraps(build)
+    def build_and_store(*args, **kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialise, build(*args, **kwargs))
+
+    return build_and_store
