@@ -33,6 +33,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return holding.withColumns({name: F.col("_fields")[name] for name in names}).drop("_fields")
 
 
+def join_findings(
+    docs: DataFrame, findings: DataFrame, how: str = "inner", on: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Join wide rows to what was found about them.
+
+    Findings grow with the corpus, so they are never broadcast; hashing them by partition saves sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), list(on), how)
+
+
 def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
     slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
     return rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(slices)).cast("int"))
