@@ -13,6 +13,10 @@ class OneClassError(ValueError):
     """A supervised fit was given rows that don't hold both labels."""
 
 
+class NotConvergedError(RuntimeError):
+    """An iterative fit ran out of passes before it reached its minimum."""
+
+
 class TooLargeError(ValueError):
     """A table that has to be small, such as a vocabulary or a set of rules, is not."""
 
