@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from txrisk.llm.frames import restored, set_aside, with_fields
 from txrisk.llm.labelled import MAX_TRAINING_ROWS, held_for_fitting, label_counts, training_sample
 from txrisk.llm.runtime import text_udf
 from txrisk.llm.text_statistics import STATISTICS, text_statistics
+from txrisk.operators.lasso import fit_lasso
 from txrisk.sources.tables import small_table
 
 _BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-_MAX_ITERATIONS = 5000
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,10 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, settings: RuleSettings
         rules = _candidate_rules(examples, settings) if bad and good else []
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-        return _lasso(examples, rules, settings.penalty)
+        holds = F.expr(f"CAST(array({', '.join(rules)}) AS ARRAY<DOUBLE>) AS features")
+        with held_for_fitting(examples.select(holds, "label")) as indicators:
+            intercept, *weights = fit_lasso(indicators, len(rules), settings.penalty * (bad + good))
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
@@ -92,9 +95,8 @@ def _balanced_sum(terms: Sequence[str]) -> str:
 
 
 def _candidate_rules(examples: DataFrame, settings: RuleSettings) -> list[str]:
-    forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.max_conditions, maxBins=128, minInstancesPerNode=2, seed=settings.seed
-    )
+    shape = {"numTrees": settings.trees, "maxDepth": settings.max_conditions}
+    forest = RandomForestClassifier(**shape, maxBins=128, minInstancesPerNode=2, seed=settings.seed)
     fitted = forest.fit(examples.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
     return sorted(set(tree_paths(fitted.toDebugString, STATISTICS)))
 
@@ -106,17 +108,3 @@ def tree_paths(description: str, names: Sequence[str]) -> Iterator[str]:
         path = {depth: test for depth, test in path.items() if depth < len(indent)}
         path[len(indent)] = (names[int(feature)], operator), float(limit)
         yield " AND ".join(f"{name} {side} {bound!r}D" for (name, side), bound in sorted(dict(path.values()).items()))
-
-
-def _lasso(examples: DataFrame, rules: Sequence[str], penalty: float) -> RuleEnsemble:
-    """Fit the weights, with examples that meet the same rules taken together."""
-    holds = F.expr(f"CAST(array({', '.join(rules)}) AS ARRAY<DOUBLE>)")
-    patterns = examples.groupBy(holds.alias("holds"), "label").count().coalesce(1).sortWithinPartitions("holds", "label")
-    lasso = LogisticRegression(
-        family="binomial", elasticNetParam=1.0, regParam=penalty, weightCol="count", tol=1e-5, maxIter=_MAX_ITERATIONS
-    )
-    fitted = lasso.setStandardization(False).fit(patterns.withColumn("features", array_to_vector("holds")))
-    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        raise RuntimeError(f"The weights of the rules had not converged after {_MAX_ITERATIONS} iterations")
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
