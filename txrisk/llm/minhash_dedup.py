@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.components import LINK_SCHEMA, connected_components, smallest_reachable, with_components
-from txrisk.llm.frames import restored, set_aside, spread_join, with_fields, with_group_aggregates
+from txrisk.llm.frames import join_findings, restored, set_aside, spread_join, with_fields, with_group_aggregates
 from txrisk.llm.runtime import multi_step, text_udf
 from txrisk.llm.words import Words, mix, offsets_of
 from txrisk.operators.joins import lookup_join
@@ -76,8 +76,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
     members = _shared_buckets(originals, settings)
     candidates = _families(members, settings)
     to_sets = text_udf(spark, partial(_set_column, settings), "array<bigint>")
-    chosen = lookup_join(texts, candidates.select("doc_id", "tiles"), ["doc_id"])
-    sets = materialise(chosen.select("doc_id", "tiles", to_sets("text").alias("shingles")))
+    sets = materialise(join_findings(texts, candidates).select("doc_id", "tiles", to_sets("text").alias("shingles")))
 
     in_families = sets.select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("component_id"), "shingles")
     links = connected_components(_confirm(in_families, settings))
@@ -95,10 +94,10 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     groups = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL")
     exceptions = materialise(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     work = set_aside(docs, "doc_id")
-    kept = lookup_join(work, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    kept = join_findings(work, exceptions, "left_anti")
     repeated_ids = exceptions.where("kept").select("doc_id")
     if not repeated_ids.isEmpty():
-        repeated = lookup_join(work, repeated_ids, ["doc_id"], "left_semi").withColumn("text", F.col("_row.text"))
+        repeated = join_findings(work, repeated_ids, "left_semi").withColumn("text", F.col("_row.text"))
         kept = kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]).drop("text"))
     return restored(kept)
 
