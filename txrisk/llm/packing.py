@@ -96,7 +96,8 @@ def packing_certificate(packed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> D
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in placed.groupBy("length").count().collect():
         counts[length] = count
-    figures = int(counts @ np.arange(capacity + 1)), placed.select("sequence_id").distinct().count(), lower_bound(counts)
+    sequence_count = placed.select("sequence_id").distinct().count()
+    figures = int(counts @ np.arange(capacity + 1)), sequence_count, lower_bound(counts)
     return small_table(packed.sparkSession, [figures], "n_tokens bigint, n_sequences bigint, lower_bound bigint")
 
 
@@ -128,8 +129,8 @@ def _place(lengths: DataFrame, settings: PackingSettings) -> DataFrame:
         if uncertified.isEmpty():
             break
         # Partners differ in one digit of their number, a higher one in each round.
-        group = F.expr(f"part - part DIV {stride} % {settings.partners} * {stride} AS partners")
-        exchanged = uncertified.groupBy(group).applyInPandas(lambda rows: _exchange(rows, settings.capacity), _PLACEMENT)
+        groups = uncertified.groupBy(F.expr(f"part - part DIV {stride} % {settings.partners} * {stride} AS partners"))
+        exchanged = groups.applyInPandas(lambda rows: _exchange(rows, settings.capacity), _PLACEMENT)
         placed = placed.where("gap = 0").unionByName(exchanged)
     return placed.select("key", "sequence_id", "offset")
 

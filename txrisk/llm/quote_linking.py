@@ -155,8 +155,10 @@ def _reply_order(links: DataFrame, block_size: int) -> DataFrame:
     steps = with_siblings.join(last_replies, "message_no", "full").selectExpr(
         """stack(
             2,
-            2 * message_no, coalesce(2 * sibling_no + 1, 2 * parent_no), IF(parent_no IS NULL, message_no, NULL), 1L, 1L,
-            2 * message_no + 1, coalesce(2 * reply_no + 1, 2 * message_no), NULL, -1L, 0L
+            2 * message_no, coalesce(2 * sibling_no + 1, 2 * parent_no),
+            IF(parent_no IS NULL, message_no, NULL), 1L, 1L,
+            2 * message_no + 1, coalesce(2 * reply_no + 1, 2 * message_no),
+            NULL, -1L, 0L
         ) AS (step, previous, root_no, depth, position)"""
     )
     entries = _summed_from_start(steps).where("step % 2 = 0")
