@@ -36,7 +36,7 @@ def test_cutting_words_keeps_the_lines_apart():
 
 def test_slices_cover_every_text_once():
     texts = pa.array(["a", None, "b" * 3 * SLICE_BYTES, "", "c" * SLICE_BYTES])
-    assert [(rows.start, rows.stop) for rows in text_slices(texts)] == [(0, 2), (2, 4), (4, 5)]
+    assert [(rows.start, rows.stop) for rows in text_slices(texts)] == [(0, 3), (3, 5)]
 
 
 def test_components_of_chains_and_a_star_over_many_tasks(spark):

@@ -8,7 +8,7 @@ square. No bucket is capped: any two of its documents end up either connected or
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.components import LINK_SCHEMA, connected_components, smallest_reachable, with_components
 from txrisk.llm.frames import join_findings, restored, set_aside, spread_join, with_fields, with_group_aggregates
-from txrisk.llm.runtime import multi_step, text_udf
+from txrisk.llm.runtime import multi_step, text_udf, worker_cache
 from txrisk.llm.words import Words, mix, offsets_of
 from txrisk.operators.joins import lookup_join
 from txrisk.sources.storage import materialise
@@ -109,7 +109,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]]) for values in ordered]
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def permutations(seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The permutation that scatters the positions, and the one whose circular shifts rank them."""
     generator = np.random.default_rng(seed)
@@ -117,7 +117,7 @@ def permutations(seed: int) -> tuple[np.ndarray, np.ndarray]:
     return generator.permutation(positions), generator.permutation(positions)
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _shifted_ranks(seed: int, shifts: int) -> np.ndarray:
     """Row ``i`` is the rank of position ``i`` under every shift: a view of neighbouring entries, not a copy."""
     ranks = permutations(seed)[1]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.bin_packing import best_fit, lower_bound
 from txrisk.llm.frames import restored, set_aside, with_row_numbers
-from txrisk.llm.runtime import multi_step, ship_package, text_udf
+from txrisk.llm.runtime import multi_step, ship_package, stored, text_udf
 from txrisk.llm.tokens import share_tokenizer, task_encoder
 from txrisk.llm.words import offsets_of, ranges_of
 from txrisk.sources.storage import materialise
@@ -71,11 +71,10 @@ def pack(
     A row whose length is null, negative or above the capacity fits nowhere and gets nulls. Only lengths move
     while packing; the other columns are shuffled once, at the end.
     """
-    ties = F.struct(*order).alias("ties")
-    keyed = set_aside(pieces, F.col("length").cast("bigint"), ties, F.monotonically_increasing_id().alias("key"))
-    stored = materialise(keyed)
-    placements = _place(stored.drop("_row").where(F.col("length").between(0, settings.capacity)), settings)
-    return restored(stored.join(placements, "key", "left"), "sequence_id", "offset")
+    ties, key = F.struct(*order).alias("ties"), F.monotonically_increasing_id().alias("key")
+    keyed = stored(set_aside(pieces, F.col("length").cast("bigint"), ties, key))
+    placements = _place(keyed.drop("_row").where(F.col("length").between(0, settings.capacity)), settings)
+    return restored(keyed.join(placements, "key", "left"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

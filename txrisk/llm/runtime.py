@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import wraps
+from functools import lru_cache, wraps
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -23,9 +23,14 @@ from txrisk.sources.storage import materialised, scratch_file
 # Text is handled this much at a time, which bounds a task's memory and keeps its arrays in the CPU's caches.
 SLICE_BYTES = 2**21
 
-_FREE_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# In force while an operator runs its own steps: small batches on both sides of Arrow, and no spent shuffle files.
+STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 * SLICE_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 _served_contexts = WeakSet()
+_worker_caches = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -49,16 +54,34 @@ def multi_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(build)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        with session_settings(rows.sparkSession, _FREE_SPENT_SHUFFLES):
+        with session_settings(rows.sparkSession, STEP_SETTINGS):
             return materialised(build)(rows, *args, **kwargs)
 
     return run
 
 
+@multi_step
+def stored(rows: DataFrame) -> DataFrame:
+    """Materialise a table as a step of its own."""
+    return rows
+
+
+def worker_cache(build: Callable) -> Callable:
+    """Keep a function's last result in a Python worker, from task to task, until another ``text_udf`` runs there."""
+    _worker_caches.append(lru_cache(maxsize=1)(build))
+    return _worker_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _take_over_worker(udf_id: uuid.UUID) -> None:
+    for cache in _worker_caches:
+        cache.cache_clear()
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows that hold about ``SLICE_BYTES`` together. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -69,9 +92,12 @@ def text_udf(spark: SparkSession, compute: Callable, result_type: str) -> Callab
     """
     ship_package(spark)
     data_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(data_type)
+    arrow_type, udf_id = to_arrow_type(data_type), uuid.uuid4()
 
     def over_slices(*columns: pa.Array) -> pa.Array:
+        _take_over_worker(udf_id)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         results = (compute(*(column[rows] for column in columns)) for rows in text_slices(columns[0]))
         return pa.concat_arrays([_as_array(result, arrow_type) for result in results])
 

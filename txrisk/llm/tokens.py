@@ -16,12 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from txrisk.llm.runtime import worker_cache
 from txrisk.llm.words import byte_class, hash_ranges, offsets_of, ranges_of
 
 # A Python worker forgets its segments beyond this many ids, which take about 100 MB with their index.
 _REMEMBERED_IDS = 12_000_000
 
-_ENCODED_AT_ONCE = 20_000
+_ENCODED_AT_ONCE = 10_000
 
 _SPACE = byte_class(string.whitespace)
 _WORD_END = byte_class(string.ascii_letters + string.digits)
@@ -146,7 +147,7 @@ class SegmentEncoder:
         return np.array(ids, "<u4"), np.diff(ends)
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def task_encoder(shared: Broadcast) -> SegmentEncoder:
     """The encoder for a shared tokenizer; a Python worker keeps it from one task of a job to the next."""
     # Spark has given the task one core.

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.frames import restored, set_aside
 from txrisk.llm.labelled import MAX_TRAINING_ROWS, held_for_fitting, label_counts, training_sample
-from txrisk.llm.runtime import text_udf
+from txrisk.llm.runtime import STEP_SETTINGS, text_udf
 from txrisk.llm.toxic_features import FEATURES, INSULTS, toxic_features
 from txrisk.llm.toxic_lexicon import learn_lexicons
+from txrisk.session import session_settings
 from txrisk.sources.storage import child, materialise, scratch_scope
 from txrisk.sources.tables import read_table, small_table, write_small_table
 
@@ -68,8 +69,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     If the trees would not see both labels, every text scores the share of toxic examples, or 0 without any.
     """
     fold = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(settings.folds))
-    sample = materialise(training_sample(docs, labels, settings.max_training_rows).withColumn("fold", fold))
-    *by_fold, learned = learn_lexicons(sample, settings.folds, settings.listed_terms)
+    with session_settings(docs.sparkSession, STEP_SETTINGS):
+        sample = materialise(training_sample(docs, labels, settings.max_training_rows).withColumn("fold", fold))
+        *by_fold, learned = learn_lexicons(sample, settings.folds, settings.listed_terms)
     features = _features(docs.sparkSession, settings.listed_terms, by_fold, F.col("fold"))
     with held_for_fitting(sample.select("label", "fold", features.alias("features"))) as examples:
         stages = _fit_stages(examples.withColumn("features", array_to_vector("features")), settings)
