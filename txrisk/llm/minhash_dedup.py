@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.components import LINK_SCHEMA, connected_components, smallest_reachable, with_components
@@ -212,11 +212,16 @@ def _unsettled(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(unsettled: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Tiles of two blocks in which every stray meets every member of its buckets, once for all bands."""
-    largest = F.max(F.struct("row_count", "bucket", "stray"))
-    pooled = unsettled.groupBy("doc_id", "component_id").agg(
-        F.xxhash64(largest).alias("pool"), F.max("weight").alias("weight")
-    )
+    """Tiles of two blocks in which every stray meets every member of its buckets, once for all bands.
+
+    Similar documents share buckets in many bands. They are pooled under the largest bucket of any document that
+    they meet, so that they fill a few blocks instead of leaving a part-filled one for every band.
+    """
+    size = F.struct("row_count", "bucket")
+    with_largest = unsettled.withColumn("largest", F.max(size).over(Window.partitionBy("doc_id")))
+    with_hubs = with_group_aggregates(with_largest, "bucket", "doc_id", hub=(F.max, "largest"))
+    pool = F.xxhash64(F.max("hub"), F.max_by("stray", size)).alias("pool")
+    pooled = materialise(with_hubs.groupBy("doc_id", "component_id").agg(pool, F.max("weight").alias("weight")))
     sized = with_group_aggregates(pooled, "pool", "doc_id", pool_weight=(F.sum, "weight"))
     blocks = materialise(sized.select("doc_id", "component_id", _block(0, settings).alias("block")))
 
