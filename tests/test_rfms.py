@@ -1,6 +1,8 @@
 import math
 import random
+import statistics
 from datetime import date
+from fractions import Fraction
 
 import pytest
 
@@ -72,6 +74,25 @@ def test_large_sums_of_cents_are_exact_in_any_order(spark):
         assert rfms.customer_measures(arranged).first().monetary == 36.0
 
 
+def test_stability_of_large_amounts_is_exact_in_any_order(spark):
+    rng = random.Random(7)
+    cents = {f"C{n}": [rng.randrange(10**10) for _ in range(5)] for n in range(3000)}
+    rows = [transaction("T", name, value / 100, "2024-01-01T00:00:00") for name in cents for value in cents[name]]
+    forward = keyed(rfms.label_customers(transactions(spark, rows)), "customer_id")
+    assert keyed(rfms.label_customers(transactions(spark, rows[::-1]).repartition(7)), "customer_id") == forward
+    for name, values in cents.items():
+        exact = statistics.stdev(Fraction(value, 100) for value in values)
+        assert forward[name]["stability"] == pytest.approx(exact, abs=6e-7)
+
+
+def test_amounts_finer_or_larger_than_money_still_count(spark):
+    amounts = {"fine": [0.123456, 7.000004, -0.00005], "huge": [1e20, 3e20, 5.0]}
+    rows = [transaction("T", name, amount) for name, values in amounts.items() for amount in values]
+    for name, row in keyed(rfms.customer_measures(transactions(spark, rows)), "customer_id").items():
+        expected = sum(amounts[name]), statistics.stdev(amounts[name])
+        assert (row["monetary"], row["stability"]) == pytest.approx(expected, rel=1e-12, abs=1e-6)
+
+
 def test_merged_totals_equal_those_of_all_rows(spark):
     rng = random.Random(4)
     rows = [random_transaction(rng) for _ in range(300)]

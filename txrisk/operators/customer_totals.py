@@ -1,77 +1,93 @@
 """Per-customer totals: the one aggregation of transactions from which every customer figure follows.
 
-A row of totals holds ``last_time``, ``frequency``, and the count, sum and squared deviations of the amounts.
-Spark aggregates them partially before the shuffle, so the busiest customer costs one row per task. Rows
+A row of totals holds ``last_time`` and some sums. Amounts are summed, and their squares too, as whole
+ten-thousandths in decimals. So totals are exact in any order of the rows, and merge or cancel by plain addition.
+Whatever of an amount is finer than that, or too large for it, is summed apart in doubles.
+
+Spark aggregates totals partially before the shuffle, so the busiest customer costs one row per task. Rows
 without a customer form a group too, because they count towards the table's latest time.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.checks import require_columns
-from txrisk.functions.money import money_sum
 from txrisk.functions.values import number
 from txrisk.schema import TIME
 
-# Figures are rounded so that customers who are equal but for floating-point noise tie in the rankings.
+# The precision to which monetary value and stability are given.
 DECIMALS = 6
 
+SUMS = ("frequency", "amount_count", "units", "squared_units", "rest", "squared_rest")
+
+_UNITS = 10_000
+_EXACT_DOUBLES = 2.0**53
+
+
+def row_totals(counted: str = "*") -> dict[str, Column]:
+    """The totals of a single transaction."""
+    amount = F.coalesce(number("amount"), F.lit(0.0))
+    units = F.when(F.abs(amount * _UNITS) < _EXACT_DOUBLES, F.rint(amount * _UNITS)).otherwise(0.0)
+    whole, rest = units.cast("bigint").cast("decimal(16, 0)"), amount - units / _UNITS
+    return {
+        "last_time": F.col(TIME),
+        "frequency": (F.lit(True) if counted == "*" else F.isnotnull(counted)).cast("bigint"),
+        "amount_count": F.isnotnull(number("amount")).cast("bigint"),
+        "units": whole,
+        "squared_units": whole * whole,
+        "rest": rest,
+        "squared_rest": rest * (amount + units / _UNITS),
+    }
+
+
+def merged(parts: dict[str, Column] | None = None, window: WindowSpec | None = None) -> list[Column]:
+    """Aggregates, or functions over ``window``, that merge rows of totals or the given ``parts`` of them."""
+    parts = parts or {name: F.col(name) for name in ("last_time", *SUMS)}
+    totals = {name: F.sum(part) if name in SUMS else F.max(part) for name, part in parts.items()}
+    if window is not None:
+        totals = {name: total.over(window) for name, total in totals.items()}
+    totals["units"] = totals["units"].cast("decimal(38, 0)")
+    return [total.alias(name) for name, total in totals.items()]
+
 
 def customer_totals(transactions: DataFrame, by: Sequence[str] = (), counted: str = "*") -> DataFrame:
     """Totals per group and customer, of a table or a stream; ``frequency`` counts non-null ``counted``."""
     require_columns(transactions, [*by, "customer_id", "amount", TIME])
-    amount = number("amount")
-    return transactions.groupBy(*by, "customer_id").agg(
-        F.max(TIME).alias("last_time"),
-        F.count(counted).alias("frequency"),
-        F.count(amount).alias("amount_count"),
-        money_sum(amount).alias("amount_sum"),
-        F.coalesce(F.regr_sxx(amount, amount), F.lit(0.0)).alias("squared_deviations"),
-    )
+    return transactions.groupBy(*by, "customer_id").agg(*merged(row_totals(counted)))
 
 
 def cumulative_totals(parts: DataFrame, part_no: str) -> DataFrame:
-    """Merge each row of totals with the customer's rows of earlier parts, such as earlier months.
-
-    Squared deviations merge by the formula of Chan, Golub and LeVeque (1979), which doesn't lose precision
-    to cancellation as sums of squares do.
-    """
+    """Merge each row of totals with the customer's rows of earlier parts, such as earlier months."""
     so_far = Window.partitionBy("customer_id").orderBy(part_no).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("customer_id").orderBy(part_no).rowsBetween(Window.unboundedPreceding, -1)
-    count, total = F.col("amount_count"), F.col("amount_sum")
-    earlier_count = F.sum(count).over(earlier)
-    mean_gap = F.try_divide(total, count) - F.try_divide(money_sum(total, earlier), earlier_count)
-    between = F.try_divide(mean_gap * mean_gap * count * earlier_count, count + earlier_count)
-    added = F.col("squared_deviations") + F.coalesce(between, F.lit(0.0))
-    return parts.withColumn("squared_deviations", added).withColumns(
-        {
-            "last_time": F.max("last_time").over(so_far),
-            "frequency": F.sum("frequency").over(so_far),
-            "amount_count": F.sum(count).over(so_far),
-            "amount_sum": money_sum(total, so_far),
-            "squared_deviations": F.sum("squared_deviations").over(so_far),
-        }
-    )
+    return parts.select("customer_id", part_no, *merged(window=so_far))
 
 
 def merge_totals(*tables: DataFrame) -> DataFrame:
-    """One row per customer from tables of totals over disjoint sets of transactions."""
-    numbered = [table.withColumn("_part_no", F.lit(part_no)) for part_no, table in enumerate(tables)]
-    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
-    following = F.lead("_part_no").over(Window.partitionBy("customer_id").orderBy("_part_no"))
-    merged = cumulative_totals(parts, "_part_no").withColumn("_following", following)
-    return merged.where("_following IS NULL").drop("_part_no", "_following")
+    """One row per customer from several tables of totals."""
+    return reduce(DataFrame.unionByName, tables).groupBy("customer_id").agg(*merged())
+
+
+def negated(totals: DataFrame) -> DataFrame:
+    """Totals whose sums cancel the given ones. A latest time can't be taken back, so they have none."""
+    return totals.withColumns({"last_time": F.lit(None).cast("timestamp")} | {name: -F.col(name) for name in SUMS})
 
 
 def total_amount() -> Column:
     """From a row of totals: the signed sum of the amounts, 0 if there are none."""
-    return F.round("amount_sum", DECIMALS)
+    return F.round(F.col("units").cast("double") / _UNITS + F.col("rest"), DECIMALS)
 
 
 def amount_deviation() -> Column:
-    """From a row of totals: the sample standard deviation of the amounts, 0 for fewer than two."""
-    deviation = F.sqrt(F.col("squared_deviations") / (F.col("amount_count") - 1))
-    return F.when(F.col("amount_count") > 1, F.round(deviation, DECIMALS)).otherwise(0.0)
+    """From a row of totals: the sample standard deviation of the amounts, 0 for fewer than two.
+
+    Squares are taken around the mean's whole part, in decimals, so that nothing cancels or overflows.
+    """
+    count, units, rest = F.col("amount_count"), F.col("units"), F.col("rest")
+    mean, left_over = F.call_function("div", units, count), units % count
+    around_mean = (F.col("squared_units") - mean * (units + left_over)).cast("double") - F.pow(left_over, 2) / count
+    of_rest = F.col("squared_rest") - rest * (2 * units.cast("double") / _UNITS + rest) / count
+    deviation = F.sqrt(F.greatest(around_mean / _UNITS**2 + of_rest, F.lit(0.0)) / (count - 1))
+    return F.when(count > 1, F.round(deviation, DECIMALS)).otherwise(0.0)

@@ -7,7 +7,7 @@ buys seldom, spends little and varies little ranks high on all four measures, an
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.checks import collect_at_most, require_columns
@@ -51,31 +51,36 @@ KEPT_COLUMNS = (
 )
 
 
+def measure_columns(as_of: Column | str) -> list[Column]:
+    """The four measures from a row of totals, with recency counted back from ``as_of``."""
+    money = total_amount().alias("monetary"), amount_deviation().alias("stability")
+    return [elapsed_days("last_time", as_of).alias("recency"), F.col("frequency"), *money]
+
+
 def _measures(dated_totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    return dated_totals.where("customer_id IS NOT NULL").select(
-        *by,
-        "customer_id",
-        "last_time",
-        elapsed_days("last_time", "as_of").alias("recency"),
-        "frequency",
-        total_amount().alias("monetary"),
-        amount_deviation().alias("stability"),
-    )
+    known = dated_totals.where("customer_id IS NOT NULL")
+    return known.select(*by, "customer_id", "last_time", *measure_columns("as_of"))
 
 
 def customer_measures(
     transactions: DataFrame, by: Sequence[str] = (), counted: str = "*", as_of: datetime | None = None
 ) -> DataFrame:
-    """Each customer's ``last_time`` and four measures, within each group of ``by``.
+    """Each customer's ``last_time`` and four measures, within each group of ``by``, stored after a single scan.
 
     Recency is counted back from ``as_of``, by default the group's latest transaction and never the clock; it
     is null for a customer without times. Frequency counts the non-null values of ``counted``.
     """
     totals = customer_totals(transactions, by, counted)
+    stored = materialise(totals.select(*by, "customer_id", "last_time", *measure_columns("last_time")))
     if as_of:
-        return _measures(totals.withColumn("as_of", F.lit(as_of)), by)
-    latest = transactions.groupBy(*by).agg(F.max(TIME).alias("as_of"))
-    return _measures(with_group_values(totals, latest, by), by)
+        dated = stored.withColumn("as_of", F.lit(as_of))
+    elif by:
+        dated = with_group_values(stored, stored.groupBy(*by).agg(F.max("last_time").alias("as_of")), by)
+    else:
+        latest = stored.agg(F.unix_micros(F.max("last_time"))).first()[0]
+        dated = stored.withColumn("as_of", F.timestamp_micros(F.lit(latest).cast("bigint")))
+    aged = dated.withColumn("recency", elapsed_days("last_time", "as_of"))
+    return aged.where("customer_id IS NOT NULL").select(*stored.columns)
 
 
 def measures_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -112,10 +117,13 @@ def month_end_measures(transactions: DataFrame) -> DataFrame:
 def with_risk_score(
     customers: DataFrame, by: Sequence[str] = (), rises_with: Mapping[str, bool] = RISK_RISES_WITH
 ) -> DataFrame:
-    """Add each measure's exact ``<measure>_rank`` and their sum, ``risk_score``; null if a rank is."""
+    """Add each measure's exact ``<measure>_rank`` and their sum, ``risk_score``, to a stored table.
+
+    The score is null if a rank is.
+    """
     require_columns(customers, [*by, *rises_with])
     few_valued = [measure for measure in _FEW_VALUED if measure in rises_with]
-    ranked = with_average_ranks(materialise(customers), rises_with, by, few_valued)
+    ranked = with_average_ranks(materialise(customers) if by else customers, rises_with, by, few_valued)
     return ranked.withColumn("risk_score", F.expr(" + ".join(f"{measure}_rank" for measure in rises_with)))
 
 
@@ -180,7 +188,7 @@ def label_transactions(transactions: DataFrame, customers: DataFrame, lists_ever
 def measure_grid(customers: DataFrame, cells: int = 10) -> DataFrame:
     """Customers and their mean stability per equal-width cell of recency, frequency and monetary value."""
     axes = ("recency", "frequency", "monetary")
-    placed = materialise(customers.where("recency IS NOT NULL").select(*MEASURES))
+    placed = customers.where("recency IS NOT NULL").select(*MEASURES)
     spans = placed.agg(*[F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in axes for end in ("min", "max")])
     coordinates = [equal_width_cell(F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}"), cells) for axis in axes]
     return (

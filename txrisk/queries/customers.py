@@ -9,7 +9,7 @@ from txrisk.operators.profile import label_balance
 from txrisk.queries.inputs import history, outcomes
 from txrisk.schema import CATEGORICALS, MEASURES
 from txrisk.sources.model_store import load_rank_scale, save_rank_scale
-from txrisk.sources.storage import materialise, scratch_folder
+from txrisk.sources.storage import scratch_folder
 
 
 def customer_rfms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def saved_knot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's ranking condensed into 101 knots; the distinct ones are stored as a rank scale."""
-    customers = materialise(customer_rfms(spark, data_dir).select(*MEASURES))
+    customers = customer_rfms(spark, data_dir).select(*MEASURES)
     knots = rank_scale.rank_knots(customers, rfms.RISK_RISES_WITH)
     save_rank_scale(spark, rank_scale.scale_of(knots), scratch_folder(spark))
     return knots
