@@ -7,7 +7,7 @@ from tests.support import TRANSACTION_DDL, keyed, rows_of, stored_rows, transact
 from txrisk.checks import MissingColumnError, TooLargeError
 from txrisk.operators import columns, features, profile
 from txrisk.operators.distributions import Distributions, extremes, histograms
-from txrisk.operators.one_hot import MAX_LEVELS, OneHotVocabulary
+from txrisk.operators.one_hot import OneHotVocabulary
 from txrisk.plans.prepared_features import export_plain, prepare_features
 from txrisk.plans.profile_report import publish_profile
 from txrisk.schema import MODEL_FEATURES
@@ -100,9 +100,10 @@ def test_one_hot_sorts_numbers_as_numbers_and_drops_the_first_level(spark):
     assert [tuple(row) for row in encoded] == [(0, 0, 1, 1, 0), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (2, 0, 0, 0, 0)]
 
 
-def test_an_id_is_refused_as_a_categorical(spark):
+def test_many_levels_are_refused_only_on_request(spark):
+    assert len(OneHotVocabulary.fit(spark.range(10_001), ["id"]).indicators) == 10_000
     with pytest.raises(TooLargeError):
-        OneHotVocabulary.fit(spark.range(MAX_LEVELS + 1), ["id"])
+        OneHotVocabulary.fit(spark.range(10_001), ["id"], max_levels=10_000)
 
 
 def test_dropping_and_filling_missing_values(numbers):

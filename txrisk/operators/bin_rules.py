@@ -1,7 +1,8 @@
 """Bin rules (break lists), their stored form, and their application to rows.
 
 Rules are settings: a handful of rows that don't grow with the data. They are compiled into expressions, so
-binning and WoE encoding are plain projections that work on tables and streams alike.
+binning and WoE encoding are plain projections that work on tables and streams alike. Only a rule with very many
+levels is applied by a join.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from txrisk.checks import collect_at_most, require_columns
 from txrisk.functions.values import number_array
 from txrisk.operators.intervals import with_intervals
+from txrisk.operators.joins import lookup_join
 from txrisk.operators.profile import level_counts
+from txrisk.sources.storage import materialise
 from txrisk.sources.tables import small_table
 
 MISSING_BIN = -1
@@ -33,6 +36,9 @@ RULE_SCHEMA = (
 )
 MAX_RULES = 10_000
 
+# Beyond this many levels, planning a literal for each costs more than a join.
+_MAX_LITERAL_LEVELS = 1_000
+
 # The weight of evidence of each bin, by feature and bin number.
 WoeValues = Mapping[str, Mapping[int, float]]
 
@@ -101,23 +107,46 @@ def rule_set(table: DataFrame, name: str = BASE_RULE_SET) -> DataFrame:
     return table.where(F.col("rule_set") == name)
 
 
+def rules_in_force(table: DataFrame) -> DataFrame:
+    """The stored rules that apply: those that a merge marked ``in_force``, whatever their set, and the base set."""
+    marked = F.col("in_force") if "in_force" in table.columns else F.lit(None)
+    return table.where(F.coalesce(marked, F.col("rule_set") == BASE_RULE_SET))
+
+
 def merge_rules(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    """Upsert stored rules: a revised rule replaces that of its feature whole."""
-    return stored.join(revised, "feature", "left_anti").unionByName(revised, allowMissingColumns=True)
+    """Upsert stored rules and mark the result ``in_force``: a revised rule replaces that of its feature whole."""
+    merged = stored.join(revised, "feature", "left_anti").unionByName(revised, allowMissingColumns=True)
+    return merged.withColumn("in_force", F.lit(True))
+
+
+def with_revision(table: DataFrame, revision: str) -> DataFrame:
+    """The rules of a stored table once its rule set ``revision`` has come into force."""
+    return merge_rules(rules_in_force(table), rule_set(table, revision))
 
 
 def with_bins(rows: DataFrame, rules: Sequence[BinRule]) -> DataFrame:
     """Add ``<feature>_bin`` for each rule; it is never null."""
     require_columns(rows, [rule.feature for rule in rules])
     placed = with_intervals(rows, {rule.feature: rule.cuts for rule in rules if rule.kind == NUMERIC}, "_bin")
+    for rule in filter(_is_joined, rules):
+        levels = materialise(listed_levels(rows.sparkSession, [rule]).toDF("feature", "_level", f"{rule.feature}_bin"))
+        keyed = placed.drop(f"{rule.feature}_bin").withColumn("_level", F.col(rule.feature).cast("string"))
+        join = DataFrame.join if rows.isStreaming else lookup_join
+        placed = join(keyed, levels.drop("feature"), ["_level"], "left").drop("_level")
     return placed.withColumns({f"{rule.feature}_bin": _bin_no(rule) for rule in rules})
 
 
+def _is_joined(rule: BinRule) -> bool:
+    return sum(map(len, rule.groups)) > _MAX_LITERAL_LEVELS
+
+
 def _bin_no(rule: BinRule) -> Column:
     if rule.kind == NUMERIC:
         return F.coalesce(f"{rule.feature}_bin", F.lit(MISSING_BIN))
     level = F.col(rule.feature).cast("string")
     bin_no = F.when(level.isNull(), MISSING_BIN)
+    if _is_joined(rule):
+        return F.coalesce(bin_no, f"{rule.feature}_bin", F.lit(UNLISTED_BIN))
     for position, group in enumerate(rule.groups):
         bin_no = bin_no.when(level.isin(list(group)), position)
     return bin_no.otherwise(UNLISTED_BIN)

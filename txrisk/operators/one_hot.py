@@ -1,5 +1,6 @@
 """One-hot encoding with a vocabulary that is fitted once and applied to any table."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,6 @@ from txrisk.checks import collect_at_most, require_columns
 from txrisk.operators.profile import level_counts
 from txrisk.schema import CATEGORICALS
 
-# Every level becomes a column. More than this many mean that an id was mistaken for a categorical.
-MAX_LEVELS = 10_000
-
 
 def level_table(rows: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
     """Each feature's non-null levels, numbered in the order of its type; level 0 is the dropped baseline."""
@@ -32,9 +30,12 @@ class OneHotVocabulary:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = CATEGORICALS) -> "OneHotVocabulary":
-        """Learn the levels that occur in ``rows``."""
-        found = collect_at_most(level_table(rows, features), MAX_LEVELS, "levels to encode")
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str] = CATEGORICALS, max_levels: int | None = None
+    ) -> "OneHotVocabulary":
+        """Learn the levels that occur in ``rows``. Each becomes a column; ``max_levels`` can guard against an id."""
+        table = level_table(rows, features)
+        found = table.collect() if max_levels is None else collect_at_most(table, max_levels, "levels to encode")
         levels = {feature: [] for feature in features}
         for row in sorted(found, key=lambda row: row.level_no):
             levels[row.feature].append(row.level_name)
@@ -69,5 +70,5 @@ class OneHotVocabulary:
         return sum((self._level_no(feature).eqNullSafe(-1).cast("int") for feature in self.levels), F.lit(0))
 
     def _level_no(self, feature: str) -> Column:
-        levels = F.lit(list(self.levels[feature])).cast("array<string>")
+        levels = F.from_json(F.lit(json.dumps(list(self.levels[feature]))), "array<string>")
         return F.array_position(levels, F.col(feature).cast("string")) - 1
