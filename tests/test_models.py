@@ -1,5 +1,4 @@
 import re
-from dataclasses import replace
 from datetime import datetime
 from statistics import fmean
 
@@ -9,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, keyed, rows_of, stored_rows
-from txrisk.checks import MissingColumnError, OneClassError
+from txrisk.checks import MissingColumnError, NotConvergedError, OneClassError
 from txrisk.operators import models
-from txrisk.operators.forest_search import ForestGrid, ForestSearch, accuracy_by_depth, search_forests
+from txrisk.operators.forest_search import ForestGrid, ForestSearch, search_forests
+from txrisk.operators.lasso import fit_lasso
 from txrisk.operators.models import ForestSettings
 from txrisk.plans.model_training import train_forest, train_logistic
 from txrisk.queries import models as queries
 from txrisk.queries.inputs import model_rows, train_rows
 from txrisk.schema import MODEL_FEATURES
+from txrisk.session import session_settings
 from txrisk.sources.model_store import load_model, save_model, saved_models
 
 FEW_TREES = ForestSettings(trees=10)
@@ -63,7 +64,7 @@ def test_the_logistic_job_reports_on_the_model_that_it_saves(spark, data_dir, tm
     trained = train_logistic(spark, f"{data_dir}/model_rows.parquet", str(tmp_path))
     assert re.fullmatch(rf"{tmp_path}/models/logistic_regression_model-\d\d-\d\d-\d{{4}}(-\d\d){{3}}-00", trained.path)
     weights = {row["term"]: row["weight"] for row in stored_rows(tmp_path, "coefficients")}
-    assert weights == models.logistic_weights(load_model(spark, trained.path))
+    assert weights == load_model(spark, trained.path).weights
 
     for split_name, figures in keyed(trained.metrics, "split_name").items():
         x, y = matrix(complete_rows(data_dir, split_name))
@@ -97,15 +98,27 @@ def test_importances_ignore_constants_and_storage_order(spark, small_dir):
     assert keyed(first, "feature")["amount_woe"]["importance"] == 0
 
 
-def test_cutting_a_deep_forest_equals_growing_a_shallow_one(spark, data_dir):
-    with models.forest_vectors(train_rows(spark, data_dir), MODEL_FEATURES) as (vectors, _):
-        forests = {depth: replace(FEW_TREES, max_depth=depth).estimator().fit(vectors) for depth in (1, 3, 5, 7)}
-        grown = {
-            depth: forest.transform(vectors).selectExpr("avg(int(prediction = vd))").first()[0]
-            for depth, forest in forests.items()
-        }
-        assert accuracy_by_depth(forests[7], vectors, list(forests)) == grown
-    assert len(set(grown.values())) == 4
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, large_dir):
+    def importances(partitions):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return models.fit_forest(train_rows(spark, large_dir), settings=FEW_TREES).stages[-1].featureImportances
+
+    assert importances(4) == importances(8) == importances(13)
+
+
+def test_the_tuned_forest_beats_the_majority_and_the_risk_score(spark, large_dir, tmp_path):
+    trained = train_forest(spark, f"{large_dir}/model_rows.parquet", str(tmp_path), grid=ForestGrid(base=FEW_TREES))
+    train, test = complete_rows(large_dir, "train"), complete_rows(large_dir, "test")
+    floor = 1 - fmean(row["vd"] for row in train) - 0.005
+    assert len(train) >= 10_000 and all(row["mean_accuracy"] >= floor for row in stored_rows(tmp_path, "candidates"))
+    risk_score_auc = brute_force.auc([row["vd"] for row in test], [row["risk_score"] for row in test])
+    assert keyed(trained.metrics, "split_name")["test"]["auc"] > risk_score_auc
+
+
+def test_an_unfinished_fit_is_an_error(spark):
+    examples = spark.range(100).selectExpr("array(double(id)) AS features", "int(id > 60) AS label")
+    with pytest.raises(NotConvergedError):
+        fit_lasso(examples, 1, 1.0, max_passes=2)
 
 
 def test_ties_between_candidates_go_to_the_simpler_one():

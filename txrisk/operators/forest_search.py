@@ -1,35 +1,23 @@
-"""Choosing a random forest's settings by stratified cross-validation.
-
-Trees grow from the root down, so the top levels of a deep forest are the shallower forest. One fit per fold
-and leaf size therefore scores every depth: 15 fits for the default grid, where ``CrossValidator`` needs 45.
-"""
+"""Choosing a random forest's settings by stratified cross-validation, with one fit per candidate and fold."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.logistic import predicted_label
 from txrisk.operators.columns import drop_missing
 from txrisk.operators.models import ForestSettings, forest_vectors
 from txrisk.operators.splits import stratified_folds
 from txrisk.schema import LABEL, MODEL_FEATURES
 from txrisk.session import side_by_side
-from txrisk.sources.storage import child, scratch_folder
+from txrisk.sources.storage import scratch_scope
 from txrisk.sources.tables import small_table
 
-# Several fits run side by side, so each needs fewer tasks than a lone one to keep the cluster busy.
-_MIN_ROWS_PER_TASK = 50_000
-
 
 @dataclass(frozen=True)
 class ForestGrid:
@@ -63,79 +51,28 @@ class ForestSearch:
         return small_table(spark, rows, schema)
 
 
+@scratch_scope()
 def search_forests(
     train: DataFrame, features: Sequence[str] = MODEL_FEATURES, grid: ForestGrid = ForestGrid()
 ) -> ForestSearch:
     """Cross-validate every candidate on the same stratified folds of the rows that have all features."""
     rows = drop_missing(train, [*features, LABEL]).select(*features, LABEL)
     folded = stratified_folds(rows, LABEL, folds=grid.folds)
-    deepest = replace(grid.base, max_depth=max(grid.max_depths))
+    shapes = product(grid.max_depths, grid.min_leaves)
+    candidates = [replace(grid.base, max_depth=depth, min_leaf=leaf) for depth, leaf in shapes]
 
-    with forest_vectors(folded, features, ["fold_no"], _MIN_ROWS_PER_TASK) as (vectors, row_count):
+    with forest_vectors(folded, features, ["fold_no"]) as (vectors, row_count):
         folds = sorted(row.fold_no for row in vectors.select("fold_no").distinct().collect())
 
-        def validate(min_leaf: int, fold_no: int) -> dict[int, float]:
+        def validate(candidate: ForestSettings, fold_no: int) -> float:
             in_fold = F.col("fold_no") == fold_no
-            forest = replace(deepest, min_leaf=min_leaf).estimator().fit(vectors.where(~in_fold))
-            return accuracy_by_depth(forest, vectors.where(in_fold), grid.max_depths)
-
-        fits = {trial: partial(validate, *trial) for trial in product(grid.min_leaves, folds)}
-        at_once = _fits_at_once(train.sparkSession, row_count)
-        trials = dict(zip(fits, side_by_side(train.sparkSession, *fits.values(), at_most=at_once)))
-
-    accuracies = {
-        replace(grid.base, max_depth=depth, min_leaf=leaf): fmean(trials[leaf, fold][depth] for fold in folds)
-        for depth, leaf in product(grid.max_depths, grid.min_leaves)
-    }
-    return ForestSearch(accuracies, row_count)
-
-
-def _fits_at_once(spark: SparkSession, row_count: int) -> int:
-    """Enough fits to keep every core busy, and no more, since each caches its own bootstrap of the rows."""
-    tasks_per_fit = math.ceil(row_count / _MIN_ROWS_PER_TASK)
-    return math.ceil(2 * spark.sparkContext.defaultParallelism / tasks_per_fit)
-
-
-def accuracy_by_depth(
-    forest: RandomForestClassificationModel, vectors: DataFrame, depths: Sequence[int]
-) -> dict[int, float]:
-    """The accuracy that the forest would have on labelled ``vectors``, had it stopped at each depth."""
-    trees = _trees(vectors.sparkSession, forest)
-    shares = {depth: [_leaf_shares(tree, 0, depth) for tree in trees] for depth in depths}
-    first_leaves = np.cumsum([0, *map(len, shares[depths[0]][:-1])])
-    tables = {f"depth_{depth}": np.concatenate(shares[depth]) for depth in depths}
-
-    @F.pandas_udf(", ".join(f"{name} double" for name in tables))
-    def probabilities(leaves: pd.Series) -> pd.DataFrame:
-        reached = np.stack(leaves).astype(int) + first_leaves
-        return pd.DataFrame({name: table[reached].mean(axis=1) for name, table in tables.items()})
-
-    placed = forest.transform(vectors, {forest.leafCol: "leaves"})
-    scored = placed.select(LABEL, probabilities(vector_to_array("leaves", "float32")).alias("probability"))
-    hits = [(predicted_label(F.col("probability")[name]) == F.col(LABEL)).cast("int") for name in tables]
-    return dict(zip(depths, scored.agg(*map(F.avg, hits)).first()))
-
-
-def _trees(spark: SparkSession, forest: RandomForestClassificationModel) -> list[dict[int, tuple]]:
-    """Each tree's nodes by id: their share of label 1 and their children. Only the saved form shows these."""
-    location = child(scratch_folder(spark), "forest")
-    forest.write().save(location)
-    nodes = spark.read.parquet(child(location, "data")).select("treeID", "nodeData.*")
-    share = "coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), 0)"
-    table = nodes.selectExpr("treeID", "id", share, "leftChild", "rightChild").toArrow()
-
-    trees = [{} for _ in range(forest.getNumTrees)]
-    for tree_no, node_id, bad_share, *children in zip(*table.to_pydict().values()):
-        trees[tree_no][node_id] = (bad_share, [child_id for child_id in children if child_id >= 0])
-    return trees
-
-
-def _leaf_shares(tree: Mapping[int, tuple], node_id: int, levels: int) -> list[float]:
-    """For each leaf under a node, left to right: its rows' share of label 1 if only ``levels`` more grew.
-
-    Spark undoes a split below which every leaf predicts the same class, and so does this.
-    """
-    share, children = tree[node_id]
-    below = [leaf for child_id in children for leaf in _leaf_shares(tree, child_id, levels - 1)] or [share]
-    splits_classes = levels > 0 and min(below) <= 0.5 < max(below)
-    return below if splits_classes else [share] * len(below)
+            scored = candidate.estimator().fit(vectors.where(~in_fold)).transform(vectors.where(in_fold))
+            return scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("int"))).first()[0]
+
+        # Enough fits run at once to keep every core busy, and no more, since each caches its own bootstrap.
+        spark = train.sparkSession
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / vectors.rdd.getNumPartitions())
+        fits = {trial: partial(validate, *trial) for trial in product(candidates, folds)}
+        trials = dict(zip(fits, side_by_side(spark, *fits.values(), at_most=at_once)))
+
+    return ForestSearch({each: fmean(trials[each, fold] for fold in folds) for each in candidates}, row_count)

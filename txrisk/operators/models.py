@@ -1,18 +1,12 @@
-"""The two default models, L1 logistic regression and a random forest, fitted with Spark ML."""
+"""The two default models: L1 logistic regression, and a Spark ML random forest."""
 
-import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +15,18 @@ from pyspark.sql import functions as F
 from txrisk.checks import require_both_labels, require_columns
 from txrisk.functions.logistic import INTERCEPT, logistic_probability, predicted_label
 from txrisk.operators.columns import drop_missing
+from txrisk.operators.lasso import fit_lasso
 from txrisk.operators.splits import spread_by_content
 from txrisk.schema import LABEL, MODEL_FEATURES, WOE_SUFFIX
-from txrisk.session import task_count
 from txrisk.sources.tables import small_table
 
-_log = logging.getLogger(__name__)
-
 # The weight of the total log loss against the sum of the absolute coefficients.
 LOSS_WEIGHT = 0.9
 
 WEIGHT_SCHEMA = "term string, weight double"
 
-# Below these many rows per task, starting the tasks of each pass costs more than they save.
+# Below this many rows per task, starting the tasks of each pass costs more than they save.
 _MIN_LOGISTIC_ROWS_PER_TASK = 100_000
-_MIN_FOREST_ROWS_PER_TASK = 2_000
 
 # Declaring the classes spares each fit a pass to count them, and holds for a fold that lacks one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -43,6 +34,19 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # A forest caches a bootstrap count per row and tree, about a kilobyte a row.
 _MAX_FOREST_ROWS_PER_TASK = 250_000
 
+# Short of that, a forest gets one task for this many rows, and twice the tasks for four times the rows.
+_ROWS_OF_ONE_FOREST_TASK = 500
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """The intercept and each feature's coefficient, on the feature's own scale."""
+
+    weights: Mapping[str, float]
+
+
+Model = LogisticModel | PipelineModel
+
 
 class _Forest(RandomForestClassificationModel):
     """PySpark 4.1 wraps all trees of every fitted forest, for seconds each time, unless this is a plain property."""
@@ -92,48 +96,33 @@ def _complete_rows(train: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
 
 
 def fit_logistic(
-    train: DataFrame,
-    features: Sequence[str] = MODEL_FEATURES,
-    loss_weight: float = LOSS_WEIGHT,
-    max_iterations: int = 100,
-) -> PipelineModel:
+    train: DataFrame, features: Sequence[str] = MODEL_FEATURES, loss_weight: float = LOSS_WEIGHT
+) -> LogisticModel:
     """Minimise the absolute weights of the unscaled features plus ``loss_weight`` times the total log loss.
 
     ``train`` is a stored table. The intercept is not penalised, and rows with a missing feature are left out.
-    Where a feature separates the classes, the weights keep growing for a long time after the predictions have
-    settled; the fit then stops at ``max_iterations``, with a warning.
+    The fit runs until it has converged, also where a feature separates the classes, and fails if it can't.
     """
     rows, row_count = _complete_rows(train, features)
-    vectors = _assembler(features).transform(rows.coalesce(math.ceil(row_count / _MIN_LOGISTIC_ROWS_PER_TASK)))
-    estimator = LogisticRegression(
-        labelCol=LABEL,
-        family="binomial",
-        elasticNetParam=1.0,
-        regParam=1 / (loss_weight * row_count),
-        standardization=False,
-        maxIter=max_iterations,
-    )
-    fitted = estimator.fit(vectors)
-    if fitted.summary.totalIterations >= max_iterations:
-        _log.warning("The logistic fit had not converged after %d iterations", max_iterations)
-    return PipelineModel([_assembler(features), fitted])
+    examples = rows.select(F.array(*features).cast("array<double>").alias("features"), F.col(LABEL).alias("label"))
+    tasks = math.ceil(row_count / _MIN_LOGISTIC_ROWS_PER_TASK)
+    weights = fit_lasso(examples.coalesce(tasks), len(features), 1 / loss_weight)
+    return LogisticModel(dict(zip([INTERCEPT, *features], weights)))
 
 
 @contextmanager
 def forest_vectors(
-    train: DataFrame,
-    features: Sequence[str],
-    keep: Sequence[str] = (),
-    min_rows_per_task: int = _MIN_FOREST_ROWS_PER_TASK,
+    train: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
 ) -> Iterator[tuple[DataFrame, int]]:
     """Cache the complete rows of ``train`` as vectors for the length of a fit; give them and their count.
 
-    Rows are placed and ordered by content. The bootstrap then draws the same rows in every run, and again
-    if a lost executor's partitions have to be rebuilt in the middle of a fit. The few-valued columns lead
-    the order, so that neighbouring rows take the same paths through the trees, which is markedly faster.
+    Rows are placed and ordered by content, in a number of partitions that follows from their count alone. The
+    bootstrap then draws the same rows on any cluster, and again if a lost executor's partitions have to be
+    rebuilt in the middle of a fit. The few-valued columns lead the order, so that neighbouring rows take the
+    same paths through the trees, which is markedly faster.
     """
     rows, row_count = _complete_rows(train, [*features, *keep])
-    worthwhile = min(task_count(train.sparkSession), math.ceil(row_count / min_rows_per_task))
+    worthwhile = math.ceil(math.sqrt(row_count / _ROWS_OF_ONE_FOREST_TASK))
     spread = spread_by_content(rows, max(worthwhile, math.ceil(row_count / _MAX_FOREST_ROWS_PER_TASK)))
     arranged = spread.sortWithinPartitions(*sorted(rows.columns, key=lambda name: not name.endswith(WOE_SUFFIX)))
     label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
@@ -152,16 +141,18 @@ def fit_forest(
         return PipelineModel([_assembler(features), settings.estimator().fit(vectors)])
 
 
-def features_of(model: PipelineModel) -> list[str]:
+def features_of(model: Model) -> list[str]:
     """The columns that a model reads."""
+    if isinstance(model, LogisticModel):
+        return [term for term in model.weights if term != INTERCEPT]
     return model.stages[0].getInputCols()
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: Model, rows: DataFrame) -> DataFrame:
     """The rows that have all features, each with its ``probability`` of label 1 and its ``prediction``."""
     complete = drop_missing(rows, features_of(model))
-    if isinstance(model.stages[-1], LogisticRegressionModel):
-        return with_predictions(complete, logistic_weights(model))
+    if isinstance(model, LogisticModel):
+        return with_predictions(complete, model.weights)
     scored = model.transform(complete)
     probabilities = scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
     return probabilities.withColumn("prediction", predicted_label(F.col("probability")))
@@ -174,12 +165,6 @@ def with_predictions(rows: DataFrame, weights: Mapping[str, float]) -> DataFrame
     return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
-def logistic_weights(model: PipelineModel) -> dict[str, float]:
-    """The intercept and each feature's coefficient, on the feature's own scale."""
-    fitted = model.stages[-1]
-    return {INTERCEPT: fitted.intercept, **dict(zip(features_of(model), fitted.coefficients.toArray().tolist()))}
-
-
 def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
     """Logistic weights in their stored form."""
     return small_table(spark, weights.items(), WEIGHT_SCHEMA)

@@ -7,7 +7,7 @@ from txrisk.operators.bin_fitting import fit_rules
 from txrisk.operators.bin_rules import with_woe
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.label_counts import check_both_labels, rebin, value_counts
-from txrisk.operators.models import fit_logistic, logistic_weights, weights_table, with_predictions
+from txrisk.operators.models import fit_logistic, weights_table, with_predictions
 from txrisk.operators.outcomes import customers_with_outcome
 from txrisk.operators.rfms import customer_measures
 from txrisk.operators.splits import stratified_split
@@ -57,7 +57,7 @@ def train_outcome_model(spark: SparkSession, transactions: str, outcomes: str, o
     evidence = store_fit(rules, rebin(counts, rules), output)
 
     encoded = with_woe(customers, rules, woe_values(evidence))
-    weights = logistic_weights(fit_logistic(encoded.where(in_train), [name + WOE_SUFFIX for name in MEASURES]))
+    weights = fit_logistic(encoded.where(in_train), [name + WOE_SUFFIX for name in MEASURES]).weights
     write_small_table(weights_table(spark, weights), output, "coefficients")
 
     scored = with_predictions(encoded, weights)

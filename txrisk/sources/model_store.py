@@ -1,8 +1,8 @@
 """Saved models.
 
-A model's folder is named after the moment it was saved. It holds the Spark ML model and, for a scorecard,
-the small tables ``bin_rules``, ``saved_woe``, ``saved_weights`` and ``saved_knots``. Scoring reads only these
-tables, so a scorecard can also be reviewed, or written, by hand.
+A model's folder is named after the moment it was saved. It holds a Spark ML forest or a logistic model's
+``coefficients`` and, for a scorecard, the small tables ``bin_rules``, ``saved_woe``, ``saved_weights`` and
+``saved_knots``. Scoring reads only these four, so a scorecard can also be reviewed, or written, by hand.
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.checks import collect_at_most
 from txrisk.functions.logistic import INTERCEPT
 from txrisk.operators.bin_rules import (
+    BASE_RULE_SET,
     RULE_SCHEMA,
     BinRule,
     WoeValues,
-    rule_set,
     rules_from_table,
+    rules_in_force,
     rules_to_table,
 )
-from txrisk.operators.models import WEIGHT_SCHEMA, weights_table
+from txrisk.operators.models import WEIGHT_SCHEMA, LogisticModel, Model, weights_table
 from txrisk.operators.rank_scale import KNOT_SCHEMA, RankScale
-from txrisk.operators.scorecard import Scorecard
+from txrisk.operators.scorecard import Scorecard, encoded_features
 from txrisk.operators.woe import woe_values
 from txrisk.session import side_by_side
 from txrisk.sources.storage import child, exists, list_names
@@ -34,7 +35,8 @@ from txrisk.sources.tables import small_table, table_path, write_small_table
 STAMP_FORMAT = "%d-%m-%Y-%H-%M-%S-00"
 
 _SCHEMAS = {
-    "bin_rules": RULE_SCHEMA,
+    "bin_rules": f"{RULE_SCHEMA}, in_force boolean",
+    "coefficients": WEIGHT_SCHEMA,
     "saved_woe": "feature string, bin_no int, woe double",
     "saved_weights": WEIGHT_SCHEMA,
     "saved_knots": KNOT_SCHEMA,
@@ -42,9 +44,7 @@ _SCHEMAS = {
 _MAX_ROWS = 100_000
 
 
-def save_model(
-    spark: SparkSession, model: PipelineModel, folder: str, name: str, now: datetime | None = None
-) -> str:
+def save_model(spark: SparkSession, model: Model, folder: str, name: str, now: datetime | None = None) -> str:
     """Save as ``<folder>/<name>-dd-mm-YYYY-HH-MM-SS-00`` (UTC) and return that path.
 
     No model is ever overwritten: if the name is taken, the next free second is used.
@@ -52,12 +52,17 @@ def save_model(
     moment = now or datetime.now(timezone.utc)
     while exists(spark, path := child(folder, f"{name}-{moment.strftime(STAMP_FORMAT)}")):
         moment += timedelta(seconds=1)
-    model.write().save(path)
+    if isinstance(model, LogisticModel):
+        write_small_table(weights_table(spark, model.weights), path, "coefficients")
+    else:
+        model.write().save(path)
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load the Spark ML model saved at ``path``."""
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Load the model saved at ``path``."""
+    if exists(spark, table_path(path, "coefficients")):
+        return LogisticModel(dict(collect_at_most(saved_table(spark, path, "coefficients"), _MAX_ROWS, "model terms")))
     if not exists(spark, child(path, "metadata")):
         raise FileNotFoundError(f"There is no saved model at {path}")
     return PipelineModel.load(path)
@@ -83,8 +88,8 @@ def saved_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_rules(spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> list[BinRule]:
-    """The base bin rules of ``features``, by default of all."""
-    return rules_from_table(rule_set(saved_table(spark, folder, "bin_rules")), features)
+    """The bin rules in force for ``features``, by default for all."""
+    return rules_from_table(rules_in_force(saved_table(spark, folder, "bin_rules")), features)
 
 
 def load_woe(spark: SparkSession, folder: str) -> WoeValues:
@@ -111,9 +116,19 @@ def save_rank_scale(spark: SparkSession, scale: RankScale, folder: str) -> None:
 
 
 def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
-    """Load a scorecard, failing with the name of any table or rule that it lacks."""
-    loads = [partial(load, spark, folder) for load in (load_rules, load_woe, load_weights, load_rank_scale)]
-    return Scorecard(*side_by_side(spark, *loads))
+    """Load a scorecard. Fails, naming it, if a table or rule is absent or a rule is newer than its WoE values."""
+    loads = (load_rules, load_woe, load_weights, load_rank_scale, _revised_features)
+    *parts, revised = side_by_side(spark, *[partial(load, spark, folder) for load in loads])
+    scorecard = Scorecard(*parts)
+    if stale := sorted(revised.intersection(encoded_features(scorecard.weights))):
+        raise ValueError(f"The saved WoE values predate the revised bins of {', '.join(stale)}: refit the scorecard")
+    return scorecard
+
+
+def _revised_features(spark: SparkSession, folder: str) -> set[str]:
+    rules = rules_in_force(saved_table(spark, folder, "bin_rules"))
+    revised = rules.where(rules["rule_set"] != BASE_RULE_SET).select("feature")
+    return {row.feature for row in collect_at_most(revised, _MAX_ROWS, "bin rules")}
 
 
 def save_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> None:
