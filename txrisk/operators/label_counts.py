@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txrisk.checks import require_both_labels, require_columns
 from txrisk.functions.values import number
 from txrisk.operators.bin_rules import NUMERIC, BinRule, with_bins
+from txrisk.schema import CATEGORICALS, TRANSACTION_NUMBERS
 
 
 def sum_counts(counts: DataFrame, *keys) -> DataFrame:
@@ -38,16 +39,30 @@ def value_counts(
     are null in the one row that counts a feature's null and NaN. ``label`` must be 0 or 1.
     """
     require_columns(rows, [*by, label, *numeric, *categorical])
+    return weighted_value_counts(_unit_counts(rows, label), numeric, categorical, by)
+
+
+def weighted_value_counts(
+    rows: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """As ``value_counts``, from rows that each carry their own ``row_count`` and ``event_count``."""
     no_number, no_level = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = [(F.lit(name), number(name), no_level) for name in numeric]
     cells += [(F.lit(name), no_number, F.col(name).cast("string")) for name in categorical]
     stacked = F.stack(F.lit(len(cells)), *[part for cell in cells for part in cell])
-    long = _unit_counts(rows, label).select(
-        *by, "row_count", "event_count", stacked.alias("feature", "number", "level")
-    )
+    long = rows.select(*by, "row_count", "event_count", stacked.alias("feature", "number", "level"))
     return sum_counts(long, *by, "feature", "number", "level")
 
 
+def transaction_value_counts(
+    rows: DataFrame, label: str, per_customer: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """``value_counts`` of the transactions' own features, and of numbers that are counted once per customer."""
+    customers = sum_counts(_unit_counts(rows, label), *by, *per_customer)
+    own = value_counts(rows, label, TRANSACTION_NUMBERS, CATEGORICALS, by)
+    return own.union(weighted_value_counts(customers, per_customer, by=by))
+
+
 def bin_counts(rows: DataFrame, label: str, rules: Sequence[BinRule]) -> DataFrame:
     """One row per ``feature`` and ``bin_no`` that has rows, with ``row_count`` and ``event_count``."""
     require_columns(rows, [label])
