@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.operators.bin_fitting import categorical_bins, monotonic_bins
 from txrisk.operators.bin_rules import MISSING_BIN
 from txrisk.operators.columns import name_pricing_strategies
-from txrisk.operators.joins import with_group_values
+from txrisk.operators.joins import lookup_join, with_group_values
 from txrisk.operators.label_counts import value_counts
 from txrisk.operators.models import with_predictions
 from txrisk.operators.rfms import customer_measures, label_measures, with_customer_columns
@@ -36,36 +36,57 @@ def score_with_refit(transactions: DataFrame, weights: Mapping[str, float], by:
     categorical = [feature for feature in features if feature in CATEGORICALS]
     counts = materialise(value_counts(labelled, "risk_label", numeric, categorical, by))
 
-    entry = F.struct("bin_no", "lower_value", "levels", "woe")
-    bins = [F.sort_array(F.collect_list(F.when(F.col("feature") == name, entry))) for name in features]
-    encodings = woe_table(_fitted_bins(counts, by), by).groupBy(*by)
-    encodings = encodings.agg(*[entries.alias(f"{name}_bins") for name, entries in zip(features, bins)])
-
-    encoded = with_group_values(labelled, encodings, by).withColumns({f"{name}_woe": _woe(name) for name in features})
+    levels = materialise(categorical_bins(counts, by))
+    evidence = materialise(woe_table(_fitted_bins(counts, levels, by), by))
+
+    encoded = labelled
+    if numeric:
+        entry = F.struct("bin_no", "lower_value", "woe")
+        bins = [F.sort_array(F.collect_list(F.when(F.col("feature") == name, entry))) for name in numeric]
+        ranges = evidence.groupBy(*by).agg(*[entries.alias(f"{name}_bins") for name, entries in zip(numeric, bins)])
+        encoded = with_group_values(encoded, ranges, by).withColumns({f"{name}_woe": _woe(name) for name in numeric})
+
+    level_woe = materialise(_level_woe(levels, evidence, by))
+    for name in categorical:
+        own = level_woe.where(F.col("feature") == name)
+        lookup = own.select(*by, "_level", F.col("woe").alias(f"{name}_woe"))
+        encoded = lookup_join(encoded.withColumn("_level", _level_key(name)), lookup, [*by, "_level"], key_counts=own)
     return with_predictions(encoded, weights).select(*transactions.columns, "risk_label", "probability", "prediction")
 
 
-def _fitted_bins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every bin with its counts, and its ``lower_value`` or its ``levels``."""
+def _fitted_bins(counts: DataFrame, levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every bin with its counts and, for a number, its ``lower_value``."""
     missing = counts.where("number IS NULL AND level IS NULL").withColumn("bin_no", F.lit(MISSING_BIN))
-    parts = monotonic_bins(counts, by=by).unionByName(categorical_bins(counts, by), allowMissingColumns=True)
+    parts = monotonic_bins(counts, by=by).unionByName(levels, allowMissingColumns=True)
     return (
         parts.unionByName(missing, allowMissingColumns=True)
         .groupBy(*by, "feature", "bin_no")
         .agg(
             F.min("lower_value").alias("lower_value"),
-            F.collect_list("level_name").alias("levels"),
             F.sum("row_count").alias("row_count"),
             F.sum("event_count").alias("event_count"),
         )
     )
 
 
+def _level_key(column: str) -> Column:
+    """A level as a join key under which null matches null."""
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
+
+
+def _level_woe(levels: DataFrame, evidence: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per batch, feature and level, null included, with its ``woe`` and ``row_count``."""
+    keys = [*by, "feature", "bin_no"]
+    listed = lookup_join(levels, evidence.select(*keys, "woe"), keys)
+    missing = evidence.where(F.col("bin_no") == MISSING_BIN).withColumn("row_count", F.expr("count_0 + count_1"))
+    both = listed.unionByName(missing, allowMissingColumns=True)
+    return both.select(*by, "feature", _level_key("level_name").alias("_level"), "woe", "row_count")
+
+
 def _woe(feature: str) -> Column:
     value = F.col(feature)
 
     def reaches(entry: Column) -> Column:
-        listed = F.array_contains(entry["levels"], value) if feature in CATEGORICALS else entry["lower_value"] <= value
-        return F.when(value.isNull(), entry["bin_no"] == MISSING_BIN).otherwise(listed)
+        return F.when(value.isNull(), entry["bin_no"] == MISSING_BIN).otherwise(entry["lower_value"] <= value)
 
     return F.try_element_at(F.filter(f"{feature}_bins", reaches), F.lit(-1))["woe"]

@@ -7,6 +7,7 @@ beside it and stops nothing else. All reading is done by built-in expressions.
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from txrisk.operators.joins import lookup_join
 from txrisk.schema import TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 from txrisk.session import task_count
 from txrisk.sources.storage import materialise
-from txrisk.sources.tables import is_csv
+from txrisk.sources.tables import is_csv, small_table
 
 OK = "ok"
 RECORD_KEY = ("upload_id", "record_no")
@@ -42,8 +43,16 @@ def files_as_uploads(reader: DataFrameReader | DataStreamReader, pattern: str) -
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Parquet table of uploads, or real files given by a path or glob that ends in ``.csv``."""
-    return files_as_uploads(spark.read, location) if is_csv(location) else spark.read.parquet(location)
+    """Read a Parquet table of uploads, or real files given by a path or glob that ends in ``.csv``.
+
+    A file of zero bytes, which Spark lists but doesn't read, is an upload with an empty text.
+    """
+    if not is_csv(location):
+        return spark.read.parquet(location)
+    uploads = files_as_uploads(spark.read, location)
+    listed = [(unquote(uri).replace(":///", ":/", 1), "") for uri in uploads.inputFiles()]
+    unread = small_table(spark, listed, "upload_id string, csv_text string").join(uploads, "upload_id", "left_anti")
+    return uploads.unionByName(unread)
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:
@@ -151,11 +160,11 @@ class ParsedUploads:
         """The readable records, also those of uploads that have faults elsewhere."""
         return self.records().where("error IS NULL").drop("error")
 
-    def only_accepted(self, rows: DataFrame) -> DataFrame:
-        """Keep, of a table with a row per record, the rows of the uploads that have no fault at all."""
+    def accepted_records(self) -> DataFrame:
+        """Store the records of the uploads that have no fault at all."""
         faulty = materialise(self.bad_records().select("upload_id").distinct())
         sizes = self.lines.where("record_no = 1").selectExpr("upload_id", "record_count AS row_count")
-        return lookup_join(rows, faulty, ["upload_id"], "left_anti", sizes)
+        return materialise(lookup_join(self.sound_records(), faulty, ["upload_id"], "left_anti", sizes))
 
     def verdicts(self) -> DataFrame:
         """As ``validate_uploads``."""
