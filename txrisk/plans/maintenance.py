@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators.bin_rules import BASE_RULE_SET, merge_rules, rule_set
+from txrisk.operators.bin_rules import with_revision
 from txrisk.operators.customer_totals import customer_totals
-from txrisk.operators.deliveries import apply_deliveries, changed_totals
+from txrisk.operators.deliveries import STAMP, apply_deliveries, changed_totals, winning_deliveries
 from txrisk.operators.rfms import measures_from_totals
-from txrisk.schema import TRANSACTION_FIELDS
+from txrisk.schema import TIME, TRANSACTION_FIELDS
 from txrisk.sources.csv_files import read_csv, write_transactions_csv
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.storage import child, require_apart, scratch_scope
-from txrisk.sources.tables import read_parquet, read_transactions, table_path, write_table
+from txrisk.sources.storage import child, is_complete, materialise, require_apart, scratch_scope
+from txrisk.sources.tables import history_table, read_parquet, read_transactions, table_path, write_table
 
 
 def export_history(spark: SparkSession, history: str, output: str) -> DataFrame:
@@ -29,12 +29,18 @@ def export_history(spark: SparkSession, history: str, output: str) -> DataFrame:
 def upsert_history(spark: SparkSession, history: str, feed: str, output: str) -> DataFrame:
     """Merge new, late and corrected deliveries into the history.
 
-    Replaces the table ``txn_history`` in ``output``, and returns it. The inputs stay untouched, so a stopped
-    run is simply run again; the result can be the history of the next run.
+    Maintains ``txn_history.batches`` in ``output``, which every job accepts as a history, and returns it. The
+    first run stores ``history`` merged with the feed; later runs store only the rows that their feed changes.
+    The inputs stay untouched, and a stopped or repeated run changes nothing.
     """
-    require_apart(spark, table_path(output, "txn_history"), history, feed)
-    merged = apply_deliveries(read_transactions(spark, history), read_parquet(spark, feed))
-    return write_table(merged, output, "txn_history")
+    table, deliveries = history_table(spark, output), read_parquet(spark, feed)
+    require_apart(spark, table.location, history, feed)
+    if table.exists():
+        stored = table.read()
+        table.upsert(winning_deliveries(stored, deliveries.select(*stored.columns)), table.next_batch_no())
+    else:
+        table.upsert(apply_deliveries(read_transactions(spark, history), deliveries), 0)
+    return table.read()
 
 
 @scratch_scope()
@@ -42,8 +48,8 @@ def refresh_customers(spark: SparkSession, history: str, feed: str, output: str,
     """Update the stored customer totals for a feed, and return the measures that a full rebuild would give.
 
     The first run stores the totals of ``history`` in ``customer_totals`` under ``output``. A refresh then
-    writes only the customers that the feed touches. Running it again replaces its own result; the next feed
-    takes the next ``refresh_no`` and the history that ``upsert_history`` made of this one.
+    writes only the customers that the feed touches. Running it again with the same feed replaces its own result.
+    Another feed is refused: it takes the next ``refresh_no``, and the history that ``upsert_history`` made.
     """
     rows = read_transactions(spark, history)
     table = customer_table(spark, output)
@@ -53,20 +59,33 @@ def refresh_customers(spark: SparkSession, history: str, feed: str, output: str,
     stored = table.read(before=refresh_no)
     if (stored.agg(F.sum("frequency")).first()[0] or 0) != rows.count():
         raise ValueError(f"The totals stored before refresh {refresh_no} don't describe the history {history}")
-    table.upsert(changed_totals(stored, rows, read_parquet(spark, feed)), refresh_no)
+    deliveries = read_parquet(spark, feed).select("transaction_id", "customer_id", "amount", TIME, *STAMP)
+    _claim_refresh(deliveries, output, refresh_no)
+    table.upsert(changed_totals(stored, rows, materialise(winning_deliveries(rows, deliveries))), refresh_no)
     return measures_from_totals(table.read(before=refresh_no + 1))
 
 
+def _claim_refresh(deliveries: DataFrame, output: str, refresh_no: int) -> None:
+    """Record which deliveries a refresh applies, or check that they are the ones on record."""
+    spark, location = deliveries.sparkSession, child(output, "applied_feeds", f"refresh_no={refresh_no}")
+    ids = deliveries.select("delivery_id").distinct()
+    fingerprint = ids.selectExpr("count(*) AS deliveries", "bit_xor(xxhash64(delivery_id)) AS digest")
+    if not is_complete(spark, location):
+        fingerprint.write.parquet(location, mode="overwrite")
+    elif spark.read.parquet(location).first() != fingerprint.first():
+        raise ValueError(f"Refresh {refresh_no} has applied another feed; give this one the next refresh_no")
+
+
 def customer_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored customer totals of a refresh or a stream; customers left without rows drop out."""
     return KeyedTable(spark, child(folder, "customer_totals"), ["customer_id"], live="frequency > 0")
 
 
 def revise_bin_rules(spark: SparkSession, rules: str, output: str, revision: str = "revised") -> DataFrame:
-    """Upsert the rule set ``revision`` of a table of bin rules into its base set.
+    """Upsert the rule set ``revision`` of a table of bin rules into the rules in force.
 
-    Replaces the table ``bin_rules`` in ``output``, and returns it; ``rule_set`` tells where a rule came from.
+    Replaces the table ``bin_rules`` in ``output``, and returns it. All its rules are in force, for loading and
+    for later revisions; ``rule_set`` only tells where each came from.
     """
     require_apart(spark, table_path(output, "bin_rules"), rules)
-    table = read_parquet(spark, rules)
-    return write_table(merge_rules(rule_set(table, BASE_RULE_SET), rule_set(table, revision)), output, "bin_rules")
+    return write_table(with_revision(read_parquet(spark, rules), revision), output, "bin_rules")

@@ -43,6 +43,11 @@ class KeyedTable:
         """Whether any batch has been stored."""
         return bool(self._folders(None))
 
+    def next_batch_no(self) -> int:
+        """The number after that of the newest stored batch."""
+        folders = self._folders(None)
+        return int(_FOLDER_NAME.fullmatch(folders[0].rpartition("/")[2])[1]) + 1 if folders else 0
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that there were before a given batch."""
         folders = self._folders(before)

@@ -12,8 +12,12 @@ from txrisk.checks import collect_at_most
 from txrisk.functions.values import quoted
 from txrisk.schema import TRANSACTION_FIELDS
 from txrisk.sources.csv_files import read_csv
+from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.storage import child
 
+# The name of a history that is kept current, as a full table and the changes since.
+MAINTAINED_HISTORY = "txn_history.batches"
+
 # How a stored column of each type is brought to the library's conventions.
 _CONVERSIONS = {
     "double": "nanvl({}, NULL)",
@@ -52,8 +56,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name))
 
 
+def history_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The history that is maintained in a folder. A change replaces all rows of its ``transaction_id``."""
+    return KeyedTable(spark, child(folder, MAINTAINED_HISTORY), ["transaction_id"])
+
+
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
-    """Read transactions from Parquet, or from a headed CSV file or folder whose name ends in ``.csv``."""
+    """Read transactions from Parquet, a maintained history, or headed CSV in a file or folder named ``*.csv``."""
+    folder, _, name = str(location).rstrip("/").rpartition("/")
+    if name == MAINTAINED_HISTORY:
+        return history_table(spark, folder).read()
     if is_csv(location):
         return normalised(read_csv(spark, location, TRANSACTION_FIELDS))
     return read_parquet(spark, location)
