@@ -1,6 +1,7 @@
 """Merging and streaming deliveries must not depend on how they are cut up, ordered, repeated or interrupted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from txrisk.plans.maintenance import refresh_customers, upsert_history
 from txrisk.queries import feed_sql, scoring_sql
 from txrisk.queries.inputs import feed_path, history, history_path
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.tables import small_table
+from txrisk.sources.tables import MAINTAINED_HISTORY, small_table
 from txrisk.streaming.feed_monitors import track_bins, track_customers, track_days
+from txrisk.streaming.history_upsert import track_history
 from txrisk.streaming.runner import Pace
 from txrisk.streaming.upload_scoring import score_arriving_uploads
 
@@ -32,11 +34,22 @@ def test_pieces_of_a_feed_in_any_order_give_one_history_and_one_set_of_measures(
     for number, piece in enumerate([*pieces, pieces[0]], start=1):
         feed = write_rows(tmp_path / f"feed{number}.parquet", piece, FEED_DDL)
         measures = refresh_customers(spark, stored, feed, str(tmp_path / "customers"), refresh_no=number)
-        merged = upsert_history(spark, stored, feed, str(tmp_path / f"history{number}"))
-        stored = history_path(str(tmp_path / f"history{number}"))
+        merged = upsert_history(spark, history_path(awkward_dir), feed, str(tmp_path))
+        stored = str(tmp_path / MAINTAINED_HISTORY)
     assert_same_rows(merged.drop("received_at"), sql_rows(awkward_dir, feed_sql.HISTORY_UPSERT))
     assert_same_rows(measures.drop("last_time"), sql_rows(awkward_dir, feed_sql.REFRESHED_MEASURES))
 
+    second, third = (spark.read.parquet(str(path)).count() for path in sorted(Path(stored).glob("*-changes")))
+    assert 0 < second <= len(pieces[1]) and third == 0
+
+
+def test_a_refresh_number_is_not_reused_for_another_feed(spark, awkward_dir, tmp_path):
+    pieces = enumerate(shuffled_pieces(awkward_dir, "txn_feed", 2))
+    first, second = (write_rows(tmp_path / f"feed{number}.parquet", piece, FEED_DDL) for number, piece in pieces)
+    refresh_customers(spark, history_path(awkward_dir), first, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="another feed"):
+        refresh_customers(spark, history_path(awkward_dir), second, str(tmp_path / "out"))
+
 
 def test_a_repeated_refresh_counts_nothing_twice(spark, awkward_dir, tmp_path):
     locations = (history_path(awkward_dir), feed_path(awkward_dir), str(tmp_path))
@@ -49,7 +62,7 @@ def test_a_repeated_refresh_counts_nothing_twice(spark, awkward_dir, tmp_path):
 
 def test_merging_never_overwrites_its_input(spark, awkward_dir):
     with pytest.raises(ValueError, match="overlaps"):
-        upsert_history(spark, history_path(awkward_dir), feed_path(awkward_dir), awkward_dir)
+        upsert_history(spark, f"{awkward_dir}/{MAINTAINED_HISTORY}", feed_path(awkward_dir), awkward_dir)
 
 
 def test_an_empty_feed_changes_no_label(spark, small_dir):
@@ -57,17 +70,22 @@ def test_an_empty_feed_changes_no_label(spark, small_dir):
     assert rows_of(label_changes(before, apply_deliveries(before, small_table(spark, [], FEED_DDL)))) == []
 
 
+def track_merged_history(spark, feed, folder, output, pace):
+    return track_history(spark, history_path(folder), feed, output, pace).drop("received_at")
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
         (track_customers, feed_sql.DELIVERED_MEASURES),
         (track_days, feed_sql.DAILY_PROFILE),
         (track_bins, feed_sql.DELIVERED_BIN_COUNTS),
+        (track_merged_history, feed_sql.MERGED_HISTORY_WITH_MEASURES),
     ],
-    ids=["customers", "days", "bins"],
+    ids=["customers", "days", "bins", "history"],
 )
 def test_a_crashed_stream_loses_and_recounts_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, sql):
-    model = [awkward_dir] if job is track_bins else []
+    model = [awkward_dir] if job in (track_bins, track_merged_history) else []
     arguments = (spark, str(tmp_path / "feed"), *model, str(tmp_path / "out"), FILE_BY_FILE)
     *early, late = shuffled_pieces(awkward_dir, "txn_feed", 3)
     for number, piece in enumerate(early):

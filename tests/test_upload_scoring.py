@@ -6,8 +6,10 @@ import pytest
 from tests import brute_force
 from tests.made_up_tables import csv_text
 from tests.support import assert_same_rows, keyed, sql_rows, stored_rows, transaction
-from txrisk.plans.uploads import ingest_uploads, score_uploads
+from txrisk.plans.batch_scoring import score_csv_batch
+from txrisk.plans.uploads import ingest_uploads, score_uploads, score_uploads_with_refit
 from txrisk.queries import scoring, scoring_sql
+from txrisk.queries.inputs import history_path
 
 
 def refit_predictions(records, weights) -> list | None:
@@ -79,3 +81,28 @@ def test_ingesting_keeps_bad_records_apart_with_their_text(spark, real_files, tm
     assert sorted(row["amount"] for row in stored_rows(tmp_path / "out", "transactions")) == [100, 100, 200]
     [bad] = stored_rows(tmp_path / "out", "bad_records")
     assert (bad["record_no"], bad["error"]) == (2, "bad_number") and ",lots," in bad["record_text"]
+
+
+def test_every_file_of_a_folder_is_answered_even_one_of_zero_bytes(spark, real_files, small_dir, tmp_path):
+    (tmp_path / "in" / "no bytes.csv").touch()
+    (tmp_path / "in" / "100% wrong.csv").write_text("a,b\n1,2\n")
+    answers = score_csv_batch(spark, str(tmp_path / "in"), history_path(small_dir), small_dir, str(tmp_path / "out"))
+    assert sorted((row.upload_id.rpartition("/")[2], row.record_no, row.error) for row in answers.collect()) == [
+        ("100% wrong.csv", 0, "missing_columns"),
+        ("faulty.csv", 1, "unknown_customer"),
+        ("faulty.csv", 2, "bad_number"),
+        ("no bytes.csv", 0, "empty"),
+        ("sound.csv", 1, "unknown_customer"),
+        ("sound.csv", 2, "unknown_customer"),
+    ]
+
+
+def test_a_file_with_a_level_per_record_holds_up_no_other(spark, real_files, small_dir, tmp_path):
+    rows = [
+        transaction(f"T{n}", f"C{n % 90}", float(n % 90), "2024-03-01T09:00:00", product_id=f"P{n}")
+        for n in range(60_000)
+    ]
+    (tmp_path / "in" / "levels.csv").write_text(csv_text(rows))
+    answers = score_uploads_with_refit(spark, real_files, small_dir, str(tmp_path / "out")).orderBy("upload_id")
+    expected = [("bad_records", 0), ("ok", 60_000), ("one_class", 0)]
+    assert [(row.status, row.scored_count) for row in answers.collect()] == expected

@@ -9,18 +9,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from txrisk.plans.batch_scoring import score_batch
+from txrisk.plans.batch_scoring import backfill_scores, score_batch, score_csv_batch
 from txrisk.plans.feature_selection import screen_variables, select_informative_features
 from txrisk.plans.maintenance import export_history, refresh_customers, revise_bin_rules, upsert_history
 from txrisk.plans.model_training import TrainedModel, train_forest, train_logistic
 from txrisk.plans.outcome_model import split_by_customer, train_outcome_model
 from txrisk.plans.prepared_features import prepare_features
 from txrisk.plans.profile_report import publish_profile
+from txrisk.plans.scorecard_upkeep import backtest_scorecard, fit_bins, refit_scorecard
 from txrisk.plans.train_and_score import train_and_score, train_scorecard
 from txrisk.plans.training_set import build_holdout_training_set, build_training_set
 from txrisk.plans.uploads import ingest_uploads, score_uploads, score_uploads_with_refit
 from txrisk.session import build_session
 from txrisk.streaming.feed_monitors import track_bins, track_customers, track_days
+from txrisk.streaming.history_upsert import track_history
 from txrisk.streaming.runner import Pace
 from txrisk.streaming.upload_scoring import score_arriving_uploads
 
@@ -37,7 +39,12 @@ JOBS = (
     train_scorecard,
     train_outcome_model,
     train_and_score,
+    fit_bins,
+    refit_scorecard,
+    backtest_scorecard,
     score_batch,
+    score_csv_batch,
+    backfill_scores,
     ingest_uploads,
     score_uploads,
     score_uploads_with_refit,
@@ -49,6 +56,7 @@ JOBS = (
     track_customers,
     track_days,
     track_bins,
+    track_history,
 )
 
 # How a parameter of each type is given; parameters of other types keep their defaults.

@@ -1,12 +1,16 @@
-"""Score newly delivered transactions with a saved scorecard and what is known of their customers."""
+"""Score batches of transactions with a saved scorecard and what is known of their customers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators.deliveries import distinct_deliveries
+from txrisk.operators.past_measures import with_past_measures
 from txrisk.operators.scorecard import OUTCOME_COLUMNS
+from txrisk.schema import MEASURES, TIME
 from txrisk.sources.model_store import load_scorecard
-from txrisk.sources.storage import child, scratch_scope
-from txrisk.sources.tables import read_parquet, read_transactions, write_json_lines
+from txrisk.sources.storage import child, exists, is_file, scratch_scope
+from txrisk.sources.tables import read_parquet, read_transactions, write_json_lines, write_table
+from txrisk.sources.uploads import RECORD_KEY, ParsedUploads, read_uploads
 
 
 @scratch_scope()
@@ -20,3 +24,38 @@ def score_batch(spark: SparkSession, feed: str, history: str, model: str, output
     scored = scorecard.score(read_parquet(spark, feed), scorecard.describe_customers(read_transactions(spark, history)))
     answers = distinct_deliveries(scored, "transaction_id", "customer_id", *OUTCOME_COLUMNS)
     return write_json_lines(answers, child(output, "predictions"))
+
+
+@scratch_scope()
+def score_csv_batch(spark: SparkSession, files: str, history: str, model: str, output: str) -> DataFrame:
+    """Score plain transaction CSV files, with customer measures from the history and nothing refitted.
+
+    ``files`` is a CSV file, a folder or glob of them, or a table of uploads named ``*.parquet``. Replaces the JSON
+    lines in ``predictions`` under ``output``, and returns them: one per record, with its prediction or error. A
+    file that is empty or lacks columns gets one line, with ``record_no`` 0, and stops no other.
+    """
+    scorecard = load_scorecard(spark, model)
+    is_folder = exists(spark, files) and not is_file(spark, files)
+    if is_folder and not str(files).rstrip("/").endswith(".parquet"):
+        files = child(files, "*.csv")
+    parsed = ParsedUploads.parse(read_uploads(spark, files), ["transaction_id", *scorecard.input_columns])
+
+    scored = scorecard.score(parsed.records(), scorecard.describe_customers(read_transactions(spark, history)))
+    answers = scored.select(*RECORD_KEY, "transaction_id", "customer_id", *OUTCOME_COLUMNS)
+    refusals = parsed.unreadable_files().selectExpr("upload_id", "0 AS record_no", "status AS error")
+    return write_json_lines(answers.unionByName(refusals, allowMissingColumns=True), child(output, "predictions"))
+
+
+@scratch_scope()
+def backfill_scores(spark: SparkSession, history: str, model: str, output: str) -> DataFrame:
+    """Give each past transaction the score that it would have got then, from its customer's earlier ones alone.
+
+    Replaces the table ``backfilled_scores`` in ``output``, and returns it. A transaction without earlier ones has
+    the error ``no_history``.
+    """
+    scorecard = load_scorecard(spark, model)
+    rows = read_transactions(spark, history).select("transaction_id", TIME, *{"amount", *scorecard.input_columns})
+    described = scorecard.rank_scale.with_risk_score(with_past_measures(rows))
+    scored = scorecard.score_described(described.withColumn("error", F.when(F.isnull("frequency"), "no_history")))
+    columns = ["transaction_id", "customer_id", TIME, *MEASURES, "risk_score", *OUTCOME_COLUMNS]
+    return write_table(scored.select(*columns), output, "backfilled_scores")

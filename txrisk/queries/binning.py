@@ -12,6 +12,7 @@ from txrisk.operators.label_counts import bin_counts, check_both_labels, value_c
 from txrisk.operators.scorecard import encoded_features
 from txrisk.plans.feature_selection import screen_variables, select_informative_features
 from txrisk.plans.maintenance import revise_bin_rules
+from txrisk.plans.scorecard_upkeep import fit_bins
 from txrisk.plans.training_set import build_holdout_training_set, build_training_set
 from txrisk.queries.inputs import history, history_path, history_with_outcome, outcomes_path, train_rows
 from txrisk.schema import CATEGORICALS, LABEL, MEASURES, MODEL_FEATURES, TRANSACTION_FEATURES
@@ -81,8 +82,7 @@ def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A review of the revised break lists: each bin's share and default rate, and each feature's trend."""
-    stored = saved_table(spark, data_dir, "bin_rules")
-    revised = bin_rules.merge_rules(bin_rules.rule_set(stored), bin_rules.rule_set(stored, "revised"))
+    revised = bin_rules.with_revision(saved_table(spark, data_dir, "bin_rules"), "revised")
     rules = bin_rules.rules_from_table(revised, [*TRANSACTION_FEATURES, "txn_value"])
     return woe.bin_report(bin_counts(_named_outcome_rows(spark, data_dir), "defaulted", rules))
 
@@ -170,3 +170,8 @@ def training_set_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(*built.features).cast("array<double>").alias("woe_values"),
         LABEL,
     )
+
+
+def bin_fitting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bin of the twelve break lists that are fitted against the proxy label and stored, with its WoE."""
+    return fit_bins(spark, history_path(data_dir), scratch_folder(spark))

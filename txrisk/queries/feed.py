@@ -10,6 +10,7 @@ from txrisk.schema import TIME
 from txrisk.sources.storage import scratch_folder
 from txrisk.sources.tables import read_parquet
 from txrisk.streaming.feed_monitors import track_bins, track_customers, track_days
+from txrisk.streaming.history_upsert import track_history
 
 
 def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,8 @@ def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deliveries fill the saved bins, once the whole feed has been taken in as a stream."""
     return track_bins(spark, feed_path(data_dir), data_dir, scratch_folder(spark))
+
+
+def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged history with each customer's measures, once the whole feed has been applied as a stream."""
+    return track_history(spark, history_path(data_dir), feed_path(data_dir), scratch_folder(spark)).drop("received_at")

@@ -47,3 +47,8 @@ DELIVERED_BIN_COUNTS = f"""
 WITH {DELIVERIES}, {BASE_RULES}, {bins("deliveries", TRANSACTION_FEATURES)}
 SELECT feature, bin_no, count_0 AS row_count, count_0 / (SELECT count(*) FROM deliveries) AS row_share FROM bins
 """
+
+MERGED_HISTORY_WITH_MEASURES = f"""
+WITH {MERGED_HISTORY}, {measures("merged")}
+SELECT merged.*, recency, frequency, monetary, stability FROM merged LEFT JOIN measures USING (customer_id)
+"""

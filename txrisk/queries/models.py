@@ -7,9 +7,10 @@ from txrisk.operators.forest_search import search_forests
 from txrisk.operators.metrics import evaluate, score_steps
 from txrisk.plans.model_training import train_forest, train_logistic
 from txrisk.plans.outcome_model import train_outcome_model
+from txrisk.plans.scorecard_upkeep import refit_scorecard
 from txrisk.queries.inputs import history_path, model_rows, outcomes_path, train_rows
-from txrisk.schema import LABEL
-from txrisk.sources.model_store import load_weights
+from txrisk.schema import LABEL, WOE_SUFFIX
+from txrisk.sources.model_store import load_weights, saved_table
 from txrisk.sources.storage import scratch_folder
 from txrisk.sources.tables import table_path
 
@@ -19,7 +20,7 @@ _METRICS = ("row_count", "positives", "tp", "fp", "tn", "fn", "accuracy", "hard_
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and feature weights of the L1 logistic model fitted on train."""
-    return models.weights_table(spark, models.logistic_weights(models.fit_logistic(train_rows(spark, data_dir))))
+    return models.weights_table(spark, models.fit_logistic(train_rows(spark, data_dir)).weights)
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,10 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of default, learned from the observed outcomes of 70% of them."""
     return train_outcome_model(spark, history_path(data_dir), outcomes_path(data_dir), scratch_folder(spark))
+
+
+def scorecard_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms, WoE values and weights of the scorecard that is refitted on the revised break lists, as saved."""
+    path = refit_scorecard(spark, history_path(data_dir), outcomes_path(data_dir), data_dir, scratch_folder(spark))
+    bins = saved_table(spark, path, "saved_woe").selectExpr(f"feature || '{WOE_SUFFIX}' AS term", "bin_no", "woe")
+    return bins.join(saved_table(spark, path, "saved_weights"), "term", "right")

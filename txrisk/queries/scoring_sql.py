@@ -1,6 +1,15 @@
 """What reading uploads and scoring with the saved model return, in DuckDB's dialect."""
 
-from txrisk.queries.shared_sql import BASE_RULES, DELIVERIES, HISTORY, KNOT_SCORE, measures, probability, saved_woe
+from txrisk.queries.shared_sql import (
+    BASE_RULES,
+    DELIVERIES,
+    HISTORY,
+    KNOT_SCORE,
+    labels,
+    measures,
+    probability,
+    saved_woe,
+)
 from txrisk.schema import MODEL_FEATURES, TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'
@@ -109,3 +118,53 @@ UPLOADS_SCORED_WITH_HISTORY = f"""
 WITH {_UPLOADS}, {HISTORY}, {measures("history")},
 {_scored("records", "customer_id", "upload_id, record_no, transaction_id", earlier_error="error")}
 """
+
+CSV_FILES_SCORED = f"""
+WITH {_UPLOADS}, {HISTORY}, {measures("history")},
+{_scored("records", "customer_id", "upload_id, record_no, transaction_id, customer_id", earlier_error="error")}
+UNION ALL BY NAME
+SELECT upload_id, 0 AS record_no, status AS error FROM verdicts WHERE status NOT IN ('ok', 'bad_records')
+"""
+
+BACKFILLED_SCORES = f"""
+WITH {HISTORY}, {BASE_RULES},
+described AS MATERIALIZED (
+    SELECT *, (moment - max(moment) OVER past) // 86400000000 AS recency,
+           if(moment IS NULL, NULL, nullif(count(moment) OVER past, 0)) AS frequency,
+           if(frequency > 0, round(coalesce(sum(amount::DECIMAL(38, 9)) OVER past, 0)::DOUBLE, 6), NULL) AS monetary,
+           if(frequency > 0, round(coalesce(stddev_samp(amount) OVER past, 0), 6), NULL) AS stability
+    FROM (SELECT *, if(customer_id IS NULL, NULL, epoch_us(transaction_start_time)) AS moment FROM history)
+    WINDOW past AS (PARTITION BY customer_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+ranked AS (SELECT *, {KNOT_SCORE} AS risk_score FROM described),
+scored AS (SELECT *, {probability(_TERMS)} AS probability FROM ranked)
+SELECT transaction_id, customer_id, transaction_start_time, recency, frequency, monetary, stability, risk_score,
+       probability, (probability > 0.5)::INT AS prediction,
+       CASE WHEN frequency IS NULL THEN 'no_history' WHEN amount IS NULL THEN 'missing_feature' END AS error
+FROM scored
+"""
+
+SCORECARD_BACKTEST = f"""
+WITH {HISTORY}, {measures("history")}, {labels("history")},
+means AS (
+    SELECT customer_id, round(avg(probability), 9) AS mean
+    FROM (WITH {_scored("history", "customer_id", "customer_id")}) WHERE error IS NULL GROUP BY customer_id
+),
+tested AS MATERIALIZED (
+    SELECT defaulted, unnest(['scorecard', 'risk_score']) AS score_name, unnest([mean, risk_score]) AS score,
+           unnest([(mean > 0.5)::INT, risk_label]) AS predicted
+    FROM means JOIN labels USING (customer_id) JOIN customer_outcomes USING (customer_id) WHERE defaulted IS NOT NULL
+),
+shares AS (
+    SELECT *, sum(defaulted) OVER above / nullif(sum(defaulted) OVER every, 0) AS tpr,
+           sum(1 - defaulted) OVER above / nullif(sum(1 - defaulted) OVER every, 0) AS fpr,
+           sum(defaulted) OVER (PARTITION BY score_name, score) / nullif(sum(defaulted) OVER every, 0) AS tied
+    FROM tested WINDOW every AS (PARTITION BY score_name), above AS (PARTITION BY score_name ORDER BY score DESC)
+)
+SELECT score_name, count(score) AS customer_count,
+       count(*) FILTER (defaulted = 1 AND predicted = 1) AS tp, count(*) FILTER (defaulted = 0 AND predicted = 1) AS fp,
+       count(*) FILTER (defaulted = 0 AND predicted = 0) AS tn, count(*) FILTER (defaulted = 1 AND predicted = 0) AS fn,
+       avg((defaulted = predicted)::INT) AS accuracy, avg(tpr - tied / 2) FILTER (defaulted = 0) AS auc,
+       max(abs(tpr - fpr)) AS ks
+FROM (VALUES ('scorecard'), ('risk_score')) names(score_name) LEFT JOIN shares USING (score_name) GROUP BY score_name
+"""
