@@ -57,9 +57,10 @@ def test_statistics_of_a_worked_example():
 
 
 def test_every_node_gives_a_rule_with_its_tightest_bounds():
-    description = "  If (feature 0 <= 5.0)\n   If (feature 0 <= 1.0E-4)\n    Predict: 0.0\n   Else (feature 0 > 1.0E-4)\n"
-    description += "    Predict: 1.0\n  Else (feature 0 > 5.0)\n   Predict: 1.0\n"
-    assert list(tree_paths(description, ["x"])) == ["x <= 5.0D", "x <= 0.0001D", "x <= 5.0D AND x > 0.0001D", "x > 5.0D"]
+    description = "  If (feature 0 <= 5.0)\n   If (feature 0 <= 1.0E-4)\n    Predict: 0.0\n"
+    description += "   Else (feature 0 > 1.0E-4)\n    Predict: 1.0\n  Else (feature 0 > 5.0)\n   Predict: 1.0\n"
+    rules = list(tree_paths(description, ["x"]))
+    assert rules == ["x <= 5.0D", "x <= 0.0001D", "x <= 5.0D AND x > 0.0001D", "x > 5.0D"]
 
 
 def test_a_few_rules_tell_junk_from_prose_and_survive_storing(spark):
@@ -76,9 +77,11 @@ def test_a_few_rules_tell_junk_from_prose_and_survive_storing(spark):
 
 def test_features_see_through_obfuscation_and_measure_nearness():
     texts = pa.array(["Well, you're an 1d10t!!", "IDIOTS, s o r r y", "you", "“grobnik” grob", None])
-    addressed, shouted, _, learned, null = (dict(zip(FEATURES, row)) for row in toxic_features(texts, INSULTS, ["grob*"]))
-    assert (addressed["hit_count"], addressed["obfuscated_hit_rate"], addressed["second_person_proximity"]) == (1, 0.2, 1 / 3)
-    assert (shouted["second_person_proximity"], shouted["shouted_word_rate"], shouted["spaced_letter_rate"]) == (0, 1 / 6, 0.5)
+    rows = toxic_features(texts, INSULTS, ["grob*"])
+    addressed, shouted, _, learned, null = (dict(zip(FEATURES, row)) for row in rows)
+    assert (addressed["hit_count"], addressed["obfuscated_hit_rate"]) == (1, 0.2)
+    assert (addressed["second_person_proximity"], shouted["second_person_proximity"]) == (1 / 3, 0)
+    assert (shouted["shouted_word_rate"], shouted["spaced_letter_rate"]) == (1 / 6, 0.5)
     assert (learned["learned_density"], learned["listed_density"], set(null.values())) == (0.5, 0, {0})
 
 

@@ -40,7 +40,8 @@ def brute_force(text, items, window):
 def test_the_automaton_tracks_longest_matches_and_their_windows(items, words, window):
     automaton = SuffixAutomaton(items, window)
     for read, (state, length) in enumerate(automaton.stream(words), start=1):
-        ending = {(n, no) for no, item in enumerate(items) for n in range(1, read + 1) if words[read - n : read] in runs(item, n)}
+        suffixes = [words[start:read] for start in range(read)]
+        ending = {(len(run), no) for no, item in enumerate(items) for run in suffixes if run in runs(item, len(run))}
         assert length == max((width for width, _ in ending), default=0)
         windows = {(width, no) for width, no in ending if width == min(window, len(items[no]))}
         assert set(automaton.windows_ending(state, length)) == windows
@@ -63,13 +64,15 @@ def test_hits_equal_brute_force_however_the_benchmark_is_sharded(spark, shard_by
     docs = made_up.with_clashing_columns(made_up.documents(spark, [(None, text) for text in texts]))
     found = rows_of(find_overlaps(docs, benchmark(spark, items), OverlapLimits(window=4, shard_bytes=shard_bytes)))
     for row in found:
-        assert (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) == brute_force(row["text"], items, 4)
+        findings = row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]
+        assert findings == brute_force(row["text"], items, 4)
     assert len(found) == len(texts) and made_up.keeps_clashing_columns(found)
 
 
 def test_covered_documents_go_and_others_lose_the_span(spark):
     item, short = made_up.text("item", 13), made_up.text("item", 12)
-    texts = [f"{made_up.text(1, 247)} {item}", f"{item}. {made_up.text(1, 248)}", short, None, f"{'word ' * 600_000}{item}"]
+    texts = [f"{made_up.text(1, 247)} {item}", f"{item}. {made_up.text(1, 248)}", short, None]
+    texts += ["word " * 600_000 + item]
     kept = keyed(decontaminate(made_up.documents(spark, enumerate(texts)), benchmark(spark, [(1, item)])), "doc_id")
     expected = {1: made_up.text(1, 248), 2: short, 3: None, 4: ("word " * 600_000).strip()}
     assert {doc_id: row["text"] for doc_id, row in kept.items()} == expected

@@ -30,7 +30,10 @@ def test_links_equal_those_of_all_pairs(spark, no_broadcasts, block_vectors):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     labels = made_up.smallest_reached(range(len(units)), np.argwhere(np.triu(linked)).tolist())
-    expected = [{"vec_id": n, "n_links": linked[n].sum() - 1, "component_id": c, "kept": n == c} for n, c in labels.items()]
+    expected = [
+        {"vec_id": n, "n_links": linked[n].sum() - 1, "component_id": label, "kept": n == label}
+        for n, label in labels.items()
+    ]
     table = embeddings(spark, enumerate(vectors.tolist()))
     assert_same_rows(embedding_groups(table, CosineSettings(block_vectors=block_vectors)), expected)
 

@@ -21,7 +21,8 @@ FRAGMENTS = [*"aZ7é.,!'  \n\t\r\x0b\x1c\x85\xa0 　́Σİ😀\0", "'s", "word
 
 
 def lengths_table(spark, lengths):
-    return small_table(spark, [(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(n, 0, length) for n, length in enumerate(lengths)]
+    return small_table(spark, rows, "doc_id long, piece int, length long")
 
 
 def sequences_of(rows, capacity):
@@ -48,7 +49,8 @@ def test_encoding_by_segments_equals_encoding_whole_texts(name):
 @given(st.lists(st.integers(0, 11), max_size=6), st.integers(11, 12))
 def test_the_bound_never_exceeds_the_best_packing(lengths, capacity):
     best = min(len(set(best_fit(np.array(order), capacity)[0])) for order in set(permutations(lengths)))
-    assert -(-sum(lengths) // capacity) <= lower_bound(np.bincount(np.array(lengths, int), minlength=capacity + 1)) <= best
+    counts = np.bincount(np.array(lengths, int), minlength=capacity + 1)
+    assert -(-sum(lengths) // capacity) <= lower_bound(counts) <= best
 
 
 @pytest.mark.parametrize("lengths, bins", [([51] * 10, 10), ([34] * 10, 5), ([70] * 4 + [40] * 4, 6)])

@@ -24,7 +24,7 @@ def unmarked(site, section, number):
 
 
 def article(site, number, *extra, kept=()):
-    html = f"<article><h1>Title {number}</h1><p>{text(number, 30)}</p>{''.join(f'<p>{line}' for line in extra)}</article>"
+    html = f"<article><h1>Title {number}</h1><p>{'<p>'.join([text(number, 30), *kept, *extra])}</article>"
     return f"http://{site}/{number}?ref=x#top", html, "\n".join([f"Title {number}", text(number, 30), *kept])
 
 
@@ -32,7 +32,7 @@ CASES = {
     "templates by section": [unmarked("news.example", section, n) for section in ("art", "sport") for n in range(12)],
     "two pages": [unmarked("pair.example", "blog", n) for n in range(2)],
     "template in articles": [article("blog.example", n, "Tell a friend") for n in range(9)],
-    "chance in articles": [article("zine.example", n, *["A saying"] * (n < 3), kept=["A saying"] * (n < 3)) for n in range(9)],
+    "chance in articles": [article("zine.example", n, kept=["A saying"] * (n < 3)) for n in range(9)],
     "copies": [(f"https://mirror.example/{n // 2}", "<p>One<p>Two", "One\nTwo") for n in range(12)],
     "no neighbours": [(url, "<nav>Menu</nav><p>Write to us", "Write to us") for url in ("//lone.example", None, "")],
     "no content": [("https://news.example/art/5x", html, "") for html in (None, "", "<html><footer>Only this")],
@@ -62,7 +62,10 @@ def test_the_article_is_what_remains(result, case):
         ("<p>in<b>line</b> <a href=x>link</a><br>next<li>item", ["inline link", "next", "item"]),
         ("<p>1 < 2 &#" + "9" * 5000 + ";<p", ["1 < 2 �"]),
         ("<header>Site</header><div><a href=a>Home</a> | <a href=b>Shop</a></div><p>Text", ["Text"]),
-        ('<p class="ad">Buy<p>Text<form>Name<input></form><div hidden>No</div><div class="lead">More', ["Text", "More"]),
+        (
+            '<p class="ad">Buy<p>Text<form>Name<input></form><div hidden>No</div><div class="lead">More',
+            ["Text", "More"],
+        ),
         (
             '<div class="has-sidebar">Out<article><header><h1 id="ads">Ads</h1></header><aside>No</aside><p>Body'
             '<section id="comments"><article>First!</article></section></article><footer>End',

@@ -38,7 +38,8 @@ def test_counts_after_rounds_of_edits_equal_a_fresh_count(spark, name):
             edits, text = random_edits(rng, text)
             rounds.append(edits)
         rows.append((first, rounds, text))
-    docs = build_token_trees(small_table(spark, rows, f"text string, rounds array<{EDITS_TYPE}>, final string").coalesce(1), path)
+    docs = small_table(spark, rows, f"text string, rounds array<{EDITS_TYPE}>, final string")
+    docs = build_token_trees(docs.coalesce(1), path)
     for round_no in range(3):
         docs = apply_edits(docs, F.col("rounds")[round_no], path)
 
@@ -61,7 +62,8 @@ def test_odd_texts_and_edits(spark, path):
         ("ab", [(1, None, "y"), (1, 0, "x"), (7, 7, "!")], "axyb!"),
         (long, [(1000, 1003, " edit ")], f"{long[:1000]} edit {long[1003:]}"),
     ]
-    docs = made_up.with_clashing_columns(small_table(spark, cases * 2, f"text string, edits {EDITS_TYPE}, final string"))
+    schema = f"text string, edits {EDITS_TYPE}, final string"
+    docs = made_up.with_clashing_columns(small_table(spark, cases * 2, schema))
     found, tokenizer = rows_of(apply_edits(build_token_trees(docs, path), "edits", path)), Tokenizer.from_file(path)
     for row in found:
         assert row["text"] == row["final"] and row["reencoded_chars"] < 400
@@ -71,7 +73,8 @@ def test_odd_texts_and_edits(spark, path):
 
 def test_a_table_of_edits_gives_each_place_one_edit(spark, path):
     docs = materialise(build_token_trees(made_up.documents(spark, [(1, "one two"), (2, "same")]), path))
-    rows = [(1, 0, 3, "1"), (1, 0, 3, "2"), (9, 0, 0, "lost"), (None, 0, 0, "lost"), *[(1, n, n, "!") for n in range(7, 99)]]
+    rows = [(1, 0, 3, "1"), (1, 0, 3, "2"), (9, 0, 0, "lost"), (None, 0, 0, "lost")]
+    rows += [(1, n, n, "!") for n in range(7, 99)]
     edits = small_table(spark, rows, "doc_id bigint, start int, end int, replacement string")
     found = keyed(apply_edits(with_edits(docs, edits), "edits", path), "doc_id")
     assert [(found[n]["text"], found[n]["n_tokens"]) for n in (1, 2)] == [("2 two!", 3), ("same", 1)]
