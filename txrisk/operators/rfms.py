@@ -119,7 +119,7 @@ def with_risk_score(
 ) -> DataFrame:
     """Add each measure's exact ``<measure>_rank`` and their sum, ``risk_score``, to a stored table.
 
-    The score is null if a rank is.
+    The score is null if a rank is. Measures by group come out of a join, so those are stored here first.
     """
     require_columns(customers, [*by, *rises_with])
     few_valued = [measure for measure in _FEW_VALUED if measure in rises_with]
