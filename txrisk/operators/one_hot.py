@@ -4,23 +4,34 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from txrisk.checks import collect_at_most, require_columns
+from txrisk.operators.ordering import with_running_sums
 from txrisk.operators.profile import level_counts
 from txrisk.schema import CATEGORICALS
 
+_LEVEL_ORDER = ("number", "level_name")
 
-def level_table(rows: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
-    """Each feature's non-null levels, numbered in the order of its type; level 0 is the dropped baseline."""
+
+def _levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's non-null levels as text, with the ``number`` by which those of a numeric feature sort."""
     levels = level_counts(rows, features).select(F.col("column_name").alias("feature"), "level_name")
     numeric = [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]
-    as_number = F.when(F.col("feature").isin(numeric), F.col("level_name").try_cast("double"))
-    level_no = F.row_number().over(Window.partitionBy("feature").orderBy(as_number, "level_name")) - 1
-    indicator_name = F.when(F.col("level_no") > 0, F.concat_ws("_", "feature", "level_name"))
-    return levels.withColumn("level_no", level_no).withColumn("indicator_name", indicator_name)
+    return levels.withColumn("number", F.when(F.col("feature").isin(numeric), F.col("level_name").try_cast("double")))
+
+
+def level_table(rows: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
+    """Each feature's non-null levels, numbered in the order of its type; level 0 is the dropped baseline."""
+    placed = with_running_sums(_levels(rows, features), ["feature"], _LEVEL_ORDER, place=F.lit(1))
+    return placed.selectExpr(
+        "feature",
+        "level_name",
+        "int(place - 1) AS level_no",
+        "if(place > 1, concat_ws('_', feature, level_name), NULL) AS indicator_name",
+    )
 
 
 @dataclass(frozen=True)
@@ -34,10 +45,10 @@ class OneHotVocabulary:
         cls, rows: DataFrame, features: Sequence[str] = CATEGORICALS, max_levels: int | None = None
     ) -> "OneHotVocabulary":
         """Learn the levels that occur in ``rows``. Each becomes a column; ``max_levels`` can guard against an id."""
-        table = level_table(rows, features)
+        table = _levels(rows, features).orderBy(*_LEVEL_ORDER)
         found = table.collect() if max_levels is None else collect_at_most(table, max_levels, "levels to encode")
         levels = {feature: [] for feature in features}
-        for row in sorted(found, key=lambda row: row.level_no):
+        for row in found:
             levels[row.feature].append(row.level_name)
         return cls(levels)
 

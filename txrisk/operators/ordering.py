@@ -78,6 +78,27 @@ def running_totals(
     )
 
 
+def with_running_sums(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **weights: Column
+) -> DataFrame:
+    """Add the sum of each weight up to and including the row, within its group, in any ``order`` without ties.
+
+    A weight of 1 numbers the rows. The ranges are those of Spark's own sort, and are stored so that a retried
+    task finds the same ones; ``rows`` may therefore be any aggregate.
+    """
+    ranges = rows.withColumns(weights).repartitionByRange(*by, *order)
+    ranged = materialise(ranges.withColumn("_range", F.spark_partition_id()))
+
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in weights])
+    openings = totals.withColumns({name: F.sum(name).over(earlier) for name in weights} | {"_opens": F.lit(True)})
+
+    in_range = Window.partitionBy(*by, "_range").orderBy(F.desc_nulls_last("_opens"), *order)
+    sums = {name: F.sum(name).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) for name in weights}
+    summed = ranged.unionByName(openings, allowMissingColumns=True).withColumns(sums)
+    return summed.where("_opens IS NULL").drop("_range", "_opens")
+
+
 def quantile(value: str, weight: str, share: float) -> Column:
     """An aggregate over ``running_totals``: the exact quantile, interpolated at position share * (n - 1)."""
     end = F.col(f"running_{weight}")
