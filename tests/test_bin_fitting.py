@@ -10,8 +10,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, rows_of, stored_rows
 from txrisk.checks import OneClassError
 from txrisk.operators import bin_search
-from txrisk.operators.bin_fitting import categorical_bins, fit_rules, monotonic_bins
+from txrisk.operators.bin_fitting import fit_rules, monotonic_bins
 from txrisk.operators.label_counts import check_both_labels, rebin, value_counts
+from txrisk.operators.level_groups import GroupingLimits, categorical_bins
 from txrisk.queries import binning
 from txrisk.schema import CATEGORICALS, MEASURES
 from txrisk.session import session_settings
@@ -68,6 +69,32 @@ def test_level_groups_match_brute_force(spark, folder):
     assert_same_rows(binning.categorical_bins(spark, folder), expected)
 
 
+@pytest.mark.parametrize("min_gain", [0.0, 0.1])
+def test_levels_spread_over_tasks_get_the_same_groups(spark, min_gain):
+    rng = random.Random(3)
+
+    def drawn(size, most):
+        rows = [rng.randint(1, most) for _ in range(size)]
+        return {f"level{number}": (n, rng.randint(0, n)) for number, n in enumerate(rows)}
+
+    features = {
+        (1, "varied"): drawn(60, 400) | {None: (900, 100)},
+        (2, "varied"): drawn(4, 400),
+        (1, "tied"): drawn(80, 2),
+        (1, "no events"): {level: (n, 0) for level, (n, _) in drawn(30, 9).items()},
+        (1, "dominated"): drawn(20, 3) | {"busy": (10_000, 0)},
+    }
+    rows = [(*key, None, level, *pair) for key, levels in features.items() for level, pair in levels.items()]
+    counts = small_table(spark, rows, f"batch int, {COUNTS_DDL}")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(categorical_bins(counts, ["batch"], GroupingLimits(min_gain=min_gain), levels_per_task=5))
+    assert sorted((row["batch"], row["feature"], row["level_name"], row["bin_no"]) for row in found) == sorted(
+        (*key, *placed)
+        for key, levels in features.items()
+        for placed in brute_force.level_groups(levels, min_gain=min_gain).items()
+    )
+
+
 def test_pooling_then_testing_on_a_worked_example(spark):
     rows = [("x", float(value), None, 100, events) for value, events in enumerate([10, 30, 20, 26, 60], 1)]
     bins = monotonic_bins(small_table(spark, rows, COUNTS_DDL)).orderBy("bin_no").collect()

@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.bin_fitting import categorical_bins, monotonic_bins
+from txrisk.operators.bin_fitting import monotonic_bins
 from txrisk.operators.bin_rules import MISSING_BIN
 from txrisk.operators.columns import name_pricing_strategies
 from txrisk.operators.joins import lookup_join, with_group_values
 from txrisk.operators.label_counts import value_counts
+from txrisk.operators.level_groups import categorical_bins
 from txrisk.operators.models import with_predictions
 from txrisk.operators.rfms import customer_measures, label_measures, with_customer_columns
 from txrisk.operators.scorecard import encoded_features

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import bin_fitting, bin_rules, rfms, woe
+from txrisk.operators import bin_fitting, bin_rules, level_groups, rfms, woe
 from txrisk.operators.columns import name_pricing_strategies
 from txrisk.operators.deliveries import distinct_deliveries
 from txrisk.operators.label_counts import bin_counts, check_both_labels, value_counts, weighted_bin_counts
@@ -46,7 +46,7 @@ def categorical_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical's levels grouped by observed default rate; the groups are stored as break lists."""
     counts = value_counts(_named_outcome_rows(spark, data_dir), "defaulted", categorical=CATEGORICALS)
     output = scratch_folder(spark)
-    levels = write_table(bin_fitting.categorical_bins(check_both_labels(materialise(counts))), output, "levels")
+    levels = write_table(level_groups.categorical_bins(check_both_labels(materialise(counts))), output, "levels")
     rules = bin_fitting.category_rules(levels, CATEGORICALS)
     write_small_table(bin_rules.rules_to_table(spark, rules), output, "bin_rules")
     return levels
