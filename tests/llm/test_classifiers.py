@@ -9,7 +9,7 @@ from txrisk.llm import queries
 from txrisk.llm.labelled import training_sample
 from txrisk.llm.quality_rules import RuleEnsemble, fit_quality_rules, score_quality, tree_paths
 from txrisk.llm.text_statistics import text_statistics
-from txrisk.llm.toxic_features import FEATURES, INSULTS, toxic_features
+from txrisk.llm.toxic_features import FEATURES, INSULTS, text_terms, toxic_features
 from txrisk.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
 from txrisk.sources.tables import small_table
 
@@ -85,13 +85,20 @@ def test_features_see_through_obfuscation_and_measure_nearness():
     assert (learned["learned_density"], learned["listed_density"], set(null.values())) == (0.5, 0, {0})
 
 
+def test_a_passing_mention_is_no_term_of_a_text_unless_it_is_listed():
+    filler = " ka" * 300
+    texts = pa.array([f"grob idiot{filler}", f"groba grobe{filler}", "grob", None])
+    found = [set(terms) for terms in text_terms(texts, ["idiot"]).to_pylist()]
+    assert found == [{"idiot", "ka"}, {"gro*", "grob*", "ka"}, {"grob", "gro*"}, set()]
+
+
 def test_unknown_insults_are_learned_from_labels_and_survive_storing(spark, tmp_path):
     def written(n):
         return f"{made_up.text(n, 40)} {f'grob{made_up.text(-n, 1)}' if n % 4 == 0 else 'kalo'}"
 
     docs = made_up.documents(spark, [(n, written(n)) for n in range(500)])
     model = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]), ToxicitySettings((), trees=5))
-    assert list(model.learned_terms) == ["gro*"]
+    assert list(model.learned_terms) == ["grob*"]
     model.save(spark, str(tmp_path))
     kept = drop_toxic(docs, ToxicityModel.load(spark, str(tmp_path)))
     assert keyed(kept, "doc_id").keys() == {n for n in range(500) if n % 4}

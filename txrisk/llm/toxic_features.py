@@ -51,6 +51,9 @@ _OBFUSCATED = r"[013457@$!*]\pL|\pL[013457]$"
 _STEM_LENGTHS = range(3, 11)
 _PEAK_WORDS = 50
 
+# A term that matches less than one in this many words is a passing mention, and says nothing about its text.
+_WORDS_PER_MENTION = 200
+
 
 def _plain(written: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words in lower case with their lookalikes undone, and which of them had any."""
@@ -73,8 +76,8 @@ def _matches(words: pa.Array, lexicon: Sequence[str]) -> np.ndarray:
     return found
 
 
-def text_terms(texts: pa.Array) -> pa.Array:
-    """The distinct terms that match some word of each text."""
+def text_terms(texts: pa.Array, listed: Sequence[str] = ()) -> pa.Array:
+    """The distinct terms of each text: those that it uses more than in passing, and any that are ``listed``."""
     words = Words.of(texts, _WORD_BYTES)
     codes, written = words.vocabulary()
     plain = _plain(written)[0].cast(pa.string())
@@ -86,8 +89,9 @@ def text_terms(texts: pa.Array) -> pa.Array:
     terms = pa.concat_arrays(forms).dictionary_encode()
 
     term_codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), len(plain))[:, codes]
-    pairs = np.sort(((words.text_numbers << 32) | term_codes)[term_codes >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    pairs, uses = np.unique(((words.text_numbers << 32) | term_codes)[term_codes >= 0], return_counts=True)
+    is_listed = _flags(pc.is_in(terms.dictionary, pa.array(listed, pa.string())))
+    pairs = pairs[(uses * _WORDS_PER_MENTION >= words.counts[pairs >> 32]) | is_listed[pairs & 0xFFFFFFFF]]
     offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
     return pa.LargeListArray.from_arrays(offsets, terms.dictionary.take(pairs & 0xFFFFFFFF))
 

@@ -1,6 +1,7 @@
 """Learning, from labelled texts in any language, the words and stems that mark the toxic ones."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ def learn_lexicons(sample: DataFrame, folds: int, listed: Sequence[str]) -> list
     """From a stored, bounded sample of (``text``, ``label``, ``fold``): a lexicon without each fold, then a full one.
 
     Terms are chosen greedily, each for the toxic texts that neither ``listed`` nor an earlier term explains. So the
-    ordinary words of a much-copied toxic text stay out.
+    ordinary words of a much-copied toxic text stay out. A passing mention in a long text counts neither for nor
+    against a term; it is left to the trees to tell such a density from an abusive one.
     """
     spark = sample.sparkSession
-    terms_of = text_udf(spark, text_terms, "array<string>")
+    terms_of = text_udf(spark, partial(text_terms, listed=listed), "array<string>")
 
     def with_terms(texts: DataFrame) -> DataFrame:
         return texts.withColumn("text", terms_of("text")).withColumn("term", F.explode("text")).drop("text")
@@ -34,7 +36,9 @@ def learn_lexicons(sample: DataFrame, folds: int, listed: Sequence[str]) -> list
         F.sum("label").alias("toxic"), F.count("*").alias("texts"), F.array(*clean_by_fold).alias("clean")
     )
     likely = counts.where(F.expr(f"toxic >= {_MIN_GAIN} AND 2 * toxic > texts") | F.col("term").isin(list(listed)))
-    candidates = likely.orderBy(F.expr("texts - 2 * toxic"), F.length("term"), "term").limit(_MAX_CANDIDATES).collect()
+    # Of terms that the sample can't tell apart, the one with the most letters matches the fewest innocent words.
+    narrowest = F.length(F.btrim("term", F.lit("*"))).desc()
+    candidates = likely.orderBy(F.expr("texts - 2 * toxic"), narrowest, "term").limit(_MAX_CANDIDATES).collect()
     if not candidates:
         return [[] for _ in range(folds + 1)]
 
