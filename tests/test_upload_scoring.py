@@ -5,11 +5,12 @@ import pytest
 
 from tests import brute_force
 from tests.made_up_tables import csv_text
-from tests.support import assert_same_rows, keyed, sql_rows, stored_rows, transaction
+from tests.support import assert_same_rows, keyed, rows_of, sql_rows, stored_rows, transaction
 from txrisk.plans.batch_scoring import score_csv_batch
 from txrisk.plans.uploads import ingest_uploads, score_uploads, score_uploads_with_refit
 from txrisk.queries import scoring, scoring_sql
 from txrisk.queries.inputs import history_path
+from txrisk.streaming.upload_scoring import score_arriving_uploads
 
 
 def refit_predictions(records, weights) -> list | None:
@@ -106,3 +107,14 @@ def test_a_file_with_a_level_per_record_holds_up_no_other(spark, real_files, sma
     answers = score_uploads_with_refit(spark, real_files, small_dir, str(tmp_path / "out")).orderBy("upload_id")
     expected = [("bad_records", 0), ("ok", 60_000), ("one_class", 0)]
     assert [(row.status, row.scored_count) for row in answers.collect()] == expected
+
+
+def test_the_stream_rejects_each_file_of_zero_bytes_once(spark, small_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "answers")
+    inbox.mkdir()
+    for name in ("first one.csv", "second.csv"):
+        (inbox / name).touch()
+        answers = score_arriving_uploads(spark, f"{inbox}/*.csv", f"{small_dir}/txn_history.parquet", small_dir, output)
+    rejected = rows_of(spark.read.json(f"{output}/rejected"))
+    found = sorted((row["batch_no"], row["upload_id"].rpartition("/")[2], row["status"]) for row in rejected)
+    assert found == [(0, "first one.csv", "empty"), (1, "second.csv", "empty")] and answers.isEmpty()

@@ -42,17 +42,18 @@ def files_as_uploads(reader: DataFrameReader | DataStreamReader, pattern: str) -
     return files.selectExpr("path AS upload_id", "make_valid_utf8(string(content)) AS csv_text")
 
 
-def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Parquet table of uploads, or real files given by a path or glob that ends in ``.csv``.
+def zero_byte_uploads(spark: SparkSession, pattern: str) -> DataFrame:
+    """The matching files that Spark lists but doesn't read, as uploads with an empty text."""
+    uploads = files_as_uploads(spark.read, pattern)
+    listed = [(unquote(uri).replace(":///", ":/", 1), "") for uri in uploads.inputFiles()]
+    return small_table(spark, listed, "upload_id string, csv_text string").join(uploads, "upload_id", "left_anti")
 
-    A file of zero bytes, which Spark lists but doesn't read, is an upload with an empty text.
-    """
+
+def read_uploads(spark: SparkSession, location: str) -> DataFrame:
+    """Read a Parquet table of uploads, or real files, even empty ones, given by a path or glob ending in ``.csv``."""
     if not is_csv(location):
         return spark.read.parquet(location)
-    uploads = files_as_uploads(spark.read, location)
-    listed = [(unquote(uri).replace(":///", ":/", 1), "") for uri in uploads.inputFiles()]
-    unread = small_table(spark, listed, "upload_id string, csv_text string").join(uploads, "upload_id", "left_anti")
-    return uploads.unionByName(unread)
+    return files_as_uploads(spark.read, location).unionByName(zero_byte_uploads(spark, location))
 
 
 def _blocks(uploads: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.scorecard import OUTCOME_COLUMNS
 from txrisk.sources.model_store import load_scorecard
 from txrisk.sources.storage import child, exists, scratch_scope
-from txrisk.sources.tables import read_transactions, small_table, write_json_lines
-from txrisk.sources.uploads import RECORD_KEY, ParsedUploads
+from txrisk.sources.tables import is_csv, read_transactions, small_table, write_json_lines
+from txrisk.sources.uploads import RECORD_KEY, ParsedUploads, zero_byte_uploads
 from txrisk.streaming.runner import Pace, run_stream, stream_uploads
 
 _ANSWER_SCHEMA = "record_no int, transaction_id string, probability double, prediction int, error string"
@@ -24,12 +24,14 @@ def score_arriving_uploads(
     """
     scorecard = load_scorecard(spark, model)
     customers = scorecard.describe_customers(read_transactions(spark, history))
-    predictions = child(output, "predictions")
+    predictions, rejected = child(output, "predictions"), child(output, "rejected")
 
     def score(batch: DataFrame, batch_no: int) -> None:
+        if is_csv(uploads):
+            batch = batch.unionByName(_not_yet_rejected(zero_byte_uploads(spark, uploads), rejected, batch_no))
         parsed = ParsedUploads.parse(batch, ["transaction_id", *scorecard.input_columns])
         answers = scorecard.score(parsed.records(), customers).select(*RECORD_KEY, "transaction_id", *OUTCOME_COLUMNS)
-        write_json_lines(parsed.unreadable_files(), child(output, "rejected", f"batch_no={batch_no}"))
+        write_json_lines(parsed.unreadable_files(), child(rejected, f"batch_no={batch_no}"))
         write_json_lines(answers, child(predictions, f"batch_no={batch_no}"))
 
     arriving = stream_uploads(spark, uploads, pace)
@@ -39,3 +41,12 @@ def score_arriving_uploads(
     if not exists(spark, predictions):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).json(predictions, mode="FAILFAST").drop("batch_no")
+
+
+def _not_yet_rejected(uploads: DataFrame, rejected: str, batch_no: int) -> DataFrame:
+    """The uploads that no earlier batch has reported. A batch that is repeated reports its own again."""
+    spark = uploads.sparkSession
+    if not exists(spark, rejected):
+        return uploads
+    reported = spark.read.schema("upload_id string, batch_no bigint").json(rejected).where(f"batch_no < {batch_no}")
+    return uploads.join(reported, "upload_id", "left_anti")
