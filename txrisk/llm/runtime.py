@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, wraps
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from txrisk.session import session_settings
-from txrisk.sources.storage import materialised, scratch_file
+from txrisk.sources.storage import materialised, scratch_file, scratch_folder
 
 # Text is handled this much at a time, which bounds a task's memory and keeps its arrays in the CPU's caches.
 SLICE_BYTES = 2**21
@@ -66,6 +66,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The union of tables that are stored one after another, so that only one has shuffle files at any time."""
+    folder = scratch_folder(spark)
+    with session_settings(spark, STEP_SETTINGS):
+        for part in parts:
+            part.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def worker_cache(build: Callable) -> Callable:
     """Keep a function's last result in a Python worker, from task to task, until another ``text_udf`` runs there."""
     _worker_caches.append(lru_cache(maxsize=1)(build))
