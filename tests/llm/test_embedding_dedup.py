@@ -19,8 +19,8 @@ def test_the_query_matches_its_sql(spark, data_dir):
     assert_same_rows(queries.embedding_duplicates(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("block_vectors", [100, 5000])
-def test_links_equal_those_of_all_pairs(spark, no_broadcasts, block_vectors):
+@pytest.mark.parametrize("block_vectors, tiles_per_pass", [(100, 2), (100, 50), (250, 1), (5000, 2)])
+def test_links_equal_those_of_all_pairs(spark, no_broadcasts, block_vectors, tiles_per_pass):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1200, 16)) * np.geomspace(3, 0.6, 16)
     vectors[:300] = vectors[0] + rng.normal(size=(300, 16)) * 0.4
@@ -35,7 +35,8 @@ def test_links_equal_those_of_all_pairs(spark, no_broadcasts, block_vectors):
         for n, label in labels.items()
     ]
     table = embeddings(spark, enumerate(vectors.tolist()))
-    assert_same_rows(embedding_groups(table, CosineSettings(block_vectors=block_vectors)), expected)
+    settings = CosineSettings(block_vectors=block_vectors, tiles_per_pass=tiles_per_pass)
+    assert_same_rows(embedding_groups(table, settings), expected)
 
 
 def test_odd_vectors(spark):

@@ -4,7 +4,8 @@ Unit vectors are rotated so that the leading dimensions hold most of their lengt
 those first; the rest can contribute at most the product of the two suffix norms, and pairs drop out as soon as
 that can't reach the threshold. Vectors too far apart on the first component never share a tile.
 
-No link is missed, so the work is quadratic where the vectors have no dominant direction.
+No link is missed, so the work is quadratic where the vectors have no dominant direction. To bound the disk in use,
+tiles are compared in passes, each of which moves a few copies of every vector and stores what it finds.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.values import number_array
 from txrisk.llm.components import connected_components, smallest_reachable, with_components
-from txrisk.llm.runtime import multi_step, ship_package
+from txrisk.llm.runtime import multi_step, ship_package, stored_in_turn
 from txrisk.llm.words import offsets_of
 from txrisk.operators.joins import lookup_join
 from txrisk.sources.storage import materialise
@@ -43,14 +44,21 @@ _FINDINGS = "vec_id bigint, digest bigint, n_links bigint, linked_id bigint"
 
 @dataclass(frozen=True)
 class CosineSettings:
-    """Vectors link if their cosine reaches ``threshold``. A tile holds two blocks of about ``block_vectors``."""
+    """Vectors link if their cosine reaches ``threshold``.
+
+    A tile holds two blocks of about ``block_vectors``, which bounds memory. A pass sends a vector to at most
+    ``tiles_per_pass`` tiles, which bounds disk and the work that a lost executor undoes. Neither affects the result.
+    """
 
     threshold: float = 0.9
     block_vectors: int = 8192
+    tiles_per_pass: int = 2
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold <= 1:
             raise ValueError("The threshold of a cosine lies between -1 and 1")
+        if min(self.block_vectors, self.tiles_per_pass) < 1:
+            raise ValueError("Blocks and passes can't be empty")
 
 
 @multi_step
@@ -100,7 +108,9 @@ def _search(vectors: DataFrame, length: int, settings: CosineSettings) -> DataFr
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, key[0].as_py() == key[1].as_py(), shared_axes.value, settings.threshold)
 
-    return _into_tiles(vectors, axes[:, 0], settings).groupBy("low", "high").applyInArrow(compare, _FINDINGS)
+    passes = _passes(vectors, axes[:, 0], settings)
+    findings = (tiles.groupBy("low", "high").applyInArrow(compare, _FINDINGS) for tiles in passes)
+    return stored_in_turn(vectors.sparkSession, findings, _FINDINGS)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -139,10 +149,11 @@ def _cell(axis: np.ndarray) -> Column:
     return F.least(F.greatest(F.floor((component + 1) * _CELLS / 2), F.lit(0)), F.lit(_CELLS - 1))
 
 
-def _into_tiles(vectors: DataFrame, axis: np.ndarray, settings: CosineSettings) -> DataFrame:
+def _passes(vectors: DataFrame, axis: np.ndarray, settings: CosineSettings) -> Iterator[DataFrame]:
     """Cut the vectors into blocks along an axis, and copy each to a tile with every block within its reach.
 
     A cell that holds more than a block is split by hash. The table of cells is small whatever the data's size.
+    As in a round-robin tournament, two blocks meet in the pass that the sum of their numbers points to.
     """
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
     scaled = F.zip_with("embedding", F.array_repeat(largest, len(axis)), lambda value, scale: value / scale)
@@ -158,13 +169,19 @@ def _into_tiles(vectors: DataFrame, axis: np.ndarray, settings: CosineSettings)
         for cell in np.flatnonzero(counts).tolist()
     ]
     cells = small_table(vectors.sparkSession, layout, "cell long, start long, end long, near_start long, near_end long")
-    copies = placed.join(F.broadcast(cells), "cell").selectExpr(
+    blocked = placed.join(F.broadcast(cells), "cell").selectExpr(
         *vectors.columns,
         f"(start + pmod(digest, end - start)) DIV {size} AS block",
-        f"explode(sequence(near_start DIV {size}, (near_end - 1) DIV {size})) AS other",
+        f"near_start DIV {size} AS lowest",
+        f"(near_end - 1) DIV {size} AS last",
     )
+    partners = max((near_end - 1) // size - near_start // size + 1 for *_, near_start, near_end in layout)
+    passes = math.ceil(partners / settings.tiles_per_pass)
     sides = ["least(block, other) AS low", "greatest(block, other) AS high", "block <= other AS is_low"]
-    return copies.selectExpr(*vectors.columns, *sides)
+    for pass_no in range(passes):
+        due = blocked.withColumn("first", F.expr(f"lowest + pmod({pass_no} - block - lowest, {passes})"))
+        copies = due.where("first <= last").withColumn("other", F.explode(F.sequence("first", "last", F.lit(passes))))
+        yield copies.selectExpr(*vectors.columns, *sides)
 
 
 def staged(rotated: np.ndarray) -> list[np.ndarray]:
