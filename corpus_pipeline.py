@@ -1,21 +1,30 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences: ``run`` gives their plan, and ``write_sequences`` writes them.
 
 Each stage is a function of ``(spark, docs, data_dir)``, where ``data_dir`` holds the tables documents, labels and
 benchmark. All but the last return the columns that they were given, with ``n_chars`` kept true where text is cut.
 Null and empty texts pass through every filter that accepts an empty text, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.decontamination import find_overlaps
 from txrisk.llm.frames import restored, set_aside
 from txrisk.llm.minhash_dedup import drop_near_duplicates
-from txrisk.llm.queries import packing_plan, toxicity_model
+from txrisk.llm.packing import assemble_sequences, pack
+from txrisk.llm.queries import document_pieces, packing_plan, toxicity_model
+from txrisk.llm.resumable import run_folder, run_stages
 from txrisk.llm.runtime import multi_step
 from txrisk.llm.substring_dedup import remove_repeated_passages
 from txrisk.llm.toxicity import drop_toxic
-from txrisk.sources.tables import read_table
+from txrisk.session import build_session
+from txrisk.sources.tables import read_table, table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,14 +65,36 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the documents, each to the stored result of the one before."""
-    return _run_stages(read_table(spark, data_dir, "documents"), STAGES, data_dir)
+    return _chained(read_table(spark, data_dir, "documents"), STAGES, data_dir)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> dict[str, str]:
+    """Clean the documents and write the training sequences with their token ids; give each stage's location.
+
+    Every stage's table stays under ``output``. Called again on unchanged inputs, it continues after the last
+    finished stage; after a change to the code or the tokenizer, give it another ``output``.
+    """
+    filters = [(name, partial(stage, spark, data_dir=data_dir)) for name, stage in STAGES[:-1]]
+    stages = [*filters, ("packing", lambda docs: pack(document_pieces(docs))), ("sequences", assemble_sequences)]
+    folder = run_folder(spark, output, [table_path(data_dir, name) for name in INPUT_TABLES])
+    return run_stages(read_table(spark, data_dir, "documents"), stages, folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run ``write_sequences`` from the command line, and print where each stage's table lies."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data-dir", required=True, help=f"the folder with the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("--output", required=True, help="where the stages are kept; a rerun continues there")
+    options = vars(parser.parse_args(arguments))
+    for name, location in write_sequences(SparkSession.getActiveSession() or build_session(), **options).items():
+        print(name, location)
 
 
 @multi_step
-def _run_stages(docs: DataFrame, stages: list, data_dir: str) -> DataFrame:
+def _chained(docs: DataFrame, stages: list, data_dir: str) -> DataFrame:
     """Nested this way, a stage's stored input is removed as soon as its own result is stored."""
     *earlier, (_, stage) = stages
-    return stage(docs.sparkSession, _run_stages(docs, earlier, data_dir) if earlier else docs, data_dir)
+    return stage(docs.sparkSession, _chained(docs, earlier, data_dir) if earlier else docs, data_dir)
 
 
 def _for_cutting(docs: DataFrame) -> DataFrame:
@@ -76,3 +107,7 @@ def _with_new_text(work: DataFrame, text: str, changed: str) -> DataFrame:
     if "n_chars" in work.schema["_row"].dataType.names:
         outputs["n_chars"] = F.when(F.expr(changed), F.length(text)).otherwise(F.col("_row.n_chars"))
     return restored(work, **outputs)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,12 @@
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import made_up_text as made_up
 from tests.support import keyed, rows_of, stored_rows
+from txrisk.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER
+from txrisk.llm.tokens import tokenizer_file
 from txrisk.sources.storage import materialise
 from txrisk.sources.tables import small_table
 
@@ -60,6 +64,22 @@ def test_cuts_reach_the_packed_documents(results):
     assert {doc_id for doc_id, _ in pieces} == cleaned.keys() and pieces[8, 0]["length"] == 1
 
 
+def test_the_written_sequences_hold_every_cleaned_document_and_a_rerun_keeps_them(spark, small_dir, tmp_path, capsys):
+    corpus_pipeline.main(["--data-dir", small_dir, "--output", str(tmp_path)])
+    locations = dict(line.split(" ", 1) for line in capsys.readouterr().out.splitlines())
+    assert corpus_pipeline.write_sequences(spark, small_dir, str(tmp_path)) == locations
+
+    tokenizer, expected, found = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), [], []
+    for doc in rows_of(spark.read.parquet(locations["decontamination"])):
+        ids = [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, END_OF_DOCUMENT_ID]
+        expected += [(doc["doc_id"], ids[start : start + 4096]) for start in range(0, len(ids), 4096)]
+    for sequence in rows_of(spark.read.parquet(locations["sequences"])):
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        assert len(ids) <= 4096
+        found += zip(sequence["doc_ids"], (piece.tolist() for piece in np.split(ids, sequence["offsets"][1:])))
+    assert expected and sorted(found) == sorted(expected)
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     schemas = {"documents": SCHEMA, "labels": "doc_id bigint, toxic int", "benchmark": "item_id bigint, text string"}
     for name, schema in schemas.items():

@@ -65,10 +65,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, rules), _QUALITY_HOLDOUT, GOOD_QUALITY)
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of some documents, each closed by the end id, in pieces of at most 4,096."""
+    return token_pieces(docs.select("doc_id", "text"), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of some documents goes in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(document_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
