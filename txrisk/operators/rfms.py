@@ -4,7 +4,7 @@ Where no defaults have been observed, behaviour stands in for them: a customer w
 buys seldom, spends little and varies little ranks high on all four measures, and so counts as a high risk.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,7 @@ from txrisk.operators.customer_totals import (
 from txrisk.operators.joins import lookup_join, with_group_values
 from txrisk.operators.ordering import exact_quantiles, with_average_ranks
 from txrisk.schema import MEASURES, TIME
-from txrisk.sources.storage import materialise
+from txrisk.sources.storage import materialise, materialised
 from txrisk.sources.tables import small_table
 
 # Whether risk is taken to rise with each measure.
@@ -129,21 +129,33 @@ def with_risk_score(
 
 def with_risk_label(scored: DataFrame, by: Sequence[str] = (), share: float = 0.5) -> DataFrame:
     """Add ``score_cut``, the ``share`` quantile of the scores, and ``risk_label``: 1 strictly above it."""
-    scored = materialise(scored)
-    cut = exact_quantiles(scored, "risk_score", {"score_cut": share}, by, _SCORE_SPACING)
-    return with_group_values(scored, cut, by).withColumn("risk_label", F.expr("if(risk_score > score_cut, 1, 0)"))
+    return _labelled(materialise(scored), by, share)
 
 
 def label_measures(customers: DataFrame, by: Sequence[str] = (), share: float = 0.5) -> DataFrame:
     """Customers' four measures with their ``risk_score`` and ``risk_label``."""
-    columns = [*by, "customer_id", *MEASURES]
-    scored = with_risk_score(customers.select(*columns), by).select(*columns, "risk_score")
-    return with_risk_label(scored, by, share).drop("score_cut")
+    return _label_described(lambda: customers, by, share)
 
 
 def label_customers(transactions: DataFrame, share: float = 0.5) -> DataFrame:
     """From transactions to one row per customer: the four measures, ``risk_score`` and ``risk_label``."""
-    return label_measures(customer_measures(transactions), share=share)
+    return _label_described(lambda: customer_measures(transactions), (), share)
+
+
+def _label_described(describe: Callable[[], DataFrame], by: Sequence[str], share: float) -> DataFrame:
+    """Only the scores stay stored; the tables made to describe and rank the customers are removed."""
+    columns = [*by, "customer_id", *MEASURES]
+
+    @materialised
+    def scores() -> DataFrame:
+        return with_risk_score(describe().select(*columns), by).select(*columns, "risk_score")
+
+    return _labelled(scores(), by, share).drop("score_cut")
+
+
+def _labelled(stored: DataFrame, by: Sequence[str], share: float) -> DataFrame:
+    cut = exact_quantiles(stored, "risk_score", {"score_cut": share}, by, _SCORE_SPACING)
+    return with_group_values(stored, cut, by).withColumn("risk_label", F.expr("if(risk_score > score_cut, 1, 0)"))
 
 
 def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
