@@ -16,7 +16,7 @@ from txrisk.plans.model_training import TrainedModel, train_forest, train_logist
 from txrisk.plans.outcome_model import split_by_customer, train_outcome_model
 from txrisk.plans.prepared_features import prepare_features
 from txrisk.plans.profile_report import publish_profile
-from txrisk.plans.scorecard_upkeep import backtest_scorecard, fit_bins, refit_scorecard
+from txrisk.plans.scorecard_upkeep import backtest_scorecard, check_calibration, fit_bins, refit_scorecard
 from txrisk.plans.train_and_score import train_and_score, train_scorecard
 from txrisk.plans.training_set import build_holdout_training_set, build_training_set
 from txrisk.plans.uploads import ingest_uploads, score_uploads, score_uploads_with_refit
@@ -42,6 +42,7 @@ JOBS = (
     fit_bins,
     refit_scorecard,
     backtest_scorecard,
+    check_calibration,
     score_batch,
     score_csv_batch,
     backfill_scores,

@@ -117,6 +117,25 @@ def score_bands(steps: DataFrame, by: Sequence[str] = (), bands: int = 10) -> Da
     )
 
 
+def calibration_bands(rows: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """Predicted against observed defaults in equally wide bands of probability; a band without rows is absent.
+
+    ``z_score`` is the surplus of defaults over those predicted, in standard deviations of a model that is right;
+    null where every probability is 0 or 1. Scores of one sign in all bands point to a drifted intercept.
+    """
+    if bands < 1:
+        raise ValueError("There must be at least one band")
+    band_no = F.expr(f"int(least(floor(score * {bands}), {bands - 1})) AS band_no")
+    banded = _scored(rows, by).groupBy(*by, band_no)
+    return banded.agg(
+        F.count("*").alias("row_count"),
+        F.sum("pos").alias("default_count"),
+        F.avg("score").alias("predicted_rate"),
+        F.avg("pos").alias("default_rate"),
+        F.expr("try_divide(sum(pos - score), sqrt(sum(score * (1 - score)))) AS z_score"),
+    )
+
+
 def _ranking_figures() -> list[Column]:
     """Aggregates over score steps. Products of counts outgrow 64 bits, so they are doubles or decimals."""
     pairs = "CAST(max(total_pos) AS DOUBLE) * max(total_neg)"

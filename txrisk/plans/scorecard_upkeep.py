@@ -8,7 +8,7 @@ from txrisk.operators import bin_rules, rfms
 from txrisk.operators.bin_fitting import fit_rules
 from txrisk.operators.columns import name_pricing_strategies
 from txrisk.operators.label_counts import bin_counts, check_both_labels, rebin, value_counts, weighted_value_counts
-from txrisk.operators.metrics import confusion_counts, evaluate, score_steps
+from txrisk.operators.metrics import calibration_bands, confusion_counts, evaluate, score_steps
 from txrisk.operators.models import fit_logistic
 from txrisk.operators.outcomes import customers_with_outcome
 from txrisk.operators.rank_scale import rank_knots, scale_of
@@ -90,8 +90,7 @@ def backtest_scorecard(spark: SparkSession, history: str, outcomes: str, model:
     """
     scorecard, rows = model_store.load_scorecard(spark, model), read_transactions(spark, history)
     described = scorecard.describe_customers(rows)
-    mean = F.round(F.avg("probability"), _PROBABILITY_DECIMALS).alias("mean_probability")
-    means = scorecard.score(rows, described).groupBy("customer_id").agg(mean)
+    means = _mean_probabilities(scorecard.score(rows, described))
     ranked = rfms.label_measures(described).select("customer_id", "risk_score", "risk_label")
     known = read_parquet(spark, outcomes).select("customer_id", "defaulted")
     customers = write_table(ranked.join(means, "customer_id").join(known, "customer_id", "left"), output, "customers")
@@ -109,6 +108,28 @@ def backtest_scorecard(spark: SparkSession, history: str, outcomes: str, model:
     return write_table(figures.select(*by, *_COUNTS, "accuracy", "auc", "ks").fillna(0, _COUNTS), output, "backtest")
 
 
+@scratch_scope()
+def check_calibration(
+    spark: SparkSession, history: str, outcomes: str, model: str, output: str, bands: int = 10
+) -> DataFrame:
+    """Tell whether a saved scorecard's probabilities can be taken at face value, as pricing and provisions do.
+
+    Replaces the table ``calibration`` in ``output``, and returns it: per band of customers' mean probability, the
+    predicted and the observed default rate. Customers without a score or a known outcome are left out.
+    """
+    scorecard, rows = model_store.load_scorecard(spark, model), read_transactions(spark, history)
+    means = _mean_probabilities(scorecard.score(rows, scorecard.describe_customers(rows)))
+    known = read_parquet(spark, outcomes).select("customer_id", F.col("defaulted").alias(LABEL))
+    tested = means.withColumnRenamed("mean_probability", "probability").join(known, "customer_id")
+    figures = calibration_bands(tested, bands=bands).withColumnRenamed("row_count", "customer_count")
+    return write_table(figures, output, "calibration")
+
+
+def _mean_probabilities(scored: DataFrame) -> DataFrame:
+    mean = F.round(F.avg("probability"), _PROBABILITY_DECIMALS)
+    return scored.groupBy("customer_id").agg(mean.alias("mean_probability"))
+
+
 def _bin_contents(rules: DataFrame) -> DataFrame:
     """From stored rules: the ``lower_cut`` of each numeric bin but the first, and each ``level_group``."""
     cuts = rules.select("feature", F.posexplode("cuts").alias("bin_no", "lower_cut"))

@@ -144,12 +144,13 @@ SELECT transaction_id, customer_id, transaction_start_time, recency, frequency,
 FROM scored
 """
 
-SCORECARD_BACKTEST = f"""
-WITH {HISTORY}, {measures("history")}, {labels("history")},
-means AS (
+_MEAN_PROBABILITIES = f"""means AS (
     SELECT customer_id, round(avg(probability), 9) AS mean
     FROM (WITH {_scored("history", "customer_id", "customer_id")}) WHERE error IS NULL GROUP BY customer_id
-),
+)"""
+
+SCORECARD_BACKTEST = f"""
+WITH {HISTORY}, {measures("history")}, {labels("history")}, {_MEAN_PROBABILITIES},
 tested AS MATERIALIZED (
     SELECT defaulted, unnest(['scorecard', 'risk_score']) AS score_name, unnest([mean, risk_score]) AS score,
            unnest([(mean > 0.5)::INT, risk_label]) AS predicted
@@ -168,3 +169,11 @@ SELECT score_name, count(score) AS customer_count,
        max(abs(tpr - fpr)) AS ks
 FROM (VALUES ('scorecard'), ('risk_score')) names(score_name) LEFT JOIN shares USING (score_name) GROUP BY score_name
 """
+
+SCORECARD_CALIBRATION = f"""
+WITH {HISTORY}, {measures("history")}, {_MEAN_PROBABILITIES}
+SELECT least(floor(mean * 10), 9)::INT AS band_no, count(*) AS customer_count, sum(defaulted)::BIGINT AS default_count,
+       avg(mean) AS predicted_rate, avg(defaulted) AS default_rate,
+       (sum(defaulted) - sum(mean)) / nullif(sqrt(sum(mean * (1 - mean))), 0) AS z_score
+FROM means JOIN customer_outcomes USING (customer_id) WHERE defaulted IS NOT NULL GROUP BY band_no
+"""
