@@ -28,7 +28,17 @@ def article(site, number, *extra, kept=()):
     return f"http://{site}/{number}?ref=x#top", html, "\n".join([f"Title {number}", text(number, 30), *kept])
 
 
+def run_of_copies(site, count, stamped):
+    url, html, expected = unmarked(site, "blog", 5)
+    stamps = [[f"Visit {n}"] * stamped for n in range(count)]
+    copies = [(f"{url}?v={n}", "<p>".join([html, *own]), "\n".join([expected, *own])) for n, own in enumerate(stamps)]
+    return [unmarked(site, "blog", n) for n in (1, 2, 8, 9)] + copies
+
+
 CASES = {
+    "a run of copies": run_of_copies("same.example", 20, stamped=False),
+    "a run of near copies": run_of_copies("stamped.example", 80, stamped=True),
+    "near copies": [(f"//bare.example/{n}", f"<p>{text(0, 40)}<p>{n}", f"{text(0, 40)}\n{n}") for n in range(12)],
     "templates by section": [unmarked("news.example", section, n) for section in ("art", "sport") for n in range(12)],
     "two pages": [unmarked("pair.example", "blog", n) for n in range(2)],
     "template in articles": [article("blog.example", n, "Tell a friend") for n in range(9)],

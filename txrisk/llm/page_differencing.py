@@ -8,6 +8,7 @@ Pairing moves only hashes of lines. Pages are parsed a second time for their tex
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import compress
 from os.path import commonprefix
 
@@ -21,11 +22,15 @@ from txrisk.llm.frames import restored, set_aside, with_fields, with_row_numbers
 from txrisk.llm.html_lines import page_lines
 from txrisk.llm.runtime import multi_step, text_udf
 from txrisk.operators.joins import lookup_join
+from txrisk.session import task_count
 from txrisk.sources.storage import materialise
 
-# A page is compared with this many pages on either side of it.
+# A page is compared with this many pages on either side of it, not counting its copies.
 _NEIGHBOURS = 4
 
+# A page that finds copies among its neighbours looks this many times further, as often as it needs to.
+_WIDENING = 8
+
 # Without article markup, a line goes if most of this many nearest pages share it.
 _VOTERS = 3
 
@@ -73,8 +78,20 @@ def _template_lines(pages: DataFrame, pages_per_block: int) -> DataFrame:
     outlined = with_fields(pages.where(host != ""), outline("html")).where("length(outline) > 0")
     distinct = outlined.groupBy("url", "digest", "outline", "is_article").agg(F.count("*").alias("row_count"))
     located = materialise(distinct.withColumns({"host": host, "path": path}))
-    numbered = with_row_numbers(located, ["host", "path", "url", "digest"])
 
+    # A host's pages with the same lines are paired once, at the place of the first.
+    alike = located.groupBy("host", "outline", "is_article")
+    models = alike.agg(F.min(F.struct("path", "url", "digest")).alias("first"), F.count("*").alias("row_count"))
+    models = materialise(models.select("host", "outline", "is_article", "row_count", "first.*"))
+    numbered = with_row_numbers(models, ["host", "path", "url", "digest"]).drop("url", "digest")
+
+    flags = materialise(_compared(numbered, pages_per_block).where(F.array_contains("is_template", True)))
+    flagged = lookup_join(located, flags.drop("row_count"), ["host", "outline", "is_article"], key_counts=flags)
+    return flagged.select("url", "digest", "row_count", "is_template")
+
+
+def _compared(numbered: DataFrame, pages_per_block: int) -> DataFrame:
+    """The ``is_template`` flags of numbered pages, from the nearest pages on either side that are not copies."""
     # The pages at the edge of a block also visit the next one, as neighbours only.
     first, own, last = (F.expr(f"(row_no + {step}) DIV {pages_per_block}") for step in (-_NEIGHBOURS, 0, _NEIGHBOURS))
     around = Window.partitionBy("host", "block").orderBy("row_no")
@@ -85,10 +102,37 @@ def _template_lines(pages: DataFrame, pages_per_block: int) -> DataFrame:
             "after": F.collect_list(page).over(around.rowsBetween(1, _NEIGHBOURS)),
         }
     )
-    compare = text_udf(spark, _compare, "array<boolean>")
-    is_template = compare("outline", "is_article", "path", "before", "after").alias("is_template")
-    compared = paired.where(F.col("block") == own).select("url", "digest", "row_count", is_template)
-    return compared.where(F.array_contains("is_template", True))
+    paired = paired.where(F.col("block") == own).withColumns(
+        {f"more_{side}": F.size(side) == _NEIGHBOURS for side in ("before", "after")}
+    )
+    compare = text_udf(numbered.sparkSession, _compare, "array<boolean>")
+    is_template = compare("outline", "is_article", "path", "before", "after", "more_before", "more_after")
+    results, reach = [], _NEIGHBOURS
+    while True:
+        compared = paired.select(*numbered.columns, is_template.alias("is_template"))
+        results.append(materialise(compared.where("is_template IS NULL OR array_contains(is_template, true)")))
+        undecided = results[-1].where("is_template IS NULL").drop("is_template")
+        if undecided.isEmpty():
+            return reduce(DataFrame.union, results).drop("path", "row_no")
+        reach *= _WIDENING
+        paired = _with_neighbours_within(reach, undecided, numbered)
+
+
+def _with_neighbours_within(reach: int, pages: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Add the nearest pages within ``reach`` that are not copies, and whether the host may have more beyond it."""
+    spark, step = pages.sparkSession, F.col("step")
+    steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("step")
+    spread = pages.repartition(task_count(spark), "row_no").select("host", "row_no", "outline", steps)
+    others = numbered.select("host", F.col("row_no").alias("other_no"), F.struct("path", "outline").alias("page"))
+    pairs = spread.withColumn("other_no", F.col("row_no") + step).join(others, ["host", "other_no"])
+    judged = pairs.withColumn("is_copy", text_udf(spark, _are_copies, "boolean")("outline", "page.outline"))
+
+    sides = []
+    for side, distance in (("before", -step), ("after", step)):
+        different = F.collect_list(F.when((distance > 0) & ~F.col("is_copy"), F.struct(distance, "page")))
+        sides.append(F.slice(F.sort_array(different), 1, _NEIGHBOURS)["page"].alias(side))
+        sides.append((F.max(distance) == reach).alias(f"more_{side}"))
+    return pages.join(judged.groupBy("row_no").agg(*sides), "row_no")
 
 
 def _outlines(html: pa.Array) -> dict:
@@ -100,24 +144,44 @@ def _outlines(html: pa.Array) -> dict:
     }
 
 
-def _compare(*columns: pa.Array) -> list[np.ndarray]:
+def _compare(*columns: pa.Array) -> list[np.ndarray | None]:
     return [_template_flags(*page) for page in zip(*(column.to_pylist() for column in columns))]
 
 
-def _template_flags(outline: bytes, is_article: bool, path: str, before: list[dict], after: list[dict]) -> np.ndarray:
-    """Which lines of a page its neighbours share. The nearest has the longest common start of the path."""
+def _are_copies(outlines: pa.Array, others: pa.Array) -> list[bool]:
+    return [_vote(outline, other) is None for outline, other in zip(outlines.to_pylist(), others.to_pylist())]
+
+
+def _vote(outline: bytes, other: bytes) -> np.ndarray | None:
+    """Which lines of a page another shares, or None if that is a copy of it."""
     lines = np.frombuffer(outline, _LINE)
-    hashes, size = lines["hash"].tolist(), lines["size"].sum()
-    neighbours = sorted(
-        [*enumerate(before), *enumerate(after)], key=lambda at: (-len(commonprefix([path, at[1]["path"]])), at[0])
-    )
-    votes = []
-    for _, neighbour in neighbours:
-        shared = common_subsequence(hashes, np.frombuffer(neighbour["outline"], _LINE)["hash"].tolist())
-        if is_article and not shared.any():
-            return shared
-        if lines["size"][shared].sum() < _COPY_SHARE * size:
-            votes.append(shared)
+    shared = common_subsequence(lines["hash"].tolist(), np.frombuffer(other, _LINE)["hash"].tolist())
+    return shared if lines["size"][shared].sum() < _COPY_SHARE * lines["size"].sum() else None
+
+
+def _template_flags(
+    outline: bytes, is_article: bool, path: str, before: list[dict], after: list[dict], *more: bool
+) -> np.ndarray | None:
+    """Which lines of a page its neighbours share. The nearest has the longest common start of the path.
+
+    Gives None if copies leave a side short of neighbours, and there may be ``more`` pages on that side.
+    """
+    lines = np.frombuffer(outline, _LINE)
+    ranked, is_short = [], False
+    for neighbours, has_more in zip((before, after), more):
+        distance = 0
+        for neighbour in neighbours:
+            if (shared := _vote(outline, neighbour["outline"])) is None:
+                continue
+            if is_article and not shared.any():
+                return shared
+            ranked.append((-len(commonprefix([path, neighbour["path"]])), distance, shared))
+            distance += 1
+        is_short |= has_more and distance < _NEIGHBOURS
+    votes = [shared for _, _, shared in sorted(ranked, key=lambda vote: vote[:2])]
+    # Further neighbours can't delete a line from an article if one of these lacks it.
+    if is_short and (not is_article or np.all(votes, axis=0).any()):
+        return None
     if len(votes) < (_NEIGHBOURS if is_article else 1):
         return np.zeros(len(lines), bool)
     return np.all(votes, axis=0) if is_article else np.mean(votes[:_VOTERS], axis=0) > 0.5
