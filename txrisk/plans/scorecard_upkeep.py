@@ -75,7 +75,7 @@ def refit_scorecard(
 
     bins = check_both_labels(settled(bin_counts(labelled, LABEL, encoded_rules), MAX_BINS, "bins"))
     woe = woe_values(woe_table(bins))
-    fitted = fit_logistic(bin_rules.with_woe(labelled, encoded_rules, woe))
+    fitted = fit_logistic(materialise(bin_rules.with_woe(labelled, encoded_rules, woe).select(*MODEL_FEATURES, LABEL)))
     path = model_store.save_model(spark, fitted, models, LOGISTIC_MODEL_NAME)
     model_store.save_scorecard(spark, Scorecard(rules, woe, fitted.weights, scale), path)
     return path
