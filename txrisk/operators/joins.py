@@ -16,6 +16,9 @@ _SLICES_PER_TASK = 4
 # The share of rows looked at to spot hot keys. It decides the balance of a join, never its result.
 _PROBED_SHARE = 0.002
 
+# The stored bytes of a lookup table that one task may hash. In memory they take several times as much.
+_HASHED_BYTES_PER_TASK = 2**24
+
 
 def _explained(rows: DataFrame) -> str:
     return rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).first()[0]
@@ -27,11 +30,18 @@ def _byte_count(size: str) -> float:
     return float(amount) * 1024 ** " kmgtpe".index(unit or " ")
 
 
+def _known_within(rows: DataFrame, limit: float) -> bool:
+    size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", _explained(rows))
+    return bool(size) and _byte_count(size[1]) <= limit
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size of a stored table is known to be within the session's broadcast threshold."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    size = re.search(r"Statistics\(sizeInBytes=([^,)]+)", _explained(rows))
-    return bool(size) and _byte_count(size[1]) <= _byte_count(threshold)
+    return _known_within(rows, _byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")))
+
+
+def _fits_hashing(rows: DataFrame) -> bool:
+    return _known_within(rows, _HASHED_BYTES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def lookup_join(
@@ -40,13 +50,15 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a stored table with one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     A small lookup table is broadcast, and so is the small part of a large one that a small batch needs.
     Otherwise both sides are shuffled, and each hot key is spread over as many tasks as its share of the rows
     calls for. ``key_counts`` (the keys and ``row_count``) tells which keys are hot where the caller already
-    knows; without it the keys of ``rows`` are probed.
+    knows; without it the keys of ``rows`` are probed. With ``hashed``, shuffled rows are not sorted as long as each
+    task's share of the lookup table is small enough to hold in memory.
     """
     keys = list(keys)
     if not fits_broadcast(lookup) and fits_broadcast(rows):
@@ -58,8 +70,9 @@ def lookup_join(
         probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0)
         key_counts = probed.groupBy(*keys).agg(F.count("*").alias("row_count"))
     hot_keys = _hot_keys(key_counts, keys)
+    join = _hash_join if hashed and _fits_hashing(lookup) else DataFrame.join
     if not hot_keys:
-        return rows.join(lookup, keys, how)
+        return join(rows, lookup, keys, how)
 
     slices = F.broadcast(small_table(rows.sparkSession, hot_keys, "_key_hash bigint, _slices int"))
     slice_count = F.coalesce("_slices", F.lit(1))
@@ -70,7 +83,11 @@ def lookup_join(
 
     spread = salted(rows, (_position(rows) % slice_count).cast("int"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hash_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(lookup.hint("shuffle_hash"), keys, how)
 
 
 def _position(rows: DataFrame) -> Column:

@@ -48,8 +48,12 @@ class KeyedTable:
         folders = self._folders(None)
         return int(_FOLDER_NAME.fullmatch(folders[0].rpartition("/")[2])[1]) + 1 if folders else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that there were before a given batch."""
+    def read(self, before: int | None = None, keys_first: bool = False) -> DataFrame:
+        """The current rows, or those that there were before a given batch.
+
+        ``keys_first`` suits a reader of whole rows. It first stores, in the scratch folder, the keys whose rows the
+        changes replace. Where changes mostly add rows, these are few enough to spare the full table a shuffle.
+        """
         folders = self._folders(before)
         if not folders:
             raise FileNotFoundError(f"Nothing has been stored at {self.location}")
@@ -60,7 +64,7 @@ class KeyedTable:
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_no"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._merged(full, changes.select(*full.columns))
+        return self._merged(full, changes.select(*full.columns), keys_first)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Add or replace ``rows``, whose keys are unique."""
@@ -74,6 +78,13 @@ class KeyedTable:
         writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(child(self.location, f"{batch_no:012}-{kind}"))
 
-    def _merged(self, full: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [full[key].eqNullSafe(changes[key]) for key in self.keys]
-        return full.join(changes, same_key, "left_anti").unionByName(changes.where(self.live))
+    def _merged(self, full: DataFrame, changes: DataFrame, keys_first: bool = False) -> DataFrame:
+        replaced = self._replaced_keys(full, changes) if keys_first else changes
+        same_key = [full[key].eqNullSafe(replaced[key]) for key in self.keys]
+        return full.join(replaced, same_key, "left_anti").unionByName(changes.where(self.live))
+
+    def _replaced_keys(self, full: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only hashes of the full table's keys are moved; a collision lists one more changed key, which is harmless."""
+        digest = F.xxhash64(*self.keys).alias("_digest")
+        found = full.select(digest).join(changes.select(digest, *self.keys), "_digest")
+        return materialise(found.select(*self.keys).distinct())

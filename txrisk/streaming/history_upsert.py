@@ -37,7 +37,10 @@ def track_history(spark: SparkSession, history: str, feed: str, output: str, pac
         transactions.upsert(winners, version)
 
     run_stream(arriving, apply, output, "txn_history", pace)
-    rows, totals = transactions.read(), customers.read()
+    rows, totals = transactions.read(keys_first=True), customers.read()
     key_counts = totals.withColumnRenamed("frequency", "row_count")
-    described = lookup_join(rows, measures_from_totals(totals), ["customer_id"], "left", key_counts)
+
+    # Hashing each partition's customers saves sorting, and spilling, the far wider transactions.
+    measures = materialise(measures_from_totals(totals).select("customer_id", *MEASURES))
+    described = lookup_join(rows, measures, ["customer_id"], "left", key_counts, hashed=True)
     return described.select(*rows.columns, *MEASURES)
