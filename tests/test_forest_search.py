@@ -1,5 +1,6 @@
 import uuid
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from txrisk.operators.forest_search import ForestGrid, search_forests
 from txrisk.operators.models import ForestSettings
 from txrisk.operators.shared_trees import BINS, SharedTree
 from txrisk.operators.splits import stratified_folds
+from txrisk.plans.model_training import train_forest
 
 FEATURES = ["a", "b", "c", "d"]
 BASE = ForestSettings(trees=12)
@@ -78,3 +80,12 @@ def test_the_search_scores_a_forest_as_fitting_it_on_the_other_folds_does(rows):
     forests = [models.fit_forest(folded.where(f"fold_no != {no}"), FEATURES, settings) for no in range(2)]
     scored = [models.predict(forest, folded.where(f"fold_no = {no}")) for no, forest in enumerate(forests)]
     assert found == pytest.approx(fmean(fold.agg(right).first()[0] for fold in scored), abs=0.015)
+
+
+def test_the_training_job_fits_only_the_winner_on_its_own(spark, rows, tmp_path):
+    source, grid = str(tmp_path / "rows.parquet"), ForestGrid([1, 2], [1, 5], 2, BASE)
+    rows.withColumn("split_name", F.expr("if(d < 0.7, 'train', 'test')")).write.parquet(source)
+    with patch.object(ForestSettings, "estimator", autospec=True, side_effect=ForestSettings.estimator) as fits:
+        figures = train_forest(spark, source, str(tmp_path / "out"), FEATURES, grid).metrics.first()
+    [(winner,)] = [call.args for call in fits.call_args_list]
+    assert (winner.trees, winner.max_depth, winner.min_leaf) == (BASE.trees, figures.max_depth, figures.min_leaf)
