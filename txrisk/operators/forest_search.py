@@ -1,40 +1,30 @@
 """Choosing a random forest's settings by stratified cross-validation.
 
-The forests of all candidates and folds grow together, in one pass over the rows per level of depth. Tasks count
-their rows for every node, a shuffle adds the counts up by tree and picks the splits, and only the trees reach the
-driver. They follow the rules of Spark ML's forest: a Poisson bootstrap, 32 bins a feature and Gini impurity. Counts
-are whole numbers and draws follow from a row's content, so no result depends on how the rows are partitioned.
+The forests of all candidates and folds grow together, in one pass over the rows per level of depth.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.checks import require_both_labels
+from txrisk.operators import forest_growth
 from txrisk.operators.columns import drop_missing
 from txrisk.operators.models import ForestSettings
-from txrisk.operators.shared_trees import SharedTree, cut_points
-from txrisk.operators.splits import stratified_folds, with_own_draws
+from txrisk.operators.shared_trees import SharedTree
+from txrisk.operators.splits import stratified_folds
 from txrisk.schema import LABEL, MODEL_FEATURES
-from txrisk.shipping import ship_package
 from txrisk.sources.storage import scratch_scope
 from txrisk.sources.tables import small_table
 
-# A task holds about this many rows at most, at a byte per feature and fold, and isn't started for fewer than these.
-_MAX_ROWS_PER_TASK = 250_000
+# A task sends counts for every tree of every fold, so it isn't started for fewer rows than these.
 _MIN_ROWS_PER_TASK = 4_000
 
-# As in Spark ML, the edges of a forest's bins are placed on about this many of its rows. All rows are then counted.
-_ROWS_FOR_BIN_EDGES = 10_000
-
 
 @dataclass(frozen=True)
 class ForestGrid:
@@ -80,21 +70,19 @@ def search_forests(
     if min(depths) < 0 or min(*leaves, grid.base.trees, grid.base.split_features) < 1:
         raise ValueError("No depth may be negative, and trees, candidate features and leaf sizes must be at least 1")
 
-    drawn = with_own_draws(stratified_folds(rows, LABEL, folds=grid.folds), grid.base.seed)
-    values = [F.col(name).cast("double").alias(f"value_{place}") for place, name in enumerate(features)]
-    label = F.when(F.col(LABEL).isin(0, 1), F.col(LABEL)).otherwise(F.raise_error(f"{LABEL} must be 0 or 1"))
-    examples = drawn.select("fold_no", "_draw", label.alias("label"), *values)
+    examples = forest_growth.as_examples(stratified_folds(rows, LABEL, folds=grid.folds), features, grid.base.seed)
     folds = sorted(row.fold_no for row in examples.select("fold_no").distinct().collect())
 
-    ship_package(train.sparkSession)
-    blocks = _binned_blocks(examples, folds, row_count).persist(StorageLevel.MEMORY_AND_DISK)
+    edges, width = forest_growth.bin_edges(examples, folds), len(features)
+    blocks = forest_growth.binned_blocks(examples, edges, row_count, _MIN_ROWS_PER_TASK)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         trees = {
-            (fold_no, tree_no): SharedTree.root(grid.base.seed, tree_no, len(values), grid.base.split_features, leaves)
+            (fold_no, tree_no): SharedTree.root(grid.base.seed, tree_no, width, grid.base.split_features, leaves)
             for fold_no, tree_no in product(folds, range(grid.base.trees))
         }
         for _ in range(max(*depths, 1)):
-            trees = _one_level_deeper(blocks, trees)
+            trees = forest_growth.one_level_deeper(blocks, trees)
         means = _mean_accuracies(blocks, trees, depths)
     finally:
         blocks.unpersist()
@@ -106,65 +94,16 @@ def search_forests(
     return ForestSearch(accuracies, row_count)
 
 
-def _binned_blocks(examples: DataFrame, folds: Sequence[int], row_count: int) -> RDD:
-    """Each task's rows in the bins of every fold's forests: one block to fit them on, and one that is ``held_out``."""
-    sample = examples.orderBy("_draw").limit(_ROWS_FOR_BIN_EDGES * len(folds) // max(len(folds) - 1, 1)).toArrow()
-    sample_folds, _, _, *sample_values = (column.to_numpy() for column in sample.columns)
-    edges = {fold_no: [cut_points(each[sample_folds != fold_no]) for each in sample_values] for fold_no in folds}
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        fold_nos, draws, labels, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        for fold_no, held_out in product(folds, (False, True)):
-            own = (fold_nos == fold_no) == held_out
-            bins = np.array([cuts.searchsorted(each[own]) for cuts, each in zip(edges[fold_no], values)], np.uint8)
-            arrays = {"bins": bins, "labels": labels[own].astype(np.uint8), "draws": draws[own]}
-            packed = {name: [array.tobytes()] for name, array in arrays.items()}
-            yield pa.record_batch({"fold_no": [fold_no], "held_out": [held_out], "width": [len(values)]} | packed)
-
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(row_count / _MIN_ROWS_PER_TASK), cores * math.ceil(row_count / _MAX_ROWS_PER_TASK / cores))
-    schema = "fold_no bigint, held_out boolean, width bigint, bins binary, labels binary, draws binary"
-    return examples.repartition(tasks, "_draw").mapInArrow(pack, schema).rdd
-
-
-def _unpacked(block: Row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    bins = np.frombuffer(block.bins, np.uint8).reshape(block.width, -1)
-    return bins, np.frombuffer(block.labels, np.uint8), np.frombuffer(block.draws, np.uint64)
-
-
-def _forest(shared: Broadcast, fold_no: int) -> dict[tuple[int, int], SharedTree]:
-    return {key: shared.value[key] for key in sorted(shared.value) if key[0] == fold_no}
-
-
-def _one_level_deeper(blocks: RDD, trees: dict[tuple[int, int], SharedTree]) -> dict[tuple[int, int], SharedTree]:
-    """Split the deepest nodes of all trees, which are keyed by fold and number, in one pass."""
-    shared = blocks.context.broadcast(trees)
-
-    def count(block: Row) -> Iterator[tuple]:
-        arrays = _unpacked(block)
-        for key, tree in _forest(shared, block.fold_no).items():
-            counts = tree.count(*arrays)
-            yield key, counts.astype(np.uint16) if counts.max(initial=0) < 2**16 else counts
-
-    totals = blocks.filter(lambda block: not block.held_out).flatMap(count).reduceByKey(partial(np.add, dtype=np.int64))
-    deeper = totals.map(lambda total: (total[0], shared.value[total[0]].grown(total[1]))).collectAsMap()
-    totals.cleanShuffleDependencies()
-    shared.destroy()
-    return deeper
-
-
 def _mean_accuracies(blocks: RDD, trees: dict[tuple[int, int], SharedTree], depths: list[int]) -> np.ndarray:
     """By depth and leaf size, the mean over the folds of the share of held-out rows that are predicted rightly."""
     shared = blocks.context.broadcast(trees)
 
     def judge(block: Row) -> tuple[int, np.ndarray]:
-        bins, labels, _ = _unpacked(block)
-        forest = list(_forest(shared, block.fold_no).values())
+        bins, labels, _, above = forest_growth.unpacked(block)
+        forest = list(forest_growth.forest_of(shared, block.fold_no).values())
         votes = np.zeros((len(depths), len(forest[0].min_leaves), len(labels)))
         for tree in forest:
-            tree.vote(bins, depths, votes)
+            tree.vote(bins, depths, votes, above)
         right = ((votes / len(forest) > 0.5) == labels).sum(axis=2)
         return block.fold_no, np.array([right, np.full_like(right, len(labels))])
 

@@ -19,12 +19,17 @@ from txrisk.sources.storage import materialise
 # Probabilities are kept this far from 0 and 1 in the log loss, so that one sure mistake isn't infinite.
 _LOSS_MARGIN = 2.0**-52
 
+_COMPLETE = "score IS NOT NULL AND pos IS NOT NULL"
 
-def _scored(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def _all_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     require_columns(rows, [*by, LABEL, "probability"])
     label = F.col(LABEL).cast("int")
-    scored = rows.select(*by, number("probability").alias("score"), label.alias("pos"), (1 - label).alias("neg"))
-    return scored.where("score IS NOT NULL AND pos IS NOT NULL")
+    return rows.select(*by, number("probability").alias("score"), label.alias("pos"), (1 - label).alias("neg"))
+
+
+def _scored(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _all_scores(rows, by).where(_COMPLETE)
 
 
 def _confusion_cells() -> list[Column]:
@@ -84,8 +89,10 @@ def classification_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def score_steps(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``score``: each label's count, running count from the top, and total."""
-    counts = _scored(rows, by).groupBy(*by, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return running_totals(materialise(counts), "score", ["pos", "neg"], by, descending=True)
+    counts = _all_scores(rows, by).groupBy(*by, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+    # Filtering before the counts are stored would have a model score every row a second time.
+    return running_totals(materialise(counts).where(_COMPLETE), "score", ["pos", "neg"], by, descending=True)
 
 
 def roc_curve(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from txrisk.checks import require_both_labels, require_columns
 from txrisk.functions.logistic import INTERCEPT, logistic_probability, predicted_label
+from txrisk.operators import forest_growth
 from txrisk.operators.columns import drop_missing
+from txrisk.operators.forest_export import as_spark_forest
 from txrisk.operators.lasso import fit_lasso
+from txrisk.operators.shared_trees import SharedTree
 from txrisk.operators.splits import spread_by_content
 from txrisk.schema import LABEL, MODEL_FEATURES, WOE_SUFFIX
+from txrisk.sources.storage import scratch_scope
 from txrisk.sources.tables import small_table
 
 # The weight of the total log loss against the sum of the absolute coefficients.
@@ -28,6 +33,9 @@ WEIGHT_SCHEMA = "term string, weight double"
 # Declaring the classes spares each fit a pass to count them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Spark ML's fit visits every tree for every row on its own. Beyond this many rows, counting whole columns pays.
+_MAX_ROWS_FITTED_ONE_BY_ONE = 500_000
+
 # A forest caches a bootstrap count per row and tree, about a kilobyte a row.
 _MAX_FOREST_ROWS_PER_TASK = 250_000
 
@@ -108,15 +116,14 @@ def fit_logistic(
 
 
 @contextmanager
-def forest_vectors(train: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache the complete rows of ``train`` as vectors for the length of a fit.
+def forest_vectors(rows: DataFrame, row_count: int, features: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache complete ``rows`` as vectors for the length of a fit.
 
     Rows are placed and ordered by content, in a number of partitions that follows from their count alone. The
     bootstrap then draws the same rows on any cluster, and again if a lost executor's partitions have to be
     rebuilt in the middle of a fit. The few-valued columns lead the order, so that neighbouring rows take the
     same paths through the trees, which is markedly faster.
     """
-    rows, row_count = _complete_rows(train, features)
     worthwhile = math.ceil(math.sqrt(row_count / _ROWS_OF_ONE_FOREST_TASK))
     spread = spread_by_content(rows, max(worthwhile, math.ceil(row_count / _MAX_FOREST_ROWS_PER_TASK)))
     arranged = spread.sortWithinPartitions(*sorted(rows.columns, key=lambda name: not name.endswith(WOE_SUFFIX)))
@@ -131,11 +138,35 @@ def forest_vectors(train: DataFrame, features: Sequence[str]) -> Iterator[DataFr
 def fit_forest(
     train: DataFrame, features: Sequence[str] = MODEL_FEATURES, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel:
-    """Fit a random forest. Rows with a missing feature are left out."""
-    with forest_vectors(train, features) as vectors:
+    """Fit a random forest. Rows with a missing feature are left out.
+
+    On a large table the trees grow as in the forest search: by Spark ML's rules, but with their own random draws.
+    """
+    rows, row_count = _complete_rows(train, features)
+    if row_count > _MAX_ROWS_FITTED_ONE_BY_ONE and settings.max_depth > 0:
+        return PipelineModel([_assembler(features), _forest_from_counts(rows, row_count, features, settings)])
+    with forest_vectors(rows, row_count, features) as vectors:
         return PipelineModel([_assembler(features), settings.estimator().fit(vectors)])
 
 
+@scratch_scope()
+def _forest_from_counts(
+    rows: DataFrame, row_count: int, features: Sequence[str], settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """The forest of fold 0, which no row is in, so that it grows on all of them."""
+    examples = forest_growth.as_examples(rows.withColumn("fold_no", F.lit(1)), features, settings.seed)
+    edges = forest_growth.bin_edges(examples, [0])
+    blocks = forest_growth.binned_blocks(examples, edges, row_count).persist(StorageLevel.MEMORY_AND_DISK)
+    shape = (len(features), settings.split_features, [settings.min_leaf])
+    trees = {(0, tree_no): SharedTree.root(settings.seed, tree_no, *shape) for tree_no in range(settings.trees)}
+    try:
+        for _ in range(settings.max_depth):
+            trees = forest_growth.one_level_deeper(blocks, trees)
+    finally:
+        blocks.unpersist()
+    return as_spark_forest(rows.sparkSession, [trees[key] for key in sorted(trees)], edges[0], settings.estimator())
+
+
 def features_of(model: Model) -> list[str]:
     """The columns that a model reads."""
     if isinstance(model, LogisticModel):

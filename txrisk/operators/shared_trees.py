@@ -3,9 +3,12 @@
 A row's bootstrap count and a node's candidate features follow from the seed and the tree's number alone. So the
 tree of a smaller depth is the top of the deeper one, and the trees of two leaf sizes have the same nodes until the
 limit makes them split differently. Each such node is counted once, and every tree is what it would be on its own.
+
+Every pass sends all rows down all trees. They go as sets of bits, 64 rows to a word, that all trees share.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -18,6 +21,9 @@ BINS = 32
 _BOOTSTRAP = np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]).searchsorted(np.arange(0.5, 2**16) / 2**16)
 _BOOTSTRAP = _BOOTSTRAP.astype(np.uint8)
 
+# The sets of rows double with each level. Below this depth, whose paths fill a byte, rows go on one by one.
+_BIT_SET_LEVELS = 8
+
 
 class Splits(NamedTuple):
     """By leaf size and node: rows up to ``last_bin`` of ``feature`` go to the node ``left``, the rest to the next."""
@@ -38,12 +44,20 @@ def cut_points(values: np.ndarray) -> np.ndarray:
     return middles[np.unique(nearest.clip(0, len(middles) - 1))]
 
 
+def rows_above(bins: np.ndarray) -> np.ndarray:
+    """For each feature and then each bin, the rows in higher bins, as a set of bits."""
+    padded = np.pad(bins, ((0, 0), (0, -bins.shape[1] % 64)))
+    sets = np.stack([np.packbits(padded > last_bin, axis=1) for last_bin in range(BINS)], axis=1)
+    return sets.reshape(len(bins) * BINS, sets.shape[2]).view(np.uint64)
+
+
 @dataclass(frozen=True)
 class SharedTree:
-    """The ``splits`` and the nodes' ``shares`` of label 1 at each depth, and the state of the deepest nodes.
+    """The ``splits``, the nodes' ``sizes`` and ``shares`` of label 1 at each depth, and the deepest nodes' state.
 
     Those have random ``draws``, are ``used`` by some leaf sizes, and may still be ``growing``. A leaf is carried on
-    as the only child of itself. Rows are given as ``bins``, with one row of the matrix per feature.
+    as the only child of itself. Rows are given as ``bins``, with one row of the matrix per feature; a caller with
+    many trees also passes their ``rows_above``, which are then made only once.
     """
 
     min_leaves: np.ndarray
@@ -54,6 +68,7 @@ class SharedTree:
     growing: np.ndarray
     splits: tuple[Splits, ...] = ()
     shares: tuple[np.ndarray, ...] = ()
+    sizes: tuple[np.ndarray, ...] = ()
 
     @classmethod
     def root(cls, seed: int, tree_no: int, width: int, split_features: int, min_leaves: list[int]) -> "SharedTree":
@@ -70,25 +85,25 @@ class SharedTree:
         """The features on which each of the deepest nodes may split."""
         return np.argsort(np.outer(self.draws, self.multipliers[3:]))[:, : self.split_features]
 
-    def count(self, bins: np.ndarray, labels: np.ndarray, row_draws: np.ndarray) -> np.ndarray:
+    def count(
+        self, bins: np.ndarray, labels: np.ndarray, row_draws: np.ndarray, above: np.ndarray | None = None
+    ) -> np.ndarray:
         """The bootstrap's rows by growing node, candidate feature, label and bin."""
+        above = rows_above(bins) if above is None else above
         weights, columns = self.bootstrap(row_draws), self.candidates().T * bins.shape[1]
         drawn = np.flatnonzero(weights > 0)
         counts = np.zeros((len(self.draws), len(columns), 2 * BINS), np.int64)
         for size_no, used in enumerate(self.used):
             if size_no == 0:
                 rows, new = drawn, used
-                nodes = reached = self._descend(size_no, bins, rows)
+                nodes = reached = next(self._nodes_at([len(self.splits)], size_no, bins, above, rows))
             elif (new := used & ~self.used[size_no - 1]).any():
                 moved = np.flatnonzero((~used).take(reached))
                 rows = drawn[moved]
                 nodes = reached[moved] = self._descend(size_no, bins, rows)
             else:
                 continue
-            cells, taken = nodes * (2 * BINS) + labels.take(rows) * np.uint8(BINS), weights.take(rows).astype(float)
-            for place, starts in enumerate(columns):
-                found = np.bincount(cells + bins.take(starts.take(nodes) + rows), taken, len(used) * 2 * BINS)
-                counts[new, place] = found.reshape(len(used), -1)[new]
+            counts[new] = _histograms(bins, labels, weights, rows, nodes, columns)[new]
         return counts[self.growing].reshape(-1, len(columns), 2, BINS)
 
     def grown(self, counts: np.ndarray) -> "SharedTree":
@@ -112,6 +127,7 @@ class SharedTree:
         parents, growing = chosen // ways, chosen % ways < ways - 1
         draws, shares = self.draws[parents], self.shares or (left[:, -1].copy(),)
         new_shares = np.where(growing, np.where(sides, right.take(chosen), left.take(chosen)), shares[-1][parents])
+        sizes = self.sizes or (rows[:, -1].copy(),)
         splits = (candidates[nodes, best // BINS], best % BINS, children.searchsorted(2 * keys))
         return replace(
             self,
@@ -120,18 +136,40 @@ class SharedTree:
             growing=growing,
             splits=(*self.splits, Splits(*(part.astype(np.int32) for part in splits))),
             shares=(*shares, new_shares),
+            sizes=(*sizes, np.where(sides, other_rows.take(chosen), rows.take(chosen))),
         )
 
-    def vote(self, bins: np.ndarray, depths: list[int], votes: np.ndarray) -> None:
+    def vote(self, bins: np.ndarray, depths: list[int], votes: np.ndarray, above: np.ndarray | None = None) -> None:
         """Add the share of label 1 in each row's leaf to ``votes``, which are by depth, leaf size and row."""
-        rows = np.arange(bins.shape[1])
+        above = rows_above(bins) if above is None else above
+        rows, rising = np.arange(bins.shape[1]), sorted(set(depths))
         for size_no in range(len(self.min_leaves)):
-            nodes = np.zeros(len(rows), np.int64)
-            for depth in range(max(depths) + 1):
-                if depth:
-                    nodes = _step(self.splits[depth - 1], size_no, bins, rows, nodes)
-                if depth in depths:
-                    votes[depths.index(depth), size_no] += self.shares[depth].take(nodes)
+            for depth, nodes in zip(rising, self._nodes_at(rising, size_no, bins, above, rows)):
+                votes[depths.index(depth), size_no] += self.shares[depth].take(nodes)
+
+    def _nodes_at(
+        self, depths: list[int], size_no: int, bins: np.ndarray, above: np.ndarray, rows: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The nodes of ``rows`` at each of the rising ``depths``. A row's path has one bit per level, 1 for right."""
+        paths, ends = np.zeros(bins.shape[1], np.uint8), np.zeros(1, np.int64)
+        members = np.empty((2 ** min(depths[-1], _BIT_SET_LEVELS), above.shape[1]), np.uint64)
+        members[0] = ~np.uint64(0)
+        for depth in range(depths[-1] + 1):
+            if 0 < depth <= _BIT_SET_LEVELS:
+                feature, last_bin, left = (part[size_no].take(ends) for part in self.splits[depth - 1])
+                go_left, go_right = members[: len(ends)], members[len(ends) : 2 * len(ends)]
+                above.take(feature * BINS + last_bin, axis=0, out=go_right, mode="clip")
+                go_right &= go_left
+                go_left ^= go_right
+                turns = np.unpackbits(np.bitwise_or.reduce(go_right).view(np.uint8), count=len(paths))
+                paths += turns * np.uint8(len(ends))
+                ends = np.concatenate([left, left + (last_bin < BINS - 1)], dtype=np.int64)
+            if depth == _BIT_SET_LEVELS or (depth < _BIT_SET_LEVELS and depth in depths):
+                nodes = ends.take(paths if len(rows) == len(paths) else paths.take(rows))
+            elif depth > _BIT_SET_LEVELS:
+                nodes = _step(self.splits[depth - 1], size_no, bins, rows, nodes)
+            if depth in depths:
+                yield nodes
 
     def _descend(self, size_no: int, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         nodes = np.zeros(len(rows), np.int64)
@@ -140,6 +178,25 @@ class SharedTree:
         return nodes
 
 
+def _histograms(
+    bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, rows: np.ndarray, nodes: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The weight of ``rows`` by node, candidate, and label and bin. ``columns`` locate the candidates in ``bins``."""
+    size = columns.shape[1] * 2 * BINS
+    cells = nodes.astype(np.min_scalar_type(size))
+    cells *= 2 * BINS
+    both = (weights + labels * np.uint8(BINS)).take(rows)
+    cells += both & np.uint8(BINS)
+    taken, places = (both & np.uint8(BINS - 1)).astype(float), np.empty_like(rows)
+    found = []
+    for starts in columns:
+        starts.take(nodes, out=places, mode="wrap")
+        places += rows
+        np.add(cells, bins.take(places, mode="wrap"), out=places)
+        found.append(np.bincount(places, taken, size).reshape(-1, 2 * BINS))
+    return np.stack(found, axis=1)
+
+
 def _step(splits: Splits, size_no: int, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     feature, last_bin, left = (part[size_no].astype(np.int64) for part in splits)
     by_bin = left[:, None] + (np.arange(BINS) > last_bin[:, None])
